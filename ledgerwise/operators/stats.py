@@ -169,16 +169,15 @@ def spearman_pairs(df: DataFrame, cols: list[str], key: str = "ID") -> DataFrame
     needed = sorted({(a, ctx(a, b)) for a, b in pairs_by_name}
                     | {(b, ctx(b, a)) for a, b in pairs_by_name})
     base = df.select(key, *[null_if_nan(F.col(c).cast("double")).alias(c) for c in cols])
-    longs = []
+    entries = []
     for i, (feat, partner) in enumerate(needed):
         cond = F.col(feat).isNotNull()
         if partner:
             cond = cond & F.col(partner).isNotNull()
-        longs.append(base.where(cond).select(key, F.lit(i).alias("_g"),
-                                             F.col(feat).alias("_v")))
-    long = longs[0]
-    for p in longs[1:]:
-        long = long.unionByName(p)
+        entries.append(F.struct(F.lit(i).alias("_g"), F.when(cond, F.col(feat)).alias("_v")))
+    # One scan: every row emits its value once per ranking it takes part in.
+    long = (base.select(key, F.explode(F.array(*entries)).alias("_e"))
+            .select(key, "_e._g", "_e._v").where(F.col("_v").isNotNull()))
     ranked = average_ranks(long, "_g", "_v")
     sizes = ranked.groupBy("_g").agg(F.count(F.lit(1)).alias("_n"))
     centred = (ranked.join(F.broadcast(sizes), on="_g")
@@ -290,14 +289,11 @@ def distance_correlation(df: DataFrame, cols: list[str], key: str = "ID",
     means = column_means(df, cols)
     base = df.select(key, *[(null_if_nan(F.col(c).cast("double")) - F.lit(means[c])).alias(c)
                             for c in cols])
-    longs = []
-    for i, (a, b) in enumerate(pairs_by_name):
-        longs.append(base.where(F.col(a).isNotNull() & F.col(b).isNotNull())
-                     .select(F.lit(i).cast("long").alias("pair"), key,
-                             F.col(a).alias("x"), F.col(b).alias("y")))
-    pts = longs[0]
-    for p in longs[1:]:
-        pts = pts.unionByName(p)
+    entries = [F.struct(F.lit(i).cast("long").alias("pair"), F.col(a).alias("x"),
+                        F.col(b).alias("y")) for i, (a, b) in enumerate(pairs_by_name)]
+    pts = (base.select(key, F.explode(F.array(*entries)).alias("_e"))
+           .select("_e.pair", key, "_e.x", "_e.y")
+           .where(F.col("x").isNotNull() & F.col("y").isNotNull()))
     pts = materialize(pts)
 
     def positions(value: str, other: str, rank_name: str, prefix_name: str) -> DataFrame:
