@@ -25,6 +25,21 @@ def from_units(col: Column, scale: int = MONEY_SCALE) -> Column:
     return col.cast("double") / F.lit(float(scale))
 
 
+def money_sum(col: Column | str, scale: int = MONEY_SCALE) -> Column:
+    """Exact sum of money values (NULL when there are none).
+
+    Summing exact integer units makes the result independent of the order
+    in which tasks combine their partial sums.
+    """
+    return from_units(F.sum(to_units(col, scale)), scale)
+
+
+def money_avg(col: Column | str, scale: int = MONEY_SCALE) -> Column:
+    """Mean of money values from the exact sum (NULL when there are none)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return money_sum(c, scale) / F.count(c)
+
+
 def is_debit(amount: Column | str = "AMOUNT") -> Column:
     c = F.col(amount) if isinstance(amount, str) else amount
     return c < 0

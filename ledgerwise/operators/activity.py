@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwise.functions.exprs import money_avg, money_sum
 from ledgerwise.operators.skew import DEFAULT_HOT_ROWS, split_left_join
 from ledgerwise.sources.schemas import LEDGER_ORDER
 
@@ -85,13 +86,13 @@ def period_summary(enriched: DataFrame, level: str = "MONTH", key: str = "ID",
         F.max_by("BALANCE", order).alias("END_BALANCE"),
         F.count_if(debit).alias("TRANS_COUNT"),
         F.count_if(credit).alias("INCOME_COUNT"),
-        F.avg(F.when(debit, amount)).alias("AVG_TRANS_AMOUNT"),
-        F.sum(F.when(credit, amount)).alias("TOTAL_INCOME"),
-        F.sum(F.when(debit, amount)).alias("TOTAL_EXPENSES"),
+        money_avg(F.when(debit, amount)).alias("AVG_TRANS_AMOUNT"),
+        money_sum(F.when(credit, amount)).alias("TOTAL_INCOME"),
+        money_sum(F.when(debit, amount)).alias("TOTAL_EXPENSES"),
         F.avg(F.when(amount == F.col("INCOME"), F.dayofmonth("DATE"))).cast("double")
         .alias("INCOME_DAY"),
         F.count_if(overdraft).alias("OVERDRAFT_SPENT"),
-        F.sum(F.when(overdraft, amount)).alias("OVERDRAFT_AMOUNT"),
+        money_sum(F.when(overdraft, amount)).alias("OVERDRAFT_AMOUNT"),
     )
 
 
@@ -165,7 +166,7 @@ def calendar_month_flows(txns: DataFrame, key: str = "ID",
     return (txns.groupBy(key, F.trunc("DATE", "month").alias("MONTH_START")).agg(
         F.count_if(amount < 0).alias("TRANS_COUNT"),
         F.count_if(amount > 0).alias("INCOME_COUNT"),
-        F.sum(F.when(amount < 0, amount)).alias("TOTAL_EXPENSES"),
-        F.sum(F.when(amount > 0, amount)).alias("TOTAL_INCOME"),
+        money_sum(F.when(amount < 0, amount)).alias("TOTAL_EXPENSES"),
+        money_sum(F.when(amount > 0, amount)).alias("TOTAL_INCOME"),
         F.max_by("BALANCE", order).alias("END_BALANCE"),
     ))

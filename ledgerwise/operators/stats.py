@@ -26,6 +26,21 @@ PAIR_MOMENTS_SCHEMA = ("pair long, n long, sx double, sy double, sxx double, syy
                        "sxy double, minx double, maxx double, miny double, maxy double")
 
 
+def explode_entries(df: DataFrame, keep: list[str], entries: list[Column],
+                    group: int = 48) -> DataFrame:
+    """Stack struct ``entries`` of each row into rows (``_e``), keeping ``keep`` columns.
+
+    Entries are exploded in groups whose results are unioned, which keeps the
+    generated code of each stage small when there are hundreds of entries.
+    """
+    parts = [df.select(*keep, F.explode(F.array(*entries[i:i + group])).alias("_e"))
+             for i in range(0, len(entries), group)]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def _pair_moments_fn(cols: list[str], pairs: list[tuple[int, int]]):
     def run(batches):
         k = len(pairs)
@@ -176,7 +191,7 @@ def spearman_pairs(df: DataFrame, cols: list[str], key: str = "ID") -> DataFrame
             cond = cond & F.col(partner).isNotNull()
         entries.append(F.struct(F.lit(i).alias("_g"), F.when(cond, F.col(feat)).alias("_v")))
     # One scan: every row emits its value once per ranking it takes part in.
-    long = (base.select(key, F.explode(F.array(*entries)).alias("_e"))
+    long = (explode_entries(base, [key], entries)
             .select(key, "_e._g", "_e._v").where(F.col("_v").isNotNull()))
     ranked = average_ranks(long, "_g", "_v")
     sizes = ranked.groupBy("_g").agg(F.count(F.lit(1)).alias("_n"))
@@ -291,7 +306,7 @@ def distance_correlation(df: DataFrame, cols: list[str], key: str = "ID",
                             for c in cols])
     entries = [F.struct(F.lit(i).cast("long").alias("pair"), F.col(a).alias("x"),
                         F.col(b).alias("y")) for i, (a, b) in enumerate(pairs_by_name)]
-    pts = (base.select(key, F.explode(F.array(*entries)).alias("_e"))
+    pts = (explode_entries(base, [key], entries)
            .select("_e.pair", key, "_e.x", "_e.y")
            .where(F.col("x").isNotNull() & F.col("y").isNotNull()))
     pts = materialize(pts)

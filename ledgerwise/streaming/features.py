@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwise.functions.exprs import exact_equals
+from ledgerwise.functions.exprs import exact_equals, money_sum
 from ledgerwise.operators.activity import CUSTOMER_COLS
 from ledgerwise.operators.offers import ACCEPTED, DECLINED, REFERENCE_DATE
 from ledgerwise.sources.schemas import LEDGER_ORDER, OFFERS_SCHEMA, TRANSACTIONS_SCHEMA
@@ -88,13 +88,13 @@ def monthly_activity_stream(spark: SparkSession, source: str, customers: DataFra
     running = joined.groupBy("ID", "MONTH", *CUSTOMER_COLS).agg(
         F.max_by("BALANCE", LEDGER_ORDER).alias("END_BALANCE"),
         F.count_if(debit).alias("TRANS_COUNT"), F.count_if(credit).alias("INCOME_COUNT"),
-        F.sum(F.when(debit, amount)).alias("TOTAL_EXPENSES"),
+        money_sum(F.when(debit, amount)).alias("TOTAL_EXPENSES"),
         F.count(F.when(debit, amount)).alias("_debits"),
-        F.sum(F.when(credit, amount)).alias("TOTAL_INCOME"),
+        money_sum(F.when(credit, amount)).alias("TOTAL_INCOME"),
         F.sum(F.when(amount == F.col("INCOME"), F.dayofmonth("DATE"))).alias("_paydays"),
         F.count(F.when(amount == F.col("INCOME"), F.lit(1))).alias("_paid"),
         F.count_if(overdraft).alias("OVERDRAFT_SPENT"),
-        F.sum(F.when(overdraft, amount)).alias("OVERDRAFT_AMOUNT"))
+        money_sum(F.when(overdraft, amount)).alias("OVERDRAFT_AMOUNT"))
 
     def finish(batch: DataFrame) -> DataFrame:
         return batch.select(

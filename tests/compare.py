@@ -20,31 +20,46 @@ def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     return rel.columns, rel.fetchall()
 
 
-def _norm(v, digits: int):
+def _norm(v):
     if v is None:
         return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        if v == 0:
-            return 0.0
-        return float(f"{v:.{digits}g}")
+    if isinstance(v, float) and math.isnan(v):
+        return None
     if hasattr(v, "item"):
         return v.item()
     return v
 
 
-def normalise(rows, digits: int = 9) -> list[tuple]:
-    out = [tuple(_norm(v, digits) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0)
-                                           for x in r))
+def _key(row, digits: int):
+    out = []
+    for x in row:
+        if isinstance(x, float):
+            x = float(f"{x:.{digits}g}") if x else 0.0
+        out.append((x is None, str(type(x)), x if x is not None else 0))
+    return tuple(out)
+
+
+def normalise(rows, digits: int = 6) -> list[tuple]:
+    """Rows with NaN as NULL, sorted by their values rounded to ``digits``."""
+    out = [tuple(_norm(v) for v in r) for r in rows]
+    return sorted(out, key=lambda r: _key(r, digits))
+
+
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
+        return math.isclose(a, float(b), rel_tol=rel, abs_tol=rel)
+    if isinstance(b, float) and isinstance(a, (float, int)) and not isinstance(a, bool):
+        return math.isclose(float(a), b, rel_tol=rel, abs_tol=rel)
+    return a == b
 
 
-def assert_same(df: DataFrame, folder: str, sql: str, digits: int = 9) -> None:
+def assert_same(df: DataFrame, folder: str, sql: str, rel: float = 1e-9) -> None:
+    """Same columns and, after sorting, the same rows; floats within ``rel``."""
     cols, expected = duckdb_rows(folder, sql)
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
-    got = normalise([tuple(r) for r in df.collect()], digits)
-    want = normalise(expected, digits)
+    got = normalise([tuple(r) for r in df.collect()])
+    want = normalise(expected)
     assert len(got) == len(want)
-    bad = [(g, w) for g, w in zip(got, want) if g != w]
+    bad = [(g, w) for g, w in zip(got, want)
+           if len(g) != len(w) or not all(_close(a, b, rel) for a, b in zip(g, w))]
     assert not bad, bad[:5]

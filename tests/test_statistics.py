@@ -78,7 +78,8 @@ def test_distance_correlation_matches_definition(table):
 
 
 def test_skewness_bands(spark):
-    rows = [(i, x, -x, y, 5.0) for i, (x, y) in enumerate(zip([1, 2, 3, 10], [-10, -9, -8, -1]))]
+    rows = [(i, float(x), float(-x), float(y), 5.0)
+            for i, (x, y) in enumerate(zip([1, 2, 3, 10], [-10, -9, -8, -1]))]
     df = spark.createDataFrame(rows, "ID long, p double, q double, r double, k double")
     report = {r.feature: r for r in stats.skew_report(df, ["p", "q", "r", "k"]).collect()}
     assert report["p"].skewness == pytest.approx(1.0182337649, abs=1e-9)
@@ -95,9 +96,9 @@ def test_skewness_bands(spark):
 
 def test_pearson_pruning_keeps_order(spark):
     rng = np.random.default_rng(3)
-    base = rng.normal(size=200)
-    mid = base + 0.45 * rng.normal(size=200)
-    last = mid + 0.45 * rng.normal(size=200)
+    base = rng.normal(size=4000)
+    mid = base + 0.63 * rng.normal(size=4000)
+    last = mid + 0.63 * rng.normal(size=4000)
     frame = pd.DataFrame({"A": base, "B": mid, "C": last})
     r = frame.corr()
     assert r.loc["A", "B"] > 0.8 and r.loc["B", "C"] > 0.8 and r.loc["A", "C"] <= 0.8
@@ -131,7 +132,8 @@ def test_t_test_matches_formula(spark):
 
 
 def test_histogram_counts_sum_to_n(spark):
-    values = spark.createDataFrame([(float(v),) for v in [0, 1, 1, 2, 5, 9, 10, None]], "value double")
+    values = spark.createDataFrame([(None if v is None else float(v),)
+                                    for v in [0, 1, 1, 2, 5, 9, 10, None]], "value double")
     hist = profile.histogram(values, bins=5).orderBy("bin").collect()
     assert sum(r["count"] for r in hist) == 7
     assert [r["count"] for r in hist] == [3, 1, 1, 0, 2]
