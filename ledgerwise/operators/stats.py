@@ -312,29 +312,26 @@ def distance_correlation(df: DataFrame, cols: list[str], key: str = "ID",
     pts = materialize(pts)
 
     def positions(value: str, other: str, rank_name: str, prefix_name: str) -> DataFrame:
+        """0-based rank and running sum of ``value`` within each pair, in a
+        range-partitioned sort; running sums restart at every pair so that no
+        sum mixes values of different pairs."""
         ordered = materialize(pts.select("pair", key, value, other)
                               .orderBy("pair", value, other, key)
                               .withColumn("_part", F.spark_partition_id()))
-        totals = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_t"),
-                                              F.sum(value).alias("_v"))
-        before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+        totals = ordered.groupBy("pair", "_part").agg(F.count(F.lit(1)).alias("_t"),
+                                                      F.sum(value).alias("_v"))
+        before = (Window.partitionBy("pair").orderBy("_part")
+                  .rowsBetween(Window.unboundedPreceding, -1))
         offsets = totals.select(
-            "_part", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_ot"),
+            "pair", "_part", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_ot"),
             F.coalesce(F.sum("_v").over(before), F.lit(0.0)).alias("_ov"))
-        within = (Window.partitionBy("_part").orderBy("pair", value, other, key)
+        within = (Window.partitionBy("_part", "pair").orderBy(value, other, key)
                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        glob = (ordered.select("*", F.count(F.lit(1)).over(within).alias("_k"),
+        return (ordered.select("*", F.count(F.lit(1)).over(within).alias("_k"),
                                F.sum(value).over(within).alias("_p"))
-                .join(F.broadcast(offsets), on="_part")
-                .select("pair", key, value, (F.col("_ot") + F.col("_k")).alias("_gk"),
-                        (F.col("_ov") + F.col("_p")).alias("_gp")))
-        first = glob.groupBy("pair").agg(
-            F.min(F.struct("_gk", "_gp", F.col(value).alias("_v"))).alias("_f"))
-        # Global running sums restart at each pair's first row.
-        return (glob.join(F.broadcast(first), on="pair")
-                .select("pair", key,
-                        (F.col("_gk") - F.col("_f._gk")).alias(rank_name),
-                        (F.col("_gp") - F.col("_f._gp") + F.col("_f._v")).alias(prefix_name)))
+                .join(F.broadcast(offsets), on=["pair", "_part"])
+                .select("pair", key, (F.col("_ot") + F.col("_k") - 1).alias(rank_name),
+                        (F.col("_ov") + F.col("_p")).alias(prefix_name)))
 
     rx = positions("x", "y", "r", "_px")
     ry = positions("y", "x", "s", "_py")
