@@ -254,38 +254,63 @@ def _dyadic_cross(pts: DataFrame, levels: int, bucket_bits: int) -> DataFrame:
     y-ranks ``s``.  At level ``l`` rows are grouped by ``r >> (l + 1)``; the
     lower half (side 0) and upper half (side 1) of each group are compared,
     so every pair of rows meets at exactly one level.  For a side-1 row the
-    side-0 rows with larger ``y`` are found from suffix sums in ``y`` order,
-    computed inside ``y``-rank buckets plus bucket totals, so even the top
-    level, whose single group holds all rows, is spread over many tasks.
+    side-0 rows with larger ``y`` come from running sums in descending ``y``
+    order.  Groups of at most ``2^bucket_bits`` rows are one window
+    partition; larger groups (the top levels) are cut into ``y``-rank
+    buckets, with running sums inside a bucket plus the totals of the
+    buckets above, so no level puts a whole column in one task.
     """
-    level = F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("_l")
-    rows = pts.select("pair", "r", "s", "x", "y", level)
-    rows = rows.withColumns({
-        "_blk": F.call_function("shiftright", F.col("r"), F.col("_l") + 1),
-        "_side": F.call_function("shiftright", F.col("r"), F.col("_l")).bitwiseAND(F.lit(1)),
-        "_yb": F.shiftright(F.col("s"), bucket_bits),
-    })
-    zero = F.col("_side") == 0
-    meas = {"_c": F.when(zero, F.lit(1.0)).otherwise(F.lit(0.0)),
-            "_sx": F.when(zero, F.col("x")).otherwise(F.lit(0.0)),
-            "_sy": F.when(zero, F.col("y")).otherwise(F.lit(0.0)),
-            "_sxy": F.when(zero, F.col("x") * F.col("y")).otherwise(F.lit(0.0))}
-    rows = rows.withColumns(meas)
-    grp = ["pair", "_l", "_blk"]
-    inner = (Window.partitionBy(*grp, "_yb").orderBy(F.desc("s"))
-             .rowsBetween(Window.unboundedPreceding, -1))
-    rows = rows.select("*", *[F.coalesce(F.sum(m).over(inner), F.lit(0.0)).alias(m + "_in")
-                              for m in meas])
-    buckets = rows.groupBy(*grp, "_yb").agg(*[F.sum(m).alias(m + "_b") for m in meas])
-    above = (Window.partitionBy(*grp).orderBy(F.desc("_yb"))
-             .rowsBetween(Window.unboundedPreceding, -1))
-    buckets = buckets.select(*grp, "_yb", *[F.coalesce(F.sum(m + "_b").over(above), F.lit(0.0))
-                                           .alias(m + "_up") for m in meas])
-    ones = rows.where(F.col("_side") == 1).join(buckets, on=[*grp, "_yb"])
-    tot = {m: F.col(m + "_in") + F.col(m + "_up") for m in meas}
+    small_levels = [lv for lv in range(levels) if lv + 1 <= bucket_bits]
+    large_levels = [lv for lv in range(levels) if lv + 1 > bucket_bits]
     x, y = F.col("x"), F.col("y")
-    term = x * tot["_sy"] - x * y * tot["_c"] - tot["_sxy"] + y * tot["_sx"]
-    return ones.groupBy("pair").agg(F.sum(term).alias("_disc"))
+
+    def exploded(lv_list: list[int]) -> DataFrame:
+        rows = pts.select("pair", "s", "x", "y", "r",
+                          F.explode(F.array(*[F.lit(v) for v in lv_list])).alias("_l"))
+        zero = F.call_function("shiftright", F.col("r"), F.col("_l")).bitwiseAND(F.lit(1)) == 0
+        return rows.select(
+            "pair", "s", "x", "y", "_l",
+            F.call_function("shiftright", F.col("r"), F.col("_l") + 1).alias("_blk"),
+            zero.alias("_zero"),
+            F.when(zero, F.lit(1.0)).otherwise(F.lit(0.0)).alias("_c"),
+            F.when(zero, x).otherwise(F.lit(0.0)).alias("_sx"),
+            F.when(zero, y).otherwise(F.lit(0.0)).alias("_sy"),
+            F.when(zero, x * y).otherwise(F.lit(0.0)).alias("_sxy"))
+
+    meas = ["_c", "_sx", "_sy", "_sxy"]
+
+    def term(tot: dict) -> Column:
+        return x * tot["_sy"] - x * y * tot["_c"] - tot["_sxy"] + y * tot["_sx"]
+
+    parts = []
+    grp = ["pair", "_l", "_blk"]
+    if small_levels:
+        rows = exploded(small_levels)
+        w = Window.partitionBy(*grp).orderBy(F.desc("s")).rowsBetween(
+            Window.unboundedPreceding, -1)
+        summed = rows.select("pair", "x", "y", "_zero",
+                             *[F.coalesce(F.sum(m).over(w), F.lit(0.0)).alias(m) for m in meas])
+        tot = {m: F.col(m) for m in meas}
+        parts.append(summed.where(~F.col("_zero")).groupBy("pair")
+                     .agg(F.sum(term(tot)).alias("_disc")))
+    if large_levels:
+        rows = exploded(large_levels).withColumn("_yb", F.shiftright(F.col("s"), bucket_bits))
+        inner = (Window.partitionBy(*grp, "_yb").orderBy(F.desc("s"))
+                 .rowsBetween(Window.unboundedPreceding, -1))
+        rows = rows.select("*", *[F.coalesce(F.sum(m).over(inner), F.lit(0.0)).alias(m + "_in")
+                                  for m in meas])
+        buckets = rows.groupBy(*grp, "_yb").agg(*[F.sum(m).alias(m + "_b") for m in meas])
+        above = (Window.partitionBy(*grp).orderBy(F.desc("_yb"))
+                 .rowsBetween(Window.unboundedPreceding, -1))
+        buckets = buckets.select(*grp, "_yb", *[
+            F.coalesce(F.sum(m + "_b").over(above), F.lit(0.0)).alias(m + "_up") for m in meas])
+        ones = rows.where(~F.col("_zero")).join(buckets, on=[*grp, "_yb"])
+        tot = {m: F.col(m + "_in") + F.col(m + "_up") for m in meas}
+        parts.append(ones.groupBy("pair").agg(F.sum(term(tot)).alias("_disc")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.groupBy("pair").agg(F.sum("_disc").alias("_disc"))
 
 
 def distance_correlation(df: DataFrame, cols: list[str], key: str = "ID",
