@@ -91,9 +91,9 @@ def _profile_one(name: str, df: DataFrame, approximate: bool) -> DataFrame:
                 F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}"), F.avg(x).alias(f"mean{i}"),
                 F.stddev_samp(x).alias(f"std{i}"), F.count(x).alias(f"n{i}"),
                 F.skewness(x).alias(f"g1{i}"), F.kurtosis(x).alias(f"g2{i}"),
-                (F.percentile_approx(x, QUANTILES, 10_000) if approximate
-                 else F.percentile(x, QUANTILES)).alias(f"q{i}"),
             ]
+            if approximate:
+                exprs.append(F.percentile_approx(x, QUANTILES, 10_000).alias(f"q{i}"))
         if isinstance(t, StringType):
             exprs += [F.min(F.char_length(c)).alias(f"minlen{i}"),
                       F.max(F.char_length(c)).alias(f"maxlen{i}")]
@@ -110,10 +110,10 @@ def _profile_one(name: str, df: DataFrame, approximate: bool) -> DataFrame:
             g1, g2 = F.col(f"g1{i}"), F.col(f"g2{i}")
             skew = F.when(n > 2, g1 * F.sqrt(n * (n - 1)) / (n - 2))
             kurt = F.when(n > 3, ((n + 1) * g2 + 6) * (n - 1) / ((n - 2) * (n - 3)))
-            q = F.col(f"q{i}")
+            quantiles = ([F.col(f"q{i}").getItem(j).cast("double") for j in range(5)]
+                         if approximate else [none("double")] * 5)
             num = [F.col(f"zero{i}"), F.col(f"neg{i}"), F.col(f"min{i}"), F.col(f"max{i}"),
-                   F.col(f"mean{i}"), F.col(f"std{i}"),
-                   *[q.getItem(j).cast("double") for j in range(5)], skew, kurt]
+                   F.col(f"mean{i}"), F.col(f"std{i}"), *quantiles, skew, kurt]
         else:
             num = [none("long"), none("long"), *[none("double")] * 4,
                    *[none("double")] * 5, none("double"), none("double")]
@@ -144,7 +144,37 @@ def column_profile(tables: dict[str, DataFrame], approximate: bool = False) -> D
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    if approximate:
+        return out
+    from ledgerwise.operators.stats import order_statistics
+
+    names = ["p05", "p25", "p50", "p75", "p95"]
+    qs = order_statistics(numeric_values(tables, exclude=()), "_g", "_x", QUANTILES)
+    qs = qs.groupBy("_g").agg(*[F.max(F.when(F.col("p") == q, F.col("value"))).alias(f"_{n}")
+                               for q, n in zip(QUANTILES, names)])
+    cols = out.columns
+    keyed = out.withColumn("_g", F.concat_ws("\u0001", "table_name", "column_name"))
+    joined = keyed.join(F.broadcast(qs), on="_g", how="left")
+    return joined.select(*[F.col(f"_{c}").alias(c) if c in names else F.col(c) for c in cols])
+
+
+def numeric_values(tables: dict[str, DataFrame], exclude: tuple[str, ...] = (
+        "ID", "__index_level_0__")) -> DataFrame:
+    """Every numeric column of every table stacked as ``(table_name, column_name, _x, _g)``.
+
+    ``_g`` joins table and column name; NaN becomes NULL.
+    """
+    longs = []
+    for name, df in tables.items():
+        for f in df.schema.fields:
+            if isinstance(f.dataType, NumericType) and f.name not in exclude:
+                longs.append(df.select(F.lit(name).alias("table_name"),
+                                       F.lit(f.name).alias("column_name"),
+                                       null_if_nan(F.col(f.name).cast("double")).alias("_x")))
+    values = longs[0]
+    for p in longs[1:]:
+        values = values.unionByName(p)
+    return values.withColumn("_g", F.concat_ws("\u0001", "table_name", "column_name"))
 
 
 def outlier_rows(customers: DataFrame, col: str = "AGE", threshold: int = 100) -> DataFrame:
@@ -216,12 +246,21 @@ def bin_rules(values: DataFrame, col: str = "value") -> DataFrame:
 
     The chosen count is Freedman-Diaconis when positive, else Sturges, else 30.
     """
+    from ledgerwise.operators.stats import order_statistics
+
     x = F.col(col)
-    agg = values.where(x.isNotNull()).agg(
-        F.count(x).alias("_n"), F.min(x).alias("_lo"), F.max(x).alias("_hi"),
-        F.percentile(x, [0.25, 0.75]).alias("_q"), F.stddev_samp(x).alias("_std"))
-    cols = bin_rule_columns(F.col("_n"), F.col("_lo"), F.col("_hi"), F.col("_q")[0],
-                            F.col("_q")[1], F.col("_std"))
+    present = values.where(x.isNotNull()).select(F.lit("v").alias("_g"), x.alias("_x"))
+    agg = present.groupBy("_g").agg(
+        F.count("_x").alias("_n"), F.min("_x").alias("_lo"), F.max("_x").alias("_hi"),
+        F.stddev_samp("_x").alias("_std"))
+    quart = (order_statistics(present, "_g", "_x", [0.25, 0.75])
+             .groupBy("_g").agg(F.max(F.when(F.col("p") == 0.25, F.col("value"))).alias("_q1"),
+                                F.max(F.when(F.col("p") == 0.75, F.col("value"))).alias("_q3")))
+    one = present.sparkSession.range(1).select(F.lit("v").alias("_g"))
+    agg = one.join(agg, on="_g", how="left").join(quart, on="_g", how="left").withColumn(
+        "_n", F.coalesce("_n", F.lit(0).cast("long")))
+    cols = bin_rule_columns(F.col("_n"), F.col("_lo"), F.col("_hi"), F.col("_q1"),
+                            F.col("_q3"), F.col("_std"))
     return agg.select(*[c.alias(k) for k, c in cols.items()])
 
 
@@ -290,30 +329,29 @@ def numeric_histograms(tables: dict[str, DataFrame], exclude: tuple[str, ...] =
     else 30, at most ``max_bins``).  Values are stacked into one long column
     keyed by table and column; bounds are one row per column.
     """
-    longs = []
-    for name, df in tables.items():
-        for f in df.schema.fields:
-            if isinstance(f.dataType, NumericType) and f.name not in exclude:
-                longs.append(df.select(F.lit(name).alias("table_name"),
-                                       F.lit(f.name).alias("column_name"),
-                                       null_if_nan(F.col(f.name).cast("double")).alias("_x")))
-    values = longs[0]
-    for p in longs[1:]:
-        values = values.unionByName(p)
-    values = values.withColumn("_g", F.concat_ws("\u0001", "table_name", "column_name"))
+    from ledgerwise.operators.stats import order_statistics
+
+    values = numeric_values(tables, exclude)
     x = F.col("_x")
+    quart = (order_statistics(values, "_g", "_x", [0.25, 0.75])
+             .groupBy("_g").agg(F.max(F.when(F.col("p") == 0.25, F.col("value"))).alias("_q1"),
+                                F.max(F.when(F.col("p") == 0.75, F.col("value"))).alias("_q3")))
     stats = values.where(x.isNotNull()).groupBy("_g").agg(
         F.count(x).alias("_n"), F.min(x).alias("_lo"), F.max(x).alias("_hi"),
-        F.percentile(x, [0.25, 0.75]).alias("_q"), F.stddev_samp(x).alias("_std"))
-    rules = bin_rule_columns(F.col("_n"), F.col("_lo"), F.col("_hi"), F.col("_q")[0],
-                             F.col("_q")[1], F.col("_std"))
+        F.stddev_samp(x).alias("_std")).join(quart, on="_g", how="left")
+    rules = bin_rule_columns(F.col("_n"), F.col("_lo"), F.col("_hi"), F.col("_q1"),
+                             F.col("_q3"), F.col("_std"))
     chosen = F.least(rules["chosen_bins"], F.lit(max_bins).cast("long"))
     same = F.col("_lo") == F.col("_hi")
     lo = F.when(same, F.col("_lo") - 0.5).otherwise(F.col("_lo"))
     hi = F.when(same, F.col("_hi") + 0.5).otherwise(F.col("_hi"))
     bounds = stats.select("_g", F.col("_n").alias("n"), lo.alias("lo"), hi.alias("hi"),
                           chosen.alias("bins"), ((hi - lo) / chosen).alias("width"))
-    names = values.select("_g", "table_name", "column_name").distinct()
+    spark = values.sparkSession
+    names = spark.createDataFrame(
+        [(f"{t}\u0001{f.name}", t, f.name) for t, df in tables.items() for f in df.schema.fields
+         if isinstance(f.dataType, NumericType) and f.name not in exclude],
+        "_g string, table_name string, column_name string")
     hist = _histogram_rows(values.select("_g", "_x"), bounds)
     return (hist.join(F.broadcast(names), on="_g")
             .select("table_name", "column_name", "bin", "lower", "upper", "count"))

@@ -14,8 +14,8 @@ of a table.  The helpers here keep such hot groups from landing in one task:
   scan).
 * :func:`expand_counts` turns ``(row, count)`` back into ``count`` rows,
   spreading very large counts over many tasks.
-* :func:`global_positions` gives every row its 0-based position in a global
-  sort order without a single-partition window.
+* :func:`checked_small` and :func:`small_side` broadcast a table only after
+  its row count is checked.
 """
 
 from __future__ import annotations
@@ -23,8 +23,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwise.session import materialize
-
 # A key is hot when it holds more rows than this; such keys are split.
 DEFAULT_HOT_ROWS = 2_000_000
 # At most this many hot-key statistics rows are broadcast; beyond it the
@@ -145,28 +143,6 @@ def expand_counts(df: DataFrame, count_col: str, batch: int = 1_000_000) -> Data
     return small.unionByName(big_rows)
 
 
-def global_positions(df: DataFrame, order: list[str]) -> DataFrame:
-    """Add ``_pos``: the 0-based position of each row in the global ``order``.
-
-    A distributed range sort puts rows in order across partitions; each row's
-    position is its partition's offset plus its place inside the partition.
-    The sorted rows are checkpointed first, so positions stay fixed even if a
-    partition has to be recomputed.  Rows tied in ``order`` get distinct,
-    arbitrary positions among themselves.
-    """
-    sorted_rows = materialize(
-        df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id()))
-    low_bits = (1 << 33) - 1
-    part = F.shiftright(F.col("_rid"), 33)
-    counts = sorted_rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_cnt"))
-    # One row per partition: bounded by the partition count, not by the data.
-    w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_cnt").over(w), F.lit(0)).alias("_off"))
-    return (sorted_rows.join(F.broadcast(offsets), part == F.col("_part"))
-            .withColumn("_pos", F.col("_off") + F.col("_rid").bitwiseAND(F.lit(low_bits)))
-            .drop("_rid", "_part", "_off"))
-
-
 def checked_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
     """``df`` as a local relation when it has at most ``max_rows`` rows, else None.
 

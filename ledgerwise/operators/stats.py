@@ -158,6 +158,52 @@ def average_ranks(long: DataFrame, group: str, value: str) -> DataFrame:
     return split_left_join(long, ranked, [group, value])
 
 
+def order_statistics(long: DataFrame, group: str, value: str,
+                     probs: list[float]) -> DataFrame:
+    """Exact quantiles with linear interpolation, per ``group`` (few groups).
+
+    For probability ``p`` over ``n`` values the result is
+    ``x[k] + (h - k) (x[k+1] - x[k])`` with ``h = (n - 1) p`` and ``k = floor(h)``
+    (0-based order statistics).  Identical values are counted first, the
+    distinct values are range-sorted with per-partition offsets into
+    cumulative counts, and the few wanted ranks are found by a broadcast
+    join, so no task holds a whole column.  Returns ``group, p, value``.
+    """
+    present = long.where(F.col(value).isNotNull() & ~F.isnan(F.col(value).cast("double")))
+    distinct = present.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
+    ordered = materialize(distinct.orderBy(group, value)
+                          .withColumn("_part", F.spark_partition_id()))
+    totals = ordered.groupBy(group, "_part").agg(F.sum("_c").alias("_t"))
+    before = (Window.partitionBy(group).orderBy("_part")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = totals.select(group, "_part",
+                            F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_o"))
+    within = (Window.partitionBy("_part", group).orderBy(value)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = (ordered.withColumn("_cum", F.sum("_c").over(within))
+              .join(F.broadcast(offsets), on=[group, "_part"])
+              .select(group, F.col(value).cast("double").alias("_x"),
+                      (F.col("_o") + F.col("_cum") - F.col("_c")).alias("_lo_rank"),
+                      (F.col("_o") + F.col("_cum") - 1).alias("_hi_rank")))
+    sizes = distinct.groupBy(group).agg(F.sum("_c").alias("_n"))
+    wanted = (sizes.select(group, "_n", F.explode(F.array(*[F.lit(float(p)) for p in probs]))
+                           .alias("p"))
+              .withColumn("_h", (F.col("_n") - 1) * F.col("p"))
+              .withColumn("_k", F.floor("_h").cast("long"))
+              .withColumn("_k1", F.least(F.col("_k") + 1, F.col("_n") - 1)))
+    wanted = F.broadcast(wanted)
+    at = ranked.join(wanted, on=group).where(
+        ((F.col("_k") >= F.col("_lo_rank")) & (F.col("_k") <= F.col("_hi_rank")))
+        | ((F.col("_k1") >= F.col("_lo_rank")) & (F.col("_k1") <= F.col("_hi_rank"))))
+    picked = at.groupBy(group, "p", "_h", "_k").agg(
+        F.max(F.when((F.col("_k") >= F.col("_lo_rank")) & (F.col("_k") <= F.col("_hi_rank")),
+                     F.col("_x"))).alias("_a"),
+        F.max(F.when((F.col("_k1") >= F.col("_lo_rank")) & (F.col("_k1") <= F.col("_hi_rank")),
+                     F.col("_x"))).alias("_b"))
+    return picked.select(group, "p", (F.col("_a") + (F.col("_h") - F.col("_k"))
+                                      * (F.col("_b") - F.col("_a"))).alias("value"))
+
+
 def _nullable(df: DataFrame, cols: list[str]) -> set[str]:
     row = df.agg(*[F.max(null_if_nan(F.col(c).cast("double")).isNull().cast("int")).alias(f"n{i}")
                    for i, c in enumerate(cols)]).first()

@@ -153,3 +153,16 @@ def test_kernel_density_matches_numpy(spark):
         len(vals) * h * np.sqrt(2 * np.pi))
     for k in range(11):
         assert out[k].density == pytest.approx(want[k], rel=1e-12)
+
+
+def test_order_statistics_match_numpy(spark):
+    rng = np.random.default_rng(11)
+    a = rng.integers(0, 7, 500).astype(float)
+    b = rng.normal(size=37)
+    rows = [("a", float(v)) for v in a] + [("b", float(v)) for v in b] + [("a", None), ("c", 2.5)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = [0.05, 0.25, 0.5, 0.75, 0.95]
+    got = {(r.g, r.p): r.value for r in stats.order_statistics(df, "g", "v", probs).collect()}
+    for g, vals in (("a", a), ("b", b), ("c", np.array([2.5]))):
+        for p in probs:
+            assert got[(g, p)] == pytest.approx(float(np.percentile(vals, p * 100)), abs=1e-12)
