@@ -34,8 +34,19 @@ SUMMARY_COLUMNS = [
 ]
 
 
-def period_labels(df: DataFrame, date: str = "DATE") -> DataFrame:
-    """Add ``MONTH`` ('05'), ISO ``WEEK`` and ``DAY`` ('07') labels of ``date``."""
+def period_labels(df: DataFrame, date: str = "DATE", calendar: bool = False) -> DataFrame:
+    """Add ``MONTH`` ('05'), ISO ``WEEK`` and ``DAY`` ('07') labels of ``date``.
+
+    The labels carry no year, so the same month of two years shares a label.
+    ``calendar=True`` keeps periods apart instead: ``MONTH`` and ``WEEK`` become
+    the first day of the calendar month and of the ISO week, ``DAY`` the date.
+    """
+    if calendar:
+        return df.withColumns({
+            "MONTH": F.trunc(date, "month"),
+            "WEEK": F.date_trunc("week", F.col(date)).cast("date"),
+            "DAY": F.col(date),
+        })
     return df.withColumns({
         "MONTH": F.date_format(date, "MM"),
         "WEEK": F.weekofyear(date),
@@ -58,15 +69,16 @@ def _with_customers(txns: DataFrame, customers: DataFrame, key: str,
 
 
 def enrich_transactions(txns: DataFrame, customers: DataFrame, key: str = "ID",
-                        hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+                        hot_rows: int = DEFAULT_HOT_ROWS, calendar: bool = False) -> DataFrame:
     """Transactions with customer attributes and period labels, keeping both sides.
 
     A transaction without a customer keeps NULL attributes; a customer without
-    transactions appears once with NULL transaction columns.
+    transactions appears once with NULL transaction columns.  See
+    :func:`period_labels` for ``calendar``.
     """
     joined = _with_customers(txns, customers, key, hot_rows)
     cols = [key] + [c for c in txns.columns if c != key] + CUSTOMER_COLS
-    return period_labels(joined.select(*cols))
+    return period_labels(joined.select(*cols), calendar=calendar)
 
 
 def period_summary(enriched: DataFrame, level: str = "MONTH", key: str = "ID",
@@ -152,10 +164,11 @@ def transaction_summary(periods: DataFrame, key: str = "ID") -> DataFrame:
 
 def customer_transaction_summary(txns: DataFrame, customers: DataFrame,
                                  level: str = "MONTH", spent_base: str = "declared",
-                                 key: str = "ID",
-                                 hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+                                 key: str = "ID", hot_rows: int = DEFAULT_HOT_ROWS,
+                                 calendar: bool = False) -> DataFrame:
     """Transactions and customers to the 25-column per-customer summary."""
-    periods = period_summary(enrich_transactions(txns, customers, key, hot_rows), level, key)
+    enriched = enrich_transactions(txns, customers, key, hot_rows, calendar)
+    periods = period_summary(enriched, level, key)
     return transaction_summary(period_ratios(periods, spent_base), key)
 
 

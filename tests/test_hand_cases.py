@@ -180,3 +180,13 @@ def test_consolidate_fills_zero(spark):
     assert out[1].LABEL == 0 and out[1].DAYS_SINCE_LAST_OFFER == 0
     assert out[2].X == 0 and out[2].GENDER is None
     assert F is not None
+
+
+def test_calendar_periods_keep_years_apart(spark):
+    customers = spark.createDataFrame([(1, "F", 40, 100.0)], CUST)
+    rows = [(1, d("2021-05-03"), 10.0, 1.0, 1), (1, d("2022-05-03"), 20.0, 2.0, 2)]
+    txns = spark.createDataFrame(rows, TXN)
+    merged = activity.period_summary(activity.enrich_transactions(txns, customers))
+    apart = activity.period_summary(
+        activity.enrich_transactions(txns, customers, calendar=True))
+    assert merged.count() == 1 and apart.count() == 2
