@@ -98,15 +98,14 @@ def _reads_table(df: DataFrame, table: str) -> bool:
 
 
 def replace_table(df: DataFrame, table: str, fmt: str = "parquet") -> int:
-    """Drop a table and write ``df`` in its place, so the schema may change.
+    """Replace a table with ``df``, whose schema may differ from the old one.
 
-    Refuses when ``df`` reads the table it would replace, since the drop would
-    destroy its own input.
+    An overwriting ``saveAsTable`` recreates the table definition, so no
+    separate drop is needed.  Refuses when ``df`` reads the table it would
+    replace, since that would destroy its own input.
     """
-    spark = df.sparkSession
     if _reads_table(df, table):
         raise ValueError(f"cannot replace {table}: the new content reads from it")
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
     return write_table(df, table, fmt)
 
 

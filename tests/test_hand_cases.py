@@ -1,4 +1,7 @@
-"""Hand-computed cases for the cleaning, offer, activity and series operators."""
+"""Hand-computed cases for the cleaning, offer, activity and series operators.
+
+Every customer, offer and transaction row below is made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Feature statistics against NumPy and pandas brute force on small tables."""
+"""Feature statistics against NumPy and pandas brute force on small tables.
+
+The tables are random numbers made up for the tests.
+"""
 
 from __future__ import annotations
 
