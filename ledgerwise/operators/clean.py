@@ -108,46 +108,61 @@ def impute_balance(txns: DataFrame, leading: str = "reference", key: str = "ID",
     if leading not in ("reference", "ledger"):
         raise ValueError("leading must be 'reference' or 'ledger'")
     cols = txns.columns
-    df = ledger_chunks(txns, key, minor=order, target_rows=target_rows)
+    base, hot = ledger_chunks(txns, key, minor=order, target_rows=target_rows)
     units = to_units("AMOUNT")
-    df = df.withColumns({
+    base = base.withColumns({
         "_au": F.coalesce(units, F.lit(0).cast("long")),
         "_an": F.col("AMOUNT").isNotNull().cast("long"),
     })
     w = (Window.partitionBy(key, "_chunk").orderBy(order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    df = df.withColumns({"_pl": F.sum("_au").over(w), "_cl": F.sum("_an").over(w),
-                         "_rn": F.row_number().over(w)})
+    whole_chunk = Window.partitionBy(key, "_chunk")
     known = F.col("BALANCE").isNotNull()
-    # Ledger position first, then the row's place in the scan: exact repeats
-    # share a position, and the later repeat is the later row.
-    mark = F.when(known, F.struct(
-        F.col(order).alias("o"), F.col("_rn").alias("r"), F.col("BALANCE").alias("b"),
-        F.col("_pl").alias("p"),
-        F.col("_cl").alias("c"), F.col("_an").alias("an"), F.col("_au").alias("au")))
-    df = df.withColumn("_kl", F.max(mark).over(w))
-
-    totals = df.groupBy(key, "_chunk").agg(
-        F.sum("_au").alias("_t"), F.sum("_an").alias("_ct"),
-        F.max(mark).alias("_last"), F.min(mark).alias("_first"))
-    totals = chunk_offsets(totals, key, ["_t", "_ct"])
-
-    def shifted(s: str):
-        return F.when(F.col(s).isNotNull(), F.struct(
-            F.col(f"{s}.o").alias("o"), F.col(f"{s}.r").alias("r"), F.col(f"{s}.b").alias("b"),
-            (F.col(f"{s}.p") + F.col("_t_off")).alias("p"),
-            (F.col(f"{s}.c") + F.col("_ct_off")).alias("c"),
-            F.col(f"{s}.an").alias("an"), F.col(f"{s}.au").alias("au")))
-
-    earlier = (Window.partitionBy(key).orderBy("_chunk")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    whole = Window.partitionBy(key)
-    totals = totals.select(
-        key, "_chunk", "_t_off", "_ct_off",
-        F.max(shifted("_last")).over(earlier).alias("_prev"),
-        F.min(shifted("_first")).over(whole).alias("_fk"))
-
-    df = df.join(totals, on=[key, "_chunk"])
+
+    def scan(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumns({"_pl": F.sum("_au").over(w), "_cl": F.sum("_an").over(w),
+                                 "_rn": F.row_number().over(w)})
+        # Ledger position first, then the row's place in the scan: exact repeats
+        # share a position, and the later repeat is the later row.
+        mark = F.when(known, F.struct(
+            F.col(order).alias("o"), F.col("_rn").alias("r"), F.col("BALANCE").alias("b"),
+            F.col("_pl").alias("p"), F.col("_cl").alias("c"), F.col("_an").alias("an"),
+            F.col("_au").alias("au")))
+        return rows.withColumns({"_kl": F.max(mark).over(w),
+                                 "_fkl": F.min(mark).over(whole_chunk)})
+
+    df = scan(base)
+    if hot is None:
+        df = df.withColumns({"_t_off": F.lit(0).cast("long"), "_ct_off": F.lit(0).cast("long"),
+                             "_prev": F.when(F.lit(False), F.col("_kl")), "_fk": F.col("_fkl")})
+    else:
+        # Only hot customers span several chunks.  Their chunk summaries are
+        # computed from their rows alone and reach all rows by a broadcast join.
+        hot_rows = scan(base.join(hot, on=key, how="left_semi"))
+        totals = hot_rows.groupBy(key, "_chunk").agg(
+            F.sum("_au").alias("_t"), F.sum("_an").alias("_ct"),
+            F.max("_kl").alias("_last"), F.min("_fkl").alias("_first"))
+        totals = chunk_offsets(totals, key, ["_t", "_ct"])
+
+        def shifted(s: str):
+            return F.when(F.col(s).isNotNull(), F.struct(
+                F.col(f"{s}.o").alias("o"), F.col(f"{s}.r").alias("r"),
+                F.col(f"{s}.b").alias("b"),
+                (F.col(f"{s}.p") + F.col("_t_off")).alias("p"),
+                (F.col(f"{s}.c") + F.col("_ct_off")).alias("c"),
+                F.col(f"{s}.an").alias("an"), F.col(f"{s}.au").alias("au")))
+
+        earlier = (Window.partitionBy(key).orderBy("_chunk")
+                   .rowsBetween(Window.unboundedPreceding, -1))
+        whole = Window.partitionBy(key)
+        totals = small_side(totals.select(
+            key, "_chunk", "_t_off", "_ct_off",
+            F.max(shifted("_last")).over(earlier).alias("_prev"),
+            F.min(shifted("_first")).over(whole).alias("_fk")))
+        df = (df.join(totals, on=[key, "_chunk"], how="left")
+              .withColumns({"_t_off": F.coalesce("_t_off", F.lit(0).cast("long")),
+                            "_ct_off": F.coalesce("_ct_off", F.lit(0).cast("long")),
+                            "_fk": F.coalesce("_fk", "_fkl")}))
     pg = F.col("_pl") + F.col("_t_off")
     cg = F.col("_cl") + F.col("_ct_off")
     local_k = F.when(F.col("_kl").isNotNull(), F.struct(

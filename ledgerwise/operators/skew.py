@@ -75,7 +75,7 @@ def split_left_join(big: DataFrame, small: DataFrame, key: str | list[str],
 
 
 def ledger_chunks(df: DataFrame, key: str, minor: str, major: str | None = None,
-                  target_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+                  target_rows: int = DEFAULT_HOT_ROWS) -> tuple[DataFrame, DataFrame | None]:
     """Add ``_chunk``: contiguous pieces of each key's ledger order.
 
     The order is ``(major, minor)`` when ``major`` (a date column) is given,
@@ -83,6 +83,10 @@ def ledger_chunks(df: DataFrame, key: str, minor: str, major: str | None = None,
     chunk (0).  A hot key is cut into ``ceil(rows / target_rows)`` chunks of
     equal width in order space; chunk numbers never decrease along the order,
     and rows that tie in the order always share a chunk.
+
+    Returns the rows with ``_chunk`` and the hot keys (one row each, with a
+    broadcast hint when their number was checked to be small), or None when
+    no key is hot and every key is a single chunk.
     """
     extra = [F.min(minor).alias("_lo"), F.max(minor).alias("_hi")]
     if major is not None:
@@ -90,7 +94,7 @@ def ledger_chunks(df: DataFrame, key: str, minor: str, major: str | None = None,
                   F.max(F.unix_date(F.col(major))).alias("_dhi")]
     stats, is_small = hot_keys(df, [key], target_rows, extra)
     if stats is None:
-        return df.withColumn("_chunk", F.lit(0).cast("long"))
+        return df.withColumn("_chunk", F.lit(0).cast("long")), None
     stats = stats.withColumn(
         "_nb", F.ceil(F.col("_hot_rows") / F.lit(float(target_rows))).cast("long"))
     stats = F.broadcast(stats) if is_small else stats
@@ -103,8 +107,10 @@ def ledger_chunks(df: DataFrame, key: str, minor: str, major: str | None = None,
     else:
         pos, span = frac, F.lit(1.0)
     chunk = F.least(F.floor(pos / span * F.col("_nb")).cast("long"), F.col("_nb") - 1)
-    return (joined.withColumn("_chunk", F.coalesce(chunk, F.lit(0).cast("long")))
+    rows = (joined.withColumn("_chunk", F.coalesce(chunk, F.lit(0).cast("long")))
             .drop("_hot_rows", "_lo", "_hi", "_dlo", "_dhi", "_nb"))
+    keys = stats.select(key)
+    return rows, (F.broadcast(keys) if is_small else keys)
 
 
 def chunk_offsets(totals: DataFrame, key: str, measures: list[str]) -> DataFrame:
