@@ -82,8 +82,8 @@ def _profile_one(name: str, df: DataFrame, approximate: bool) -> DataFrame:
         value = null_if_nan(c.cast("double")) if numeric else c
         present = F.when(~_missing(f.name, t), value)
         exprs.append(F.count_if(_missing(f.name, t)).alias(f"miss{i}"))
-        exprs.append((F.approx_count_distinct(present, 0.01) if approximate
-                      else F.count_distinct(present)).alias(f"dist{i}"))
+        if approximate:
+            exprs.append(F.approx_count_distinct(present, 0.01).alias(f"dist{i}"))
         if numeric:
             x = present
             exprs += [
@@ -123,7 +123,8 @@ def _profile_one(name: str, df: DataFrame, approximate: bool) -> DataFrame:
                  "p05", "p25", "p50", "p75", "p95", "skewness", "kurtosis"]
         rows.append(F.struct(
             F.lit(f.name).alias("column_name"), F.col("_rows").alias("n_rows"),
-            F.col(f"miss{i}").alias("missing"), F.col(f"dist{i}").cast("long")
+            F.col(f"miss{i}").alias("missing"),
+            (F.col(f"dist{i}").cast("long") if approximate else none("long"))
             .alias("distinct_values"),
             *[v.alias(k) for k, v in zip(names, num)],
             lens[0].cast("int").alias("min_length"), lens[1].cast("int").alias("max_length")))
@@ -148,14 +149,45 @@ def column_profile(tables: dict[str, DataFrame], approximate: bool = False) -> D
         return out
     from ledgerwise.operators.stats import order_statistics
 
+    # Exact distinct counts and quantiles come from one table of distinct
+    # values per column, instead of one distinct aggregate per column.
+    counted = distinct_values(tables)
+    distinct = counted.groupBy("_g").agg(F.count(F.lit(1)).alias("_distinct"))
     names = ["p05", "p25", "p50", "p75", "p95"]
-    qs = order_statistics(numeric_values(tables, exclude=()), "_g", "_x", QUANTILES)
+    numeric = counted.where(F.col("_x").isNotNull()).select("_g", "_x", "_c")
+    qs = order_statistics(numeric, "_g", "_x", QUANTILES, counted=True)
     qs = qs.groupBy("_g").agg(*[F.max(F.when(F.col("p") == q, F.col("value"))).alias(f"_{n}")
                                for q, n in zip(QUANTILES, names)])
     cols = out.columns
     keyed = out.withColumn("_g", F.concat_ws("\u0001", "table_name", "column_name"))
-    joined = keyed.join(F.broadcast(qs), on="_g", how="left")
-    return joined.select(*[F.col(f"_{c}").alias(c) if c in names else F.col(c) for c in cols])
+    joined = (keyed.join(F.broadcast(qs), on="_g", how="left")
+              .join(F.broadcast(distinct), on="_g", how="left"))
+    replaced = {n: F.col(f"_{n}") for n in names}
+    replaced["distinct_values"] = F.coalesce("_distinct", F.lit(0).cast("long"))
+    return joined.select(*[replaced[c].alias(c) if c in replaced else F.col(c) for c in cols])
+
+
+def distinct_values(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per column and distinct non-missing value, with its count ``_c``.
+
+    Numbers are compared as doubles (``_x``, -0.0 as 0.0), other values as
+    strings (``_s``); ``_g`` names table and column.
+    """
+    parts = []
+    for name, df in tables.items():
+        for f in df.schema.fields:
+            c = F.col(f.name)
+            numeric = isinstance(f.dataType, NumericType)
+            x = (null_if_nan(c.cast("double")) + F.lit(0.0)) if numeric else F.lit(None).cast(
+                "double")
+            text = F.lit(None).cast("string") if numeric else c.cast("string")
+            parts.append(df.select(
+                F.lit(f"{name}\u0001{f.name}").alias("_g"), x.alias("_x"), text.alias("_s"))
+                .where(F.col("_x").isNotNull() | F.col("_s").isNotNull()))
+    values = parts[0]
+    for p in parts[1:]:
+        values = values.unionByName(p)
+    return values.groupBy("_g", "_x", "_s").agg(F.count(F.lit(1)).alias("_c"))
 
 
 def numeric_values(tables: dict[str, DataFrame], exclude: tuple[str, ...] = (

@@ -159,7 +159,7 @@ def average_ranks(long: DataFrame, group: str, value: str) -> DataFrame:
 
 
 def order_statistics(long: DataFrame, group: str, value: str,
-                     probs: list[float]) -> DataFrame:
+                     probs: list[float], counted: bool = False) -> DataFrame:
     """Exact quantiles with linear interpolation, per ``group`` (few groups).
 
     For probability ``p`` over ``n`` values the result is
@@ -168,9 +168,14 @@ def order_statistics(long: DataFrame, group: str, value: str,
     distinct values are range-sorted with per-partition offsets into
     cumulative counts, and the few wanted ranks are found by a broadcast
     join, so no task holds a whole column.  Returns ``group, p, value``.
+    With ``counted=True``, ``long`` already holds one row per distinct value
+    with its count in ``_c``.
     """
-    present = long.where(F.col(value).isNotNull() & ~F.isnan(F.col(value).cast("double")))
-    distinct = present.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
+    if counted:
+        distinct = long
+    else:
+        present = long.where(F.col(value).isNotNull() & ~F.isnan(F.col(value).cast("double")))
+        distinct = present.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
     ordered = materialize(distinct.orderBy(group, value)
                           .withColumn("_part", F.spark_partition_id()))
     totals = ordered.groupBy(group, "_part").agg(F.sum("_c").alias("_t"))
