@@ -193,3 +193,22 @@ def test_calendar_periods_keep_years_apart(spark):
     apart = activity.period_summary(
         activity.enrich_transactions(txns, customers, calendar=True))
     assert merged.count() == 1 and apart.count() == 2
+
+
+def test_rolling_paths_agree(spark, sf001):
+    from ledgerwise.sources import read_bank_tables
+    txns = read_bank_tables(spark, sf001).transactions
+    by_rows = series.rolling_features(txns).collect()
+    by_days = series.rolling_features(txns, hot_rows=100).collect()
+    key = ("ID", "DATE", "__index_level_0__", "AMOUNT")
+
+    def index(rows):
+        return sorted((tuple(r[k] for k in key), r) for r in rows)
+
+    for (ka, a), (kb, b) in zip(index(by_rows), index(by_days)):
+        assert ka == kb
+        for c in series.ROLLING_COLUMNS:
+            if a[c] is None or b[c] is None:
+                assert a[c] is None and b[c] is None, (ka, c)
+            else:
+                assert a[c] == pytest.approx(b[c], rel=1e-7, abs=1e-9), (ka, c)
