@@ -364,8 +364,83 @@ def _dyadic_cross(pts: DataFrame, levels: int, bucket_bits: int) -> DataFrame:
     return out.groupBy("pair").agg(F.sum("_disc").alias("_disc"))
 
 
+# Pairs with at most this many rows are computed inside one task each (the
+# rows of a pair then take at most a few tens of megabytes); larger pairs use
+# the distributed dyadic decomposition.
+LOCAL_PAIR_ROWS = 1_000_000
+DCOR_SCHEMA = "pair long, n long, vxy double, vxx double, vyy double, const boolean"
+
+
+def _group_cumsum_exclusive(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Running sums before each element, restarting at every group start."""
+    out = np.empty_like(values)
+    bounds = np.append(starts, values.size)
+    for lo, hi in zip(bounds[:-1], bounds[1:]):
+        seg = values[lo:hi]
+        out[lo:hi] = np.cumsum(seg) - seg
+    return out
+
+
+def _pair_dcov(pdf):
+    """Biased distance covariances of one pair's rows, in ``n log n``.
+
+    The same decomposition as the distributed path: row sums from sorted
+    prefix sums, and the discordant part of the cross term from dyadic
+    levels over x-ranks with running sums in descending y order.
+    """
+    import pandas as pd
+
+    x = pdf["x"].to_numpy(dtype=float)
+    y = pdf["y"].to_numpy(dtype=float)
+    n = x.size
+    const = bool(x.min() == x.max() or y.min() == y.max())
+    x = x - x.mean()
+    y = y - y.mean()
+    ranks = np.arange(1, n + 1, dtype=float)
+
+    def rowsums(v: np.ndarray) -> np.ndarray:
+        order = np.argsort(v, kind="mergesort")
+        sv = v[order]
+        out = np.empty(n)
+        out[order] = (2 * ranks - n) * sv + sv.sum() - 2 * np.cumsum(sv)
+        return out
+
+    a, b = rowsums(x), rowsums(y)
+    r = np.empty(n, dtype=np.int64)
+    r[np.lexsort((y, x))] = np.arange(n)
+    s = np.empty(n, dtype=np.int64)
+    s[np.lexsort((x, y))] = np.arange(n)
+    disc = 0.0
+    for level in range(max(1, int(np.ceil(np.log2(max(n, 2)))))):
+        blk = r >> (level + 1)
+        order = np.lexsort((-s, blk))
+        ob, zero = blk[order], ((r[order] >> level) & 1) == 0
+        xs, ys = x[order], y[order]
+        starts = np.flatnonzero(np.r_[True, ob[1:] != ob[:-1]])
+        c = _group_cumsum_exclusive(zero.astype(float), starts)
+        sx = _group_cumsum_exclusive(np.where(zero, xs, 0.0), starts)
+        sy = _group_cumsum_exclusive(np.where(zero, ys, 0.0), starts)
+        sxy = _group_cumsum_exclusive(np.where(zero, xs * ys, 0.0), starts)
+        term = xs * sy - xs * ys * c - sxy + ys * sx
+        disc += float(term[~zero].sum())
+    cross = 2.0 * ((n * float((x * y).sum()) - x.sum() * y.sum()) + 2.0 * disc)
+    sxx = 2.0 * n * float((x * x).sum()) - 2.0 * x.sum() ** 2
+    syy = 2.0 * n * float((y * y).sum()) - 2.0 * y.sum() ** 2
+
+    def dcov(total: float, ab: float, sa: float, sb: float) -> float:
+        return total / n ** 2 - 2.0 * ab / n ** 3 + sa * sb / n ** 4
+
+    return pd.DataFrame({
+        "pair": [int(pdf["pair"].iloc[0])], "n": [n],
+        "vxy": [dcov(cross, float((a * b).sum()), a.sum(), b.sum())],
+        "vxx": [dcov(sxx, float((a * a).sum()), a.sum(), a.sum())],
+        "vyy": [dcov(syy, float((b * b).sum()), b.sum(), b.sum())],
+        "const": [const]})
+
+
 def distance_correlation(df: DataFrame, cols: list[str], key: str = "ID",
-                         bucket_bits: int = 16) -> DataFrame:
+                         bucket_bits: int = 16,
+                         local_pair_rows: int = LOCAL_PAIR_ROWS) -> DataFrame:
     """Distance correlation (biased estimator) for each pair with ``feature_1 < feature_2``.
 
     Over the rows where both are present.  With ``a_i = sum_j |x_i - x_j|``
@@ -373,7 +448,9 @@ def distance_correlation(df: DataFrame, cols: list[str], key: str = "ID",
     product sum minus twice the discordant part, which the dyadic
     decomposition computes in ``n log n``.  0 when either feature is
     constant, NULL without rows; ``above_half`` flags ``dcor > 0.5``.
-    Ordered by dcor, highest first.
+    Ordered by dcor, highest first.  When every pair has at most
+    ``local_pair_rows`` rows (checked first) each pair is computed in one
+    task; otherwise the decomposition runs as distributed windows.
     """
     names = sorted(cols)
     pairs_by_name = list(itertools.combinations(names, 2))
@@ -386,6 +463,22 @@ def distance_correlation(df: DataFrame, cols: list[str], key: str = "ID",
            .select("_e.pair", key, "_e.x", "_e.y")
            .where(F.col("x").isNotNull() & F.col("y").isNotNull()))
     pts = materialize(pts)
+    largest = pts.groupBy("pair").count().agg(F.max("count")).first()[0] or 0
+    if largest <= local_pair_rows:
+        # Every pair is small enough for one task: shuffle the rows by pair and
+        # run the same decomposition vectorised per pair.
+        moments = pts.select("pair", "x", "y").groupBy("pair").applyInPandas(
+            _pair_dcov, DCOR_SCHEMA)
+        vxy, vxx, vyy = F.col("vxy"), F.col("vxx"), F.col("vyy")
+        dcor = (F.when(F.col("const") | (vxx <= 0) | (vyy <= 0), F.lit(0.0))
+                .otherwise(F.sqrt(F.greatest(vxy, F.lit(0.0)) / F.sqrt(vxx * vyy))))
+        table = _pair_table(df, pairs_by_name)
+        return (table.join(moments.select("pair", "n", dcor.alias("dcor")), on="pair",
+                           how="left")
+                .select("feature_1", "feature_2",
+                        F.coalesce("n", F.lit(0).cast("long")).alias("n"),
+                        "dcor", (F.col("dcor") > 0.5).alias("above_half"))
+                .orderBy(F.desc_nulls_last("dcor"), "feature_1", "feature_2"))
 
     def positions(value: str, other: str, rank_name: str, prefix_name: str) -> DataFrame:
         """0-based rank and running sum of ``value`` within each pair, in a
