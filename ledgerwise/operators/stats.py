@@ -371,14 +371,11 @@ LOCAL_PAIR_ROWS = 1_000_000
 DCOR_SCHEMA = "pair long, n long, vxy double, vxx double, vyy double, const boolean"
 
 
-def _group_cumsum_exclusive(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Running sums before each element, restarting at every group start."""
-    out = np.empty_like(values)
-    bounds = np.append(starts, values.size)
-    for lo, hi in zip(bounds[:-1], bounds[1:]):
-        seg = values[lo:hi]
-        out[lo:hi] = np.cumsum(seg) - seg
-    return out
+def _group_cumsum_exclusive(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """Running sums before each element, restarting in every group (contiguous ids)."""
+    import pandas as pd
+
+    return (pd.Series(values).groupby(groups, sort=False).cumsum().to_numpy() - values)
 
 
 def _pair_dcov(pdf):
@@ -416,11 +413,10 @@ def _pair_dcov(pdf):
         order = np.lexsort((-s, blk))
         ob, zero = blk[order], ((r[order] >> level) & 1) == 0
         xs, ys = x[order], y[order]
-        starts = np.flatnonzero(np.r_[True, ob[1:] != ob[:-1]])
-        c = _group_cumsum_exclusive(zero.astype(float), starts)
-        sx = _group_cumsum_exclusive(np.where(zero, xs, 0.0), starts)
-        sy = _group_cumsum_exclusive(np.where(zero, ys, 0.0), starts)
-        sxy = _group_cumsum_exclusive(np.where(zero, xs * ys, 0.0), starts)
+        c = _group_cumsum_exclusive(zero.astype(float), ob)
+        sx = _group_cumsum_exclusive(np.where(zero, xs, 0.0), ob)
+        sy = _group_cumsum_exclusive(np.where(zero, ys, 0.0), ob)
+        sxy = _group_cumsum_exclusive(np.where(zero, xs * ys, 0.0), ob)
         term = xs * sy - xs * ys * c - sxy + ys * sx
         disc += float(term[~zero].sum())
     cross = 2.0 * ((n * float((x * y).sum()) - x.sum() * y.sum()) + 2.0 * disc)
