@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwise.operators.skew import DEFAULT_HOT_ROWS, split_left_join
+from ledgerwise.operators.stats import order_statistics
 
 TXN_COLUMNS = ["ID", "DATE", "AMOUNT", "BALANCE", "__index_level_0__"]
 
@@ -55,8 +56,12 @@ def credit_statistics(customers: DataFrame, txns: DataFrame, key: str = "ID",
         F.sum(c).alias("total_credits"), F.count(F.lit(1)).alias("distinct_count"),
         F.max(amount).alias("max_credit"),
         (F.sum(amount * c) / F.sum(c)).alias("mean_credit"),
-        F.percentile(amount, 0.5, c).cast("double").alias("median_credit"),
         small_tie.alias("_ms"), large_tie.alias("_ml"))
+    # The exact median comes from the counted amounts sorted across partitions,
+    # so a customer with very many distinct credits is not gathered in one task.
+    medians = order_statistics(counts, key, "AMOUNT", [0.5], counted=True).select(
+        key, F.col("value").alias("median_credit"))
+    stats = stats.join(medians, on=key, how="left")
     stats = stats.select(
         key, "total_credits", "distinct_count", "max_credit", "mean_credit", "median_credit",
         (-F.col("_ms.neg")).alias("mode_credit"), F.col("_ms.n").alias("mode_count_smallest"),

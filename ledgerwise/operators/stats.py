@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwise.functions.exprs import null_if_nan, student_t_two_sided_p
-from ledgerwise.operators.skew import split_left_join
+from ledgerwise.operators.skew import small_side, split_left_join
 from ledgerwise.session import materialize
 
 PAIR_MOMENTS_SCHEMA = ("pair long, n long, sx double, sy double, sxx double, syy double, "
@@ -160,14 +160,15 @@ def average_ranks(long: DataFrame, group: str, value: str) -> DataFrame:
 
 def order_statistics(long: DataFrame, group: str, value: str,
                      probs: list[float], counted: bool = False) -> DataFrame:
-    """Exact quantiles with linear interpolation, per ``group`` (few groups).
+    """Exact quantiles with linear interpolation, per ``group``.
 
     For probability ``p`` over ``n`` values the result is
     ``x[k] + (h - k) (x[k+1] - x[k])`` with ``h = (n - 1) p`` and ``k = floor(h)``
     (0-based order statistics).  Identical values are counted first, the
     distinct values are range-sorted with per-partition offsets into
-    cumulative counts, and the few wanted ranks are found by a broadcast
-    join, so no task holds a whole column.  Returns ``group, p, value``.
+    cumulative counts, and the wanted ranks are found by a join that is a
+    broadcast join when the groups are few (checked), so no task holds a
+    whole column or a whole group.  Returns ``group, p, value``.
     With ``counted=True``, ``long`` already holds one row per distinct value
     with its count in ``_c``.
     """
@@ -186,7 +187,7 @@ def order_statistics(long: DataFrame, group: str, value: str,
     within = (Window.partitionBy("_part", group).orderBy(value)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ranked = (ordered.withColumn("_cum", F.sum("_c").over(within))
-              .join(F.broadcast(offsets), on=[group, "_part"])
+              .join(small_side(offsets), on=[group, "_part"])
               .select(group, F.col(value).cast("double").alias("_x"),
                       (F.col("_o") + F.col("_cum") - F.col("_c")).alias("_lo_rank"),
                       (F.col("_o") + F.col("_cum") - 1).alias("_hi_rank")))
@@ -196,7 +197,7 @@ def order_statistics(long: DataFrame, group: str, value: str,
               .withColumn("_h", (F.col("_n") - 1) * F.col("p"))
               .withColumn("_k", F.floor("_h").cast("long"))
               .withColumn("_k1", F.least(F.col("_k") + 1, F.col("_n") - 1)))
-    wanted = F.broadcast(wanted)
+    wanted = small_side(wanted)
     at = ranked.join(wanted, on=group).where(
         ((F.col("_k") >= F.col("_lo_rank")) & (F.col("_k") <= F.col("_hi_rank")))
         | ((F.col("_k1") >= F.col("_lo_rank")) & (F.col("_k1") <= F.col("_hi_rank"))))
@@ -371,67 +372,67 @@ LOCAL_PAIR_ROWS = 1_000_000
 DCOR_SCHEMA = "pair long, n long, vxy double, vxx double, vyy double, const boolean"
 
 
-def _group_cumsum_exclusive(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    """Running sums before each element, restarting in every group (contiguous ids)."""
+def _pair_dcov_fn():
+    """The per-pair computation, built as a closure so that tasks receive its
+    code by value and need nothing but NumPy and pandas."""
+    import numpy as np
     import pandas as pd
 
-    return (pd.Series(values).groupby(groups, sort=False).cumsum().to_numpy() - values)
-
-
-def _pair_dcov(pdf):
-    """Biased distance covariances of one pair's rows, in ``n log n``.
-
-    The same decomposition as the distributed path: row sums from sorted
-    prefix sums, and the discordant part of the cross term from dyadic
-    levels over x-ranks with running sums in descending y order.
-    """
-    import pandas as pd
-
-    x = pdf["x"].to_numpy(dtype=float)
-    y = pdf["y"].to_numpy(dtype=float)
-    n = x.size
-    const = bool(x.min() == x.max() or y.min() == y.max())
-    x = x - x.mean()
-    y = y - y.mean()
-    ranks = np.arange(1, n + 1, dtype=float)
-
-    def rowsums(v: np.ndarray) -> np.ndarray:
-        order = np.argsort(v, kind="mergesort")
-        sv = v[order]
-        out = np.empty(n)
-        out[order] = (2 * ranks - n) * sv + sv.sum() - 2 * np.cumsum(sv)
-        return out
-
-    a, b = rowsums(x), rowsums(y)
-    r = np.empty(n, dtype=np.int64)
-    r[np.lexsort((y, x))] = np.arange(n)
-    s = np.empty(n, dtype=np.int64)
-    s[np.lexsort((x, y))] = np.arange(n)
-    disc = 0.0
-    for level in range(max(1, int(np.ceil(np.log2(max(n, 2)))))):
-        blk = r >> (level + 1)
-        order = np.lexsort((-s, blk))
-        ob, zero = blk[order], ((r[order] >> level) & 1) == 0
-        xs, ys = x[order], y[order]
-        c = _group_cumsum_exclusive(zero.astype(float), ob)
-        sx = _group_cumsum_exclusive(np.where(zero, xs, 0.0), ob)
-        sy = _group_cumsum_exclusive(np.where(zero, ys, 0.0), ob)
-        sxy = _group_cumsum_exclusive(np.where(zero, xs * ys, 0.0), ob)
-        term = xs * sy - xs * ys * c - sxy + ys * sx
-        disc += float(term[~zero].sum())
-    cross = 2.0 * ((n * float((x * y).sum()) - x.sum() * y.sum()) + 2.0 * disc)
-    sxx = 2.0 * n * float((x * x).sum()) - 2.0 * x.sum() ** 2
-    syy = 2.0 * n * float((y * y).sum()) - 2.0 * y.sum() ** 2
-
-    def dcov(total: float, ab: float, sa: float, sb: float) -> float:
-        return total / n ** 2 - 2.0 * ab / n ** 3 + sa * sb / n ** 4
-
-    return pd.DataFrame({
-        "pair": [int(pdf["pair"].iloc[0])], "n": [n],
-        "vxy": [dcov(cross, float((a * b).sum()), a.sum(), b.sum())],
-        "vxx": [dcov(sxx, float((a * a).sum()), a.sum(), a.sum())],
-        "vyy": [dcov(syy, float((b * b).sum()), b.sum(), b.sum())],
-        "const": [const]})
+    def cumsum_before(values, groups):
+        # Running sums before each element, restarting in every group.
+        return pd.Series(values).groupby(groups, sort=False).cumsum().to_numpy() - values
+
+    def pair_dcov(pdf):
+        # Biased distance covariances of one pair's rows, in n log n: row sums
+        # from sorted prefix sums, and the discordant part of the cross term
+        # from dyadic levels over x-ranks with running sums in descending y order.
+        x = pdf["x"].to_numpy(dtype=float)
+        y = pdf["y"].to_numpy(dtype=float)
+        n = x.size
+        const = bool(x.min() == x.max() or y.min() == y.max())
+        x = x - x.mean()
+        y = y - y.mean()
+        ranks = np.arange(1, n + 1, dtype=float)
+
+        def rowsums(v):
+            order = np.argsort(v, kind="mergesort")
+            sv = v[order]
+            out = np.empty(n)
+            out[order] = (2 * ranks - n) * sv + sv.sum() - 2 * np.cumsum(sv)
+            return out
+
+        a, b = rowsums(x), rowsums(y)
+        r = np.empty(n, dtype=np.int64)
+        r[np.lexsort((y, x))] = np.arange(n)
+        s = np.empty(n, dtype=np.int64)
+        s[np.lexsort((x, y))] = np.arange(n)
+        disc = 0.0
+        for level in range(max(1, int(np.ceil(np.log2(max(n, 2)))))):
+            blk = r >> (level + 1)
+            order = np.lexsort((-s, blk))
+            ob, zero = blk[order], ((r[order] >> level) & 1) == 0
+            xs, ys = x[order], y[order]
+            c = cumsum_before(zero.astype(float), ob)
+            sx = cumsum_before(np.where(zero, xs, 0.0), ob)
+            sy = cumsum_before(np.where(zero, ys, 0.0), ob)
+            sxy = cumsum_before(np.where(zero, xs * ys, 0.0), ob)
+            term = xs * sy - xs * ys * c - sxy + ys * sx
+            disc += float(term[~zero].sum())
+        cross = 2.0 * ((n * float((x * y).sum()) - x.sum() * y.sum()) + 2.0 * disc)
+        sxx = 2.0 * n * float((x * x).sum()) - 2.0 * x.sum() ** 2
+        syy = 2.0 * n * float((y * y).sum()) - 2.0 * y.sum() ** 2
+
+        def dcov(total, ab, sa, sb):
+            return total / n ** 2 - 2.0 * ab / n ** 3 + sa * sb / n ** 4
+
+        return pd.DataFrame({
+            "pair": [int(pdf["pair"].iloc[0])], "n": [n],
+            "vxy": [dcov(cross, float((a * b).sum()), a.sum(), b.sum())],
+            "vxx": [dcov(sxx, float((a * a).sum()), a.sum(), a.sum())],
+            "vyy": [dcov(syy, float((b * b).sum()), b.sum(), b.sum())],
+            "const": [const]})
+
+    return pair_dcov
 
 
 def distance_correlation(df: DataFrame, cols: list[str], key: str = "ID",
@@ -464,7 +465,7 @@ def distance_correlation(df: DataFrame, cols: list[str], key: str = "ID",
         # Every pair is small enough for one task: shuffle the rows by pair and
         # run the same decomposition vectorised per pair.
         moments = pts.select("pair", "x", "y").groupBy("pair").applyInPandas(
-            _pair_dcov, DCOR_SCHEMA)
+            _pair_dcov_fn(), DCOR_SCHEMA)
         vxy, vxx, vyy = F.col("vxy"), F.col("vxx"), F.col("vyy")
         dcor = (F.when(F.col("const") | (vxx <= 0) | (vyy <= 0), F.lit(0.0))
                 .otherwise(F.sqrt(F.greatest(vxy, F.lit(0.0)) / F.sqrt(vxx * vyy))))
