@@ -18,12 +18,13 @@ lags AS (
 SELECT ID, DATE, __index_level_0__, AMOUNT,
        lag(AMOUNT, 1) OVER w AS LAG_1D, lag(AMOUNT, 7) OVER w AS LAG_7D,
        lag(AMOUNT, 30) OVER w AS LAG_30D,
-       BALANCE - lag(BALANCE, 1) OVER w AS ROLLING_BALANCE_CHANGE
+       BALANCE - lag(BALANCE, 1) OVER w AS ROLLING_BALANCE_CHANGE,
+       row_number() OVER w AS pos
 FROM bank_transactions
 WINDOW w AS (PARTITION BY ID ORDER BY DATE, __index_level_0__)
 ),
 series AS (
-    SELECT l.ID, row_number() OVER (PARTITION BY l.ID ORDER BY l.DATE, l.__index_level_0__) AS pos,
+    SELECT l.ID, l.pos,
            ROLLING_AVG_7D, ROLLING_AVG_30D, ROLLING_AVG_90D, ROLLING_STD_7D, ROLLING_STD_30D, ROLLING_SPEND_7D, ROLLING_INCOME_30D, LAG_1D, LAG_7D, LAG_30D, ROLLING_SPEND_INCOME_RATIO, ROLLING_BALANCE_CHANGE
     FROM lags l LEFT JOIN daily d ON l.ID = d.ID AND l.DATE = d.DATE),
 fl AS (
