@@ -159,7 +159,8 @@ def average_ranks(long: DataFrame, group: str, value: str) -> DataFrame:
 
 
 def order_statistics(long: DataFrame, group: str, value: str,
-                     probs: list[float], counted: bool = False) -> DataFrame:
+                     probs: list[float], counted: bool = False,
+                     discrete: bool = False) -> DataFrame:
     """Exact quantiles with linear interpolation, per ``group``.
 
     For probability ``p`` over ``n`` values the result is
@@ -170,7 +171,9 @@ def order_statistics(long: DataFrame, group: str, value: str,
     broadcast join when the groups are few (checked), so no task holds a
     whole column or a whole group.  Returns ``group, p, value``.
     With ``counted=True``, ``long`` already holds one row per distinct value
-    with its count in ``_c``.
+    with its count in ``_c``.  With ``discrete=True`` the result is the
+    actual value at 1-based rank ``ceil(n p)`` (the lower middle value for
+    ``p = 0.5``) instead of an interpolation.
     """
     if counted:
         distinct = long
@@ -194,8 +197,9 @@ def order_statistics(long: DataFrame, group: str, value: str,
     sizes = distinct.groupBy(group).agg(F.sum("_c").alias("_n"))
     wanted = (sizes.select(group, "_n", F.explode(F.array(*[F.lit(float(p)) for p in probs]))
                            .alias("p"))
-              .withColumn("_h", (F.col("_n") - 1) * F.col("p"))
-              .withColumn("_k", F.floor("_h").cast("long"))
+              .withColumn("_h", (F.ceil(F.col("_n") * F.col("p")) - 1).cast("double")
+                          if discrete else (F.col("_n") - 1) * F.col("p"))
+              .withColumn("_k", F.greatest(F.floor("_h"), F.lit(0)).cast("long"))
               .withColumn("_k1", F.least(F.col("_k") + 1, F.col("_n") - 1)))
     wanted = small_side(wanted)
     at = ranked.join(wanted, on=group).where(
