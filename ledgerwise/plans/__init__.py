@@ -1,0 +1 @@
+"""End-to-end jobs and ready-made reports over a folder of raw tables."""

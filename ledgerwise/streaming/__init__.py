@@ -1,0 +1 @@
+"""Incremental offer and monthly activity features over streams of appended files."""
