@@ -85,7 +85,7 @@ def impute_age(customers: DataFrame, threshold: int = AGE_THRESHOLD,
     return joined.withColumn("AGE", age).select(*cols)
 
 
-def impute_balance(txns: DataFrame, leading: str = "reference", key: str = "ID",
+def impute_balance(txns: DataFrame, leading: str = "pre_movement", key: str = "ID",
                    order: str = LEDGER_ORDER,
                    target_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Rebuild NULL running balances per customer from known balances and amounts.
@@ -94,7 +94,7 @@ def impute_balance(txns: DataFrame, leading: str = "reference", key: str = "ID",
     balance is ``BALANCE_k`` plus the amounts after ``k`` through the row.
     Before the first known balance:
 
-    * ``leading="reference"`` subtracts the amounts from the row up to, but
+    * ``leading="pre_movement"`` (the default) subtracts the amounts from the row up to, but
       excluding, ``k`` (treating the known balance as if it were taken before
       its own movement), and gives NULL when ``AMOUNT_k`` is NULL after ``k``
       or all subtracted amounts are NULL;
@@ -105,8 +105,8 @@ def impute_balance(txns: DataFrame, leading: str = "reference", key: str = "ID",
     integer sums, computed as a parallel prefix scan over ledger chunks so a
     customer holding a large share of the rows is spread over many tasks.
     """
-    if leading not in ("reference", "ledger"):
-        raise ValueError("leading must be 'reference' or 'ledger'")
+    if leading not in ("pre_movement", "ledger"):
+        raise ValueError("leading must be 'pre_movement' or 'ledger'")
     cols = txns.columns
     base, hot = ledger_chunks(txns, key, minor=order, target_rows=target_rows)
     units = to_units("AMOUNT")
@@ -172,7 +172,7 @@ def impute_balance(txns: DataFrame, leading: str = "reference", key: str = "ID",
                       F.col("_prev.an").alias("an"))
     df = df.withColumn("_lk", F.coalesce(local_k, F.when(F.col("_prev").isNotNull(), prev_k)))
     lk, fk = "_lk", "_fk"
-    if leading == "reference":
+    if leading == "pre_movement":
         forward = F.when(F.col(f"{lk}.an") == 0, F.lit(None).cast("double")).otherwise(
             F.col(f"{lk}.b") + from_units(pg - F.col(f"{lk}.p")))
         before_k = F.col(f"{fk}.p") - F.col(f"{fk}.au")
@@ -189,7 +189,7 @@ def impute_balance(txns: DataFrame, leading: str = "reference", key: str = "ID",
 
 def impute_age_by_histogram(customers: DataFrame, threshold: int = AGE_THRESHOLD,
                             margin: float = 5000.0) -> DataFrame:
-    """Notebook variant of the age repair, using the female-income histogram.
+    """Variant of the age repair that uses the female-income histogram.
 
     The histogram covers female incomes with the chosen bin count.  An
     outlier's bracket is the bin holding its income, or ``income +/- margin``

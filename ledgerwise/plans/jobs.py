@@ -1,4 +1,4 @@
-"""End-to-end jobs: raw layer, cleaning, the feature table and its notebook variant.
+"""End-to-end jobs: raw layer, cleaning, the feature table and its extended variant.
 
 Each job is a plain function over DataFrames.  Intermediate tables that are
 read by several later steps are written once and re-read, which cuts the
@@ -63,7 +63,7 @@ def load_raw_layer(spark: SparkSession, folder: str, layers: Layers = Layers(),
     return table_counts(written)
 
 
-def prepare(customers: DataFrame, txns: DataFrame, leading: str = "reference"
+def prepare(customers: DataFrame, txns: DataFrame, leading: str = "pre_movement"
             ) -> tuple[DataFrame, DataFrame]:
     """Cleaned customers (income, then age) and transactions (balances)."""
     return impute_age(impute_income(customers, txns)), impute_balance(txns, leading)
@@ -160,7 +160,7 @@ def selection_rounds(df: DataFrame, cols: list[str], key: str = "ID",
 def extended_feature_job(spark: SparkSession, customers: DataFrame, txns: DataFrame,
                          offers: DataFrame, reference_date: str = REFERENCE_DATE,
                          layers: Layers = Layers()) -> DataFrame:
-    """Notebook variant: adds the rolling and lag series features (128
+    """Extended variant: adds the rolling and lag series features (128
     columns), encodes unknown gender as NULL, runs the chained selection and
     replaces the features table."""
     replace_table(consolidated_table(customers, txns, offers, reference_date,

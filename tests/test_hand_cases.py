@@ -32,7 +32,7 @@ def ledger(spark):
 
 @pytest.mark.parametrize("target", [2_000_000, 2])
 @pytest.mark.parametrize("leading,expected", [
-    ("reference", [600, 610, 590, 560, 555, 595, None]),
+    ("pre_movement", [600, 610, 590, 560, 555, 595, None]),
     ("ledger", [510, 490, 590, 560, 555, 595, None]),
 ])
 def test_balance_repair(ledger, leading, expected, target):
@@ -42,7 +42,7 @@ def test_balance_repair(ledger, leading, expected, target):
 
 
 def test_balance_null_amount_on_anchor(spark):
-    # The known row's own amount is missing: the reference rule gives NULL after it.
+    # The known row's own amount is missing: the default rule gives NULL after it.
     rows = [(1, d("2022-05-01"), None, 100.0, 1), (1, d("2022-05-02"), -10.0, None, 2)]
     df = spark.createDataFrame(rows, TXN)
     ref = clean.impute_balance(df).orderBy("__index_level_0__").collect()
