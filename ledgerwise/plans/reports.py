@@ -182,6 +182,8 @@ def consolidated_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def notebook_consolidated_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The 128-column table: transaction summary (spending measured against
+    observed credits), the 96 series features, then the offer features."""
     t = _tables(spark, folder)
     prep_customers, prep_txns = jobs.prepare(t.customers, t.transactions)
     return jobs.consolidated_table(prep_customers, prep_txns, t.offers,
