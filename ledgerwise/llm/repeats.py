@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from ledgerwise.llm.tokens import Runs, chunks, mix
 
 #: Text in bytes for which one more sorting task is planned.
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 2 << 20
 #: Anchors or windows that a task holds before it sorts and sends them.
 HELD = 1_000_000
 
