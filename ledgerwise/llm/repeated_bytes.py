@@ -27,17 +27,28 @@ def _sliding(x: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return x if have == width else pick(x[:len(x) - (width - have)], x[width - have:])
 
 
-def _local_minima(seeds: np.ndarray, bounds: np.ndarray, span: int, seed: int) -> np.ndarray:
-    """Positions whose seed has the least hash in some window of their document."""
-    width = span - seed + 1
-    if len(seeds) < width:
-        return np.zeros(0, np.int64)
+def _least(seeds: np.ndarray, bounds: np.ndarray, span: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """A rank above 0 for each seed, and the least rank in each window, 0 for windows across documents."""
     rank = (seeds >> np.uint64(33)).astype(np.uint32) + np.uint32(1)
-    least = _sliding(rank, width, np.minimum)
-    for end in bounds[1:-1]:  # windows across two documents count for none
+    least = _sliding(rank, span - seed + 1, np.minimum).copy()
+    for end in bounds[1:-1]:
         least[max(0, end - span + 1):end] = 0
-    pad = np.zeros(width - 1, np.uint32)
-    return np.flatnonzero(_sliding(np.concatenate((pad, least, pad)), width, np.maximum) == rank)
+    return rank, least
+
+
+def _local_minima(seeds: np.ndarray, bounds: np.ndarray, span: int, seed: int) -> np.ndarray:
+    """Positions whose seed has the least rank in some window of their document."""
+    rank, least = _least(seeds, bounds, span, seed)
+    pad = np.zeros(span - seed, np.uint32)
+    return np.flatnonzero(_sliding(np.concatenate((pad, least, pad)), span - seed + 1, np.maximum) == rank)
+
+
+def _ranked_by(seeds: np.ndarray, bounds: np.ndarray, span: int, seed: int, x: np.ndarray) -> np.ndarray:
+    """Starts of the windows whose least rank is that of one of the positions ``x``."""
+    rank, least = _least(seeds, bounds, span, seed)
+    chosen = np.full(len(rank), np.uint32(0xFFFFFFFF))
+    chosen[x] = rank[x]
+    return np.flatnonzero(_sliding(chosen, span - seed + 1, np.minimum) == least)
 
 
 def remove_repeated_bytes(docs: DataFrame, span: int = 100, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -53,7 +64,7 @@ def remove_repeated_bytes(docs: DataFrame, span: int = 100, doc_id: str = "doc_i
     twice counts as one document. Documents that share a number but not a text
     are ordered by a checksum of the text. Other columns are ignored.
     """
-    windows = Windows(byte_tokens, _local_minima, span, max(1, span // 4), later_only=True)
+    windows = Windows(byte_tokens, _local_minima, _ranked_by, span, max(1, span // 4), later_only=True)
 
     def edit(body: bytes, around, at) -> tuple:
         gone = covered(around, at, len(body), span, windows.reach)

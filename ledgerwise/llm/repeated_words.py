@@ -28,6 +28,15 @@ def _cover_positions(seeds: np.ndarray, bounds: np.ndarray, span: int, seed: int
     return np.flatnonzero(chosen & (lengths[own] >= span) & (place + seed <= lengths[own]))
 
 
+def _around(seeds: np.ndarray, bounds: np.ndarray, span: int, seed: int, x: np.ndarray) -> np.ndarray:
+    """Starts of the windows that hold the seed of one of the positions ``x``."""
+    own = np.searchsorted(bounds, x, "right") - 1
+    mark = np.zeros(bounds[-1] + 1, np.int32)
+    np.add.at(mark, np.maximum(bounds[own], x - (span - seed)), 1)
+    np.add.at(mark, np.maximum(bounds[own], np.minimum(x, bounds[own + 1] - span) + 1), -1)
+    return np.flatnonzero(np.cumsum(mark[:-1]) > 0)
+
+
 def remove_repeated_words(docs: DataFrame, span: int = 35, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Remove each word in a run of ``span`` words that also starts elsewhere in the corpus.
 
@@ -42,7 +51,7 @@ def remove_repeated_words(docs: DataFrame, span: int = 35, doc_id: str = "doc_id
     """
     if span <= PERIOD:
         raise ValueError(f"span must be above {PERIOD}")
-    windows = Windows(word_tokens, _cover_positions, span, span - PERIOD + 1, later_only=False)
+    windows = Windows(word_tokens, _cover_positions, _around, span, span - PERIOD + 1, later_only=False)
 
     def edit(body: bytes, around, at) -> tuple:
         data, starts, ends, _ = word_spans([body])

@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwise.llm.storage import written
 from ledgerwise.llm.tokens import Runs, chunks, mix
 
 #: Text in bytes for which one more sorting task is planned.
@@ -46,11 +47,13 @@ class Windows:
     """What counts as a token and a window, and which positions are anchors.
 
     ``anchors(seeds, bounds, span, seed)`` gets the hash of the ``seed`` tokens
-    from each position and the bounds of the documents.
+    from each position and the bounds of the documents. ``owned(seeds, bounds,
+    span, seed, x)`` gives the starts of all windows that anchors ``x`` stand for.
     """
 
     tokens: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
     anchors: Callable[[np.ndarray, np.ndarray, int, int], np.ndarray]
+    owned: Callable[[np.ndarray, np.ndarray, int, int, np.ndarray], np.ndarray]
     span: int
     seed: int
     later_only: bool
@@ -70,6 +73,15 @@ def keyed(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
                        F.hash(body).alias("_sig"), body.alias("_text"))
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """All first bytes, then all second ones and so on: columns that compress well."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _values(planes: bytes, kind: np.dtype) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(kind.itemsize, -1).T).view(kind).ravel()
+
+
 def _classes(e: np.ndarray, later_only: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sort elements most significant digit first; mark each class's first and all that are repeated."""
     order = np.argsort(e["digit"])
@@ -106,9 +118,9 @@ def _send(held: list[np.ndarray], buckets: int, later_only: bool) -> Iterator[pa
         part = known[i:i + (1 << 16)]
         parts.append((int(part["digit"][0] % np.uint64(buckets)), part, True))
     for i in range(0, len(parts), 256):
-        rows = [{"bucket": b, **{k: x[k].tobytes() for k in ("doc", "sig", "pos")},
-                 "digit": b"" if done else x["digit"].tobytes(),
-                 "rest": b"" if done else x["rest"].tobytes(), "resolved": done} for b, x, done in parts[i:i + 256]]
+        rows = [{"bucket": b, **{k: _planes(x[k]) for k in ("doc", "sig", "pos")},
+                 "digit": b"" if done else _planes(x["digit"]),
+                 "rest": b"" if done else _planes(x["rest"]), "resolved": done} for b, x, done in parts[i:i + 256]]
         yield pa.RecordBatch.from_pylist(rows, pa.schema(
             [("bucket", pa.int32()), *((k, pa.binary()) for k in ("digit", "rest", "doc", "sig", "pos")),
              ("resolved", pa.bool_())]))
@@ -139,7 +151,7 @@ def _anchors(windows: Windows, buckets: int) -> Callable:
                 right = np.minimum(bounds[own + 1], x + span)
                 around = mix(runs.hash(left, right) + (x - left).astype(np.uint64) * np.uint64(span + 1)
                              + (right - x).astype(np.uint64))
-                held.append(_elements(seeds[x], around, doc[at + own], sig[at + own], x - bounds[own]))
+                held.append(_elements(seeds[x], around >> np.uint64(16), doc[at + own], sig[at + own], x - bounds[own]))
                 n += len(x)
                 if n >= HELD:
                     yield from _send(held, buckets, later_only)
@@ -151,7 +163,7 @@ def _anchors(windows: Windows, buckets: int) -> Callable:
 
 def _ends(windows: Windows, buckets: int) -> Callable:
     """Single windows around those anchors that a document was asked about."""
-    span, reach, later_only = windows.span, windows.reach, windows.later_only
+    span, seed, later_only = windows.span, windows.seed, windows.later_only
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
@@ -162,13 +174,12 @@ def _ends(windows: Windows, buckets: int) -> Callable:
                 asked = need.slice(at, len(texts))
                 own = np.repeat(np.arange(len(texts)), np.diff(asked.offsets.to_numpy()))
                 x = asked.flatten().to_numpy() + bounds[own]
-                mark = np.zeros(len(tokens) + 1, np.int32)
-                np.add.at(mark, np.maximum(bounds[own], x - reach), 1)
-                np.add.at(mark, np.maximum(bounds[own], np.minimum(x, bounds[own + 1] - span) + 1), -1)
-                p = np.flatnonzero(np.cumsum(mark[:-1]) > 0)
-                own = np.searchsorted(bounds, p, "right") - 1
+                if not len(x):
+                    continue
                 runs, half = Runs(tokens), span // 2
-                held.append(_elements(runs.hash(p, p + half), runs.hash(p + half, p + span),
+                p = windows.owned(runs.every(seed), bounds, span, seed, x)
+                own = np.searchsorted(bounds, p, "right") - 1
+                held.append(_elements(runs.hash(p, p + span), runs.hash(p + half, p + span) >> np.uint64(48),
                                       doc[at + own], sig[at + own], p - bounds[own]))
                 n += len(p)
                 if n >= HELD:
@@ -199,11 +210,11 @@ def _meet(later_only: bool, refine: bool) -> Callable:
     def meet(table: pa.Table) -> pa.Table:
         held, known = [], []
         for row in table.to_pylist():
-            parts = [np.frombuffer(row[k], _ELEMENT[k]) for k in ("doc", "sig", "pos")]
+            parts = [_values(row[k], _ELEMENT[k]) for k in ("doc", "sig", "pos")]
             if row["resolved"]:
                 known.append(_elements(np.zeros(len(parts[0]), np.uint64), np.uint64(0), *parts))
             else:
-                held.append(_elements(np.frombuffer(row["digit"], "<u8"), np.frombuffer(row["rest"], "<u8"), *parts))
+                held.append(_elements(_values(row["digit"], _ELEMENT["digit"]), _values(row["rest"], _ELEMENT["rest"]), *parts))
         out, needed = known, [np.zeros(sum(map(len, known)), bool)]
         if held:
             e, first, repeated = _classes(np.concatenate(held), later_only)
@@ -234,8 +245,8 @@ def repeated_windows(docs: DataFrame, doc_id: str, text: str, windows: Windows)
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     buckets = max(8, size // BUCKET_BYTES)
     dealt = rows.repartition(F.col("_doc"), F.col("_sig"))
-    first = _gathered(rows.mapInArrow(_anchors(windows, buckets), _SENT)
-                      .groupBy("bucket").applyInArrow(_meet(windows.later_only, True), _FOUND))
+    first = written(_gathered(rows.mapInArrow(_anchors(windows, buckets), _SENT)
+                              .groupBy("bucket").applyInArrow(_meet(windows.later_only, True), _FOUND)))
     asked = (dealt.join(first.where(F.size("_need") > 0), ["_doc", "_sig"])
              .select("_doc", "_sig", "_text", "_need"))
     second = _gathered(asked.mapInArrow(_ends(windows, buckets), _SENT)
