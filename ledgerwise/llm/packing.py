@@ -2,65 +2,94 @@
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import zlib
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-#: Words whose ids a task remembers, at most; then it forgets them all.
-REMEMBERED = 400_000
+#: Words whose ids a worker remembers, at most; then it forgets them all.
+REMEMBERED = 1_000_000
+#: Documents that are split into words together.
+TOGETHER = 500
 #: Pieces of a document shorter than this are not cut again.
 SMALLEST_CUT = 32
 
-#: White space across which words can't be told apart by single blanks.
-_ODD_SPACE = re.compile(r"\s{3}|\s\s\Z")
 _PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()),
                      ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
 
 
-class _Words(dict):
-    """Ids by word, each with the blank before it; unknown words are encoded when first met."""
+#: How byte-level BPE splits a text before it merges.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-    def __init__(self, tokenizer):
-        super().__init__()
-        self.tokenizer = tokenizer
 
-    def __missing__(self, word: str) -> list[int]:
-        ids = self.tokenizer.encode(" " + word, add_special_tokens=False).ids
-        self[word] = ids
-        return ids
+def _merger(tokenizer: Tokenizer) -> tiktoken.Encoding | None:
+    """The same vocabulary for ``tiktoken``, which encodes single words several times faster.
 
-
-def encoder(path: str) -> Callable[[str], np.ndarray]:
-    """A function from a text to its ids, by a byte-level tokenizer file of ``tokenizers``.
+    None if its ids aren't in the order of the merges, which ``tiktoken`` needs.
+    """
+    model = json.loads(tokenizer.to_str())["model"]
+    ids = model["vocab"]
+    made = [ids["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+    if made != sorted(made):
+        return None
+    # a byte-level vocabulary writes printable bytes as themselves, the others as characters from 256 on
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte = {chr(b): b for b in printable}
+    byte |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in set(printable))}
+    ranks = {bytes(byte[c] for c in word): i for word, i in ids.items() if all(c in byte for c in word)}
+    return tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
+class Encoder:
+    """Ids of texts by a byte-level BPE file of ``tokenizers``.
 
     Such a tokenizer never joins a blank to the word before it, so a text's ids
-    are those of its words, each with its blank, and most words are known
-    already. A text with wider white space is encoded as a whole.
+    are those of its words, each with the blank before it, and most words are
+    known already. A text with blanks in a row or at its end, or with a special
+    token's name, is encoded as a whole.
     """
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-    words = _Words(tokenizer)
-
-    def encode(text: str) -> np.ndarray:
-        if _ODD_SPACE.search(text) or any(s in text for s in special):
-            return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-        if len(words) > REMEMBERED:
-            words.clear()
-        first, *rest = text.split(" ")
-        ids = list(tokenizer.encode(first, add_special_tokens=False).ids)
-        for piece in map(words.__getitem__, rest):
-            ids += piece
-        return np.array(ids, np.uint32)
 
-    return encode
+    def __init__(self, path: str):
+        self.tokenizer = Tokenizer.from_file(path)
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.merger = _merger(self.tokenizer)
+        self.words: dict[str, bytes | None] = {}
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        if self.merger:
+            return [array("I", ids).tobytes() for ids in map(self.merger.encode_ordinary, texts)]
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+    def __call__(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text as 32-bit numbers."""
+        parts = [text.split(" ") for text in texts]
+        starts = self._encode([part.pop(0) for part in parts])
+        new = set().union(*parts)
+        if len(self.words) > REMEMBERED:
+            self.words.clear()
+        new = list(new.difference(self.words))
+        self.words.update(zip(new, self._encode([" " + word for word in new]), strict=True))
+        self.words.update((word, None) for word in new if not word or word.isspace())
+        for text, start, part in zip(texts, starts, parts, strict=True):
+            ids = [start, *map(self.words.__getitem__, part)]
+            whole = None in ids or any(s in text for s in self.special)
+            yield (array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes() if whole
+                   else b"".join(ids))
+
+
+@lru_cache(maxsize=1)
+def encoder(path: str) -> Encoder:
+    """The worker's encoder, which keeps its words from task to task."""
+    return Encoder(path)
 
 
 def cuts(length: int, capacity: int) -> list[int]:
@@ -145,17 +174,20 @@ def packed(docs: DataFrame, tokenizer: str | None = None, capacity: int = 1024,
                 [pa.array(c, pa.int64()) for c in zip(*[(*piece, sequence, offset) for sequence, offset, piece in placed],
                                                       strict=True)], schema=_PIECES)
 
+        end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            out = []
-            for number, body in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.append(encode(body.as_py() or ""), np.uint32(end_id)).astype("<u4")
-                start = 0
-                for length in cuts(len(ids), capacity):
-                    crc = zlib.crc32(ids[start:start + length])
-                    out.extend(bins.place((number, start, length, crc, len(ids))))
-                    start += length
-            if out:
-                yield rows(out)
+            for at in range(0, batch.num_rows, TOGETHER):
+                part, out = batch.slice(at, TOGETHER), []
+                texts = [text or "" for text in part.column(1).to_pylist()]
+                for number, ids in zip(part.column(0).to_pylist(), encode(texts), strict=True):
+                    ids = memoryview(ids + end)
+                    count, start = len(ids) // 4, 0
+                    for length in cuts(count, capacity):
+                        crc = zlib.crc32(ids[4 * start:4 * (start + length)])
+                        out.extend(bins.place((number, start, length, crc, count)))
+                        start += length
+                if out:
+                    yield rows(out)
         if out := list(bins.rest()):
             yield rows(out)
 
