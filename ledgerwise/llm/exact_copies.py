@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwise.session import materialize
+from ledgerwise.llm.storage import written
 
 #: Leading characters that are hashed before a full text is.
 HEAD_CHARS = 64
@@ -32,7 +32,7 @@ def exact_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     hashed = rows.join(shared, ["_length", "_head"], "left").select(
         "doc_id", F.sha2(F.col("_text").cast("binary"), 256).alias("text_sha256"),
         F.col("_alike").isNotNull().alias("_look_alike"))
-    units = materialize(hashed.groupBy("text_sha256", "doc_id", "_look_alike").agg(F.count("*").alias("_times")))
+    units = written(hashed.groupBy("text_sha256", "doc_id", "_look_alike").agg(F.count("*").alias("_times")))
     groups = (units.where("_look_alike").groupBy("text_sha256")
               .agg(F.max("doc_id").alias("keep_id"), F.sum("_times").alias("group_size"))
               .where("group_size > 1"))

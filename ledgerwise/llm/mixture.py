@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwise.session import materialize
+from ledgerwise.llm.storage import written
 
 #: Documents of one source that are put in order together.
 ROWS_PER_SLICE = 100_000
@@ -72,7 +72,7 @@ def mixture(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), most: int = 3,
     ordered in slices of their keys, so no task holds a whole source; only the
     table of sources is ordered at once.
     """
-    units = materialize(_units(docs, doc_id, text, source))
+    units = written(_units(docs, doc_id, text, source))
     uniform = (F.pmod(F.xxhash64("doc_id", "_hash", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     slices = max(1, units.count() // ROWS_PER_SLICE)
     keyed = (units.withColumn("_key", -F.log(uniform) / F.col("weight")).withColumn("_all", F.col("size") * F.col("times"))
@@ -91,7 +91,7 @@ def mixture(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), most: int = 3,
     drawn = (keyed.withColumn("_sum", F.sum("_all").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
              .join(starts, same_source & (F.col("_slice") == F.col("_of")))
              .withColumn("_in", F.col("_before") + F.col("_sum") <= F.col("_rest")))
-    drawn = materialize(drawn.drop("_source", "_of", "_slice", "_before", "_sum"))
+    drawn = written(drawn.drop("_source", "_of", "_slice", "_before", "_sum"))
 
     gaps = (drawn.groupBy("source").agg((F.max("_rest") - F.sum(F.when(F.col("_in"), F.col("_all")).otherwise(0)))
                                         .alias("_gap")).withColumnRenamed("source", "_source"))

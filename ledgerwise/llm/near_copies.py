@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ledgerwise.llm.graph import components
 from ledgerwise.llm.tokens import Runs, chunks, mix, word_tokens
 from ledgerwise.session import materialize
+from ledgerwise.llm.storage import written
 
 #: Words in a shingle, and the least similarity of near duplicates.
 SHINGLE, SIMILAR = 5, 0.8
@@ -26,6 +27,9 @@ TAKEN, SKETCHES = 6, 40
 #: The same for short texts; those between the two limits have both kinds, so similar texts always have one in common.
 TAKEN_SHORT, SKETCHES_SHORT, SHORT, LONG = 2, 20, 40, 32
 
+#: Leaders of a bucket in each turn after the first.
+LEADERS = 4
+
 _FACTORS = mix(np.arange(1, 101, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -124,8 +128,7 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _pairs(members: DataFrame, turn: int) -> DataFrame:
     """Each text beside one leader of its bucket, where their sizes allow the similarity.
 
-    The first turn takes the least document of each bucket, later ones another
-    each time; texts already known to be connected are not paired.
+    Turn 0 takes the least document of each bucket, every other turn another; texts already known to be connected are not paired.
     """
     rank = F.struct("_doc", "_unit") if not turn else F.struct(F.xxhash64("_unit", "_bucket", F.lit(turn)), "_unit")
     leaders = (members.groupBy("_bucket")
@@ -147,7 +150,7 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
     Texts that share a sketch form a bucket. Each is compared with the bucket's
     leader, not with all others; buckets that still hold texts of different
-    classes then get another leader, until a turn links no more classes.
+    classes then get other leaders, until a turn links no more classes.
 
     Returns one row for each row of ``docs``: doc_id, class_id (the least
     number in the class), class_size, and text_hash. Null texts are empty, and all empty texts form
@@ -156,22 +159,24 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     body = F.coalesce(text, F.lit("")).cast("binary")
     rows = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(-(1 << 63))).alias("_doc"),
                        F.xxhash64(body).alias("_unit"), body.alias("_text"))
-    numbers = materialize(rows.groupBy("_unit", "_doc").agg(F.count("*").alias("_times")))
+    numbers = written(rows.groupBy("_unit", "_doc").agg(F.count("*").alias("_times")))
     units = numbers.groupBy("_unit").agg(F.min("_doc").alias("_doc"))
     sketched = rows.mapInArrow(_sketched, "_doc long, _unit long, _size int, _sketches array<long>")
-    members = materialize(sketched.join(units, ["_unit", "_doc"]).dropDuplicates(["_unit"])
+    members = written(sketched.join(units, ["_unit", "_doc"]).dropDuplicates(["_unit"])
                           .select("_unit", "_doc", "_size", F.explode("_sketches").alias("_bucket")))
     shared = members.groupBy("_bucket").agg(F.count("*").alias("_n")).where("_n > 1").select("_bucket")
     members = materialize(members.join(shared, "_bucket").withColumn("_root", F.col("_unit")))
 
     links, turn = None, 0
-    dealt = rows.repartition("_unit", "_doc")
     while True:
-        side = lambda s: dealt.select(F.col("_unit").alias(s), F.col("_doc").alias(f"doc_{s}"),
-                                      F.col("_text").alias(f"_text_{s}"))
-        pairs = _pairs(members, turn)
-        found = materialize(pairs.join(side("a"), ["a", "doc_a"]).join(side("b"), ["b", "doc_b"])
-                            .select("a", "b", "_text_a", "_text_b").mapInArrow(_compared, "a long, b long"))
+        side = lambda s: rows.select(F.col("_unit").alias(s), F.col("_doc").alias(f"doc_{s}"),
+                                     F.col("_text").alias(f"_text_{s}"))
+        pairs = _pairs(members, turn * LEADERS)
+        for other in range(1, LEADERS if turn else 1):
+            pairs = pairs.union(_pairs(members, turn * LEADERS + other))
+        pairs = written(pairs.distinct())  # later turns have few, which Spark then sends to the texts
+        found = written(pairs.join(side("a"), ["a", "doc_a"]).join(side("b"), ["b", "doc_b"])
+                        .select("a", "b", "_text_a", "_text_b").mapInArrow(_compared, "a long, b long"))
         if turn and found.isEmpty():
             break
         links = found if links is None else links.union(found)
@@ -183,7 +188,7 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     classed = (numbers.join(roots.withColumnRenamed("node", "_unit"), "_unit", "left")
                .withColumn("_root", F.coalesce("root", "_unit")))
     sizes = classed.groupBy("_root").agg(F.min("_doc").alias("class_id"), F.sum("_times").alias("class_size"))
-    number = lambda c: F.when(F.col(c) != -(1 << 63), F.col(c))
+    number = lambda c: F.when(F.col(c) != -(1 << 63), F.col(c))
     return (classed.join(sizes, "_root")
             .select(number("_doc").alias("doc_id"), number("class_id").alias("class_id"), "class_size",
                     F.col("_unit").alias("text_hash"), F.explode(F.sequence(F.lit(1).cast("long"), "_times")).alias("_copy"))

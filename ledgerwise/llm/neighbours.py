@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwise.session import materialize
+from ledgerwise.llm.storage import written
 
 #: Vectors that the partitions are learned on, at most, and neighbours of each in the graph.
 SAMPLE, LINKS = 8_192, 20
@@ -151,7 +151,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, vec_id
                 [batch.column("vec_id"), batch.column("v"), pa.array(order[:, 0]), pa.array(visits, pa.list_(pa.int32()))],
                 ["vec_id", "v", "part", "visits"])
 
-    routed = materialize(rows.mapInArrow(route, "vec_id long, v array<double>, part int, visits array<int>"))
+    routed = written(rows.mapInArrow(route, "vec_id long, v array<double>, part int, visits array<int>"))
     held = {r["part"]: r["n"] for r in routed.groupBy("part").agg(F.count("*").alias("n")).collect()}
     blocks = F.array(*[F.lit(held.get(p, 0) // BLOCK_ROWS + 1) for p in range(parts)])
     turns = routed.where("visits is not null").count() // BLOCK_QUERIES + 1

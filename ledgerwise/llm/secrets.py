@@ -47,7 +47,7 @@ def candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", path
 def _features() -> dict[str, Column]:
     c, before, after = F.col("candidate"), F.coalesce("before", F.lit("")), F.coalesce("after", F.lit(""))
     length = F.length(c)
-    share = lambda pattern: F.regexp_count(c, F.lit(pattern)) / length
+    share = lambda pattern: F.regexp_count(c, F.lit(pattern)) / length
     known = F.regexp_replace(F.lower(c), "|".join(DICTIONARY), "")
     return {
         "length": length, "transitions": share(r"[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])|[a-z](?=[A-Z])"),

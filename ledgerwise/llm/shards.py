@@ -9,7 +9,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwise.session import materialize
+from ledgerwise.llm.storage import written
 
 #: Key ranges for each shard, at least; more are made where one would hold more rows than this.
 RANGES_PER_SHARD = 64
@@ -24,7 +24,7 @@ def _splitters(rows: DataFrame, total: int, ranges: int) -> list[float]:
     chance = F.pmod(F.xxhash64("_row", F.lit("splitters")), F.lit(1 << 30)) / float(1 << 30)
     sample = sorted(r[0] for r in rows.where(chance < F.col("size") * (wanted / max(total, 1))).select("_key").collect())
     inner = sorted({sample[i * len(sample) // ranges] for i in range(1, ranges)}) if sample else []
-    return [-math.inf, *inner, math.inf]
+    return [-math.inf, *(inner or [0.0]), math.inf]
 
 
 def _balance(pieces: list[tuple[int, int]], shards: int) -> list[int]:
@@ -55,7 +55,7 @@ def shard_by_size(docs: DataFrame, shards: int, doc_id: str = "doc_id", text: st
     repeated rows are dealt as any other. Other columns are ignored.
     """
     body = F.coalesce(F.col(text), F.lit("")).cast("binary")
-    rows = materialize(docs.select(
+    rows = written(docs.select(
         F.col(doc_id).alias("doc_id"), (F.octet_length(body) + overhead).cast("long").alias("size"),
         F.crc32(body).alias("text_crc32"), F.shiftrightunsigned(F.xxhash64(body), 11).cast("double").alias("_key"),
         F.xxhash64(F.col(doc_id), F.monotonically_increasing_id()).alias("_row")))
