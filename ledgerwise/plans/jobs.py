@@ -47,6 +47,12 @@ class Layers:
     features: str = "features"
     fmt: str = "parquet"
 
+    def prefixed(self, prefix: str) -> Layers:
+        """The same layers under other table names, so that jobs can run side by side."""
+        return Layers({k: prefix + v for k, v in self.raw.items()}, prefix + self.prep_customer,
+                      prefix + self.prep_transactions, prefix + self.consolidated,
+                      prefix + self.features, self.fmt)
+
 
 def load_raw_layer(spark: SparkSession, folder: str, layers: Layers = Layers(),
                    fmt: str = "parquet") -> DataFrame:
@@ -124,9 +130,10 @@ def feature_job(spark: SparkSession, customers: DataFrame, txns: DataFrame,
 
 @dataclass
 class SelectionLog:
-    """Which step removed each feature (``kept`` for survivors)."""
+    """Which step removed each feature (``kept`` for survivors), and which were constant."""
 
     steps: list[tuple[str, str]] = field(default_factory=list)
+    constant: list[str] = field(default_factory=list)
 
     def record(self, step: str, dropped: list[str]) -> None:
         self.steps += [(c, step) for c in dropped]
@@ -145,7 +152,7 @@ def selection_rounds(df: DataFrame, cols: list[str], key: str = "ID",
     table, _ = transform_skew(df.select(key, *first.kept, *[c for c in df.columns
                                                             if c in NEVER_CANDIDATES and c != key]),
                               first.kept)
-    zero_variance(table, first.kept)
+    log.constant = [r[0] for r in zero_variance(table, first.kept).collect()]  # one row at most per feature
     second = prune_pearson(table, first.kept, 0.85)
     log.record("pearson_0.85", second.dropped)
     third = prune_spearman(table, second.kept, 0.80, key)
@@ -191,10 +198,10 @@ def exploration_job(spark: SparkSession, tables: BankTables, layers: Layers = La
         "age_outliers": outlier_rows(tables.customers),
         "age_brackets": locate_bracket(tables.customers, hist),
     }
-    rows = [(f"{prefix}{name}", write_table(df, f"{prefix}{name}", layers.fmt))
+    rows = [(f"explore_{name}", write_table(df, f"{prefix}{name}", layers.fmt))
             for name, df in reports.items()]
     clean_job(spark, tables.customers, tables.transactions, layers)
-    rows += [(layers.prep_customer, spark.table(layers.prep_customer).count()),
-             (layers.prep_transactions, spark.table(layers.prep_transactions).count())]
+    rows += [("prep_customer", spark.table(layers.prep_customer).count()),
+             ("prep_transactions", spark.table(layers.prep_transactions).count())]
     return spark.createDataFrame(rows, "table_name string, row_count bigint").withColumn(
         "row_count", F.col("row_count").cast("long"))

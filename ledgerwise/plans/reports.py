@@ -41,6 +41,11 @@ def _scratch(spark: SparkSession, kind: str, name: str, folder: str) -> str:
     return f"{root.rstrip('/')}/ledgerwise_{kind}/{name}-{tag}"
 
 
+def _layers(name: str, folder: str) -> jobs.Layers:
+    """Tables of one report and source folder, which no other report overwrites."""
+    return jobs.Layers().prefixed(f"{name}_{hashlib.sha1(folder.encode()).hexdigest()[:12]}_")
+
+
 # Transactions and periods -------------------------------------------------
 
 def enrich_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,7 +136,7 @@ def age_imputation_compare(spark: SparkSession, folder: str) -> DataFrame:
 
 def impute_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Repairs balances, writes the prepared transactions table and returns it."""
-    layers = jobs.Layers()
+    layers = _layers("impute_balance", folder)
     write_table(clean.impute_balance(_tables(spark, folder).transactions),
                 layers.prep_transactions, layers.fmt)
     return spark.table(layers.prep_transactions)
@@ -143,7 +148,7 @@ def impute_balance_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_job(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return jobs.clean_job(spark, t.customers, t.transactions)
+    return jobs.clean_job(spark, t.customers, t.transactions, _layers("clean_job", folder))
 
 
 def export_prepared_folders(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,7 +158,7 @@ def export_prepared_folders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_raw_layer(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.load_raw_layer(spark, folder)
+    return jobs.load_raw_layer(spark, folder, _layers("load_raw_layer", folder))
 
 
 # Offers, consolidation and encoding ---------------------------------------
@@ -175,7 +180,7 @@ def consolidated_table(spark: SparkSession, folder: str) -> DataFrame:
     """The 32-column consolidated table from the prepared tables, written and returned."""
     t = _tables(spark, folder)
     prep_customers, prep_txns = jobs.prepare(t.customers, t.transactions)
-    layers = jobs.Layers()
+    layers = _layers("consolidated_table", folder)
     write_table(jobs.consolidated_table(prep_customers, prep_txns, t.offers),
                 layers.consolidated, layers.fmt)
     return spark.table(layers.consolidated)
@@ -193,13 +198,15 @@ def notebook_consolidated_table(spark: SparkSession, folder: str) -> DataFrame:
 def feature_job(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     prep_customers, prep_txns = jobs.prepare(t.customers, t.transactions)
-    return jobs.feature_job(spark, prep_customers, prep_txns, t.offers)
+    return jobs.feature_job(spark, prep_customers, prep_txns, t.offers,
+                            layers=_layers("feature_job", folder))
 
 
 def extended_feature_job(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     prep_customers, prep_txns = jobs.prepare(t.customers, t.transactions)
-    return jobs.extended_feature_job(spark, prep_customers, prep_txns, t.offers)
+    return jobs.extended_feature_job(spark, prep_customers, prep_txns, t.offers,
+                                     layers=_layers("extended_feature_job", folder))
 
 
 def selection_rounds(spark: SparkSession, folder: str) -> DataFrame:
@@ -207,7 +214,7 @@ def selection_rounds(spark: SparkSession, folder: str) -> DataFrame:
     each feature, or ``kept``."""
     t = _tables(spark, folder)
     prep_customers, prep_txns = jobs.prepare(t.customers, t.transactions)
-    layers = jobs.Layers()
+    layers = _layers("selection_rounds", folder)
     write_table(jobs.consolidated_table(prep_customers, prep_txns, t.offers),
                 layers.consolidated, layers.fmt)
     encoded = assemble.encode_category(spark.table(layers.consolidated), "GENDER", default=1)
@@ -291,7 +298,9 @@ def kernel_density(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exploration_job(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.exploration_job(spark, _tables(spark, folder))
+    layers = _layers("exploration_job", folder)
+    return jobs.exploration_job(spark, _tables(spark, folder), layers,
+                                layers.features.removesuffix("features") + "explore_")
 
 
 # Income diagnosis -------------------------------------------------------------

@@ -80,10 +80,14 @@ def _counted(df: DataFrame, label: str) -> tuple[DataFrame, Observation]:
 def write_table(df: DataFrame, table: str, fmt: str = "parquet") -> int:
     """Overwrite a catalog table with ``df`` and return the number of rows written.
 
+    The table's folder in the warehouse is named outright, so a folder that an
+    earlier session left, with a catalog that is gone, is replaced as well.
     Spark itself refuses to overwrite a table that the plan reads.
     """
     counted, obs = _counted(df, f"write_{table}")
-    counted.write.format(fmt).mode("overwrite").saveAsTable(table)
+    warehouse = df.sparkSession.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    (counted.write.format(fmt).mode("overwrite")
+     .option("path", f"{warehouse}/{table.replace('.', '/')}").saveAsTable(table))
     rows = int(obs.get["rows"])
     log.info("wrote %s rows to table %s", rows, table)
     return rows
