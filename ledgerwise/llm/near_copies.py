@@ -175,6 +175,8 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         for other in range(1, LEADERS if turn else 1):
             pairs = pairs.union(_pairs(members, turn * LEADERS + other))
         pairs = written(pairs.distinct())  # later turns have few, which Spark then sends to the texts
+        if turn and pairs.isEmpty():
+            break
         found = written(pairs.join(side("a"), ["a", "doc_a"]).join(side("b"), ["b", "doc_b"])
                         .select("a", "b", "_text_a", "_text_b").mapInArrow(_compared, "a long, b long"))
         if turn and found.isEmpty():
