@@ -12,12 +12,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwise.llm.graph import components
 from ledgerwise.llm.tokens import Runs, chunks, mix, word_tokens
-from ledgerwise.session import materialize
 from ledgerwise.llm.storage import written
 
 #: Words in a shingle, and the least similarity of near duplicates.
@@ -28,7 +27,10 @@ TAKEN, SKETCHES = 6, 40
 TAKEN_SHORT, SKETCHES_SHORT, SHORT, LONG = 2, 20, 40, 32
 
 #: Leaders of a bucket in each turn after the first.
-LEADERS = 4
+LEADERS = 16
+#: Slots of a signature, and the least share of equal ones that two texts need to be compared; texts with similarity 0.8
+#: fall below it by four standard deviations.
+SLOTS, PLAUSIBLE = 256, 0.7
 
 _FACTORS = mix(np.arange(1, 101, dtype=np.uint64)) | np.uint64(1)
 
@@ -67,6 +69,14 @@ def sketches(marks: np.ndarray) -> np.ndarray:
     return np.concatenate(parts)
 
 
+def signature(marks: np.ndarray) -> np.ndarray:
+    """One byte for each slot, of the least shingle that falls there; 0 for an empty slot."""
+    out = np.zeros(SLOTS, np.uint8)
+    ranked = np.sort(marks * _FACTORS[-1])[::-1]
+    out[(ranked >> np.uint64(56)).astype(np.int64)] = ranked % np.uint64(255) + np.uint64(1)  # the least is written last
+    return out
+
+
 def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILAR) -> float:
     """Shingles that an alignment of two texts matches, divided by all; 0 where it can't reach ``least``.
 
@@ -96,7 +106,7 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILAR) -> float:
 
 def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        values, counts, sizes = [], [], []
+        values, counts, sizes, signatures = [], [], [], []
         for _, part in chunks(batch.column("_text").to_pylist()):
             tokens, bounds = word_tokens(part)
             for a, b in zip(bounds[:-1], bounds[1:], strict=True):
@@ -104,10 +114,20 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 values.append(sketches(marks))
                 counts.append(len(values[-1]))
                 sizes.append(len(marks))
+                signatures.append(signature(marks).tobytes())
         offsets = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
         lists = pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.uint64), *values]).view(np.int64))
-        yield pa.RecordBatch.from_arrays([batch.column("_doc"), batch.column("_unit"), pa.array(sizes, pa.int32()), lists],
-                                         ["_doc", "_unit", "_size", "_sketches"])
+        yield pa.RecordBatch.from_arrays([batch.column("_doc"), batch.column("_unit"), pa.array(sizes, pa.int32()), lists,
+                                          pa.array(signatures, pa.binary())],
+                                         ["_doc", "_unit", "_size", "_sketches", "_signature"])
+
+
+def _plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, SLOTS)
+                for c in ("_signature_a", "_signature_b"))
+        alike = ((a == b) & (a > 0)).sum(1) >= PLAUSIBLE * ((a > 0) | (b > 0)).sum(1)
+        yield batch.select(["a", "doc_a", "b", "doc_b"]).filter(pa.array(alike))
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,21 +145,27 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(a[alike]), pa.array(b[alike])], ["a", "b"])
 
 
-def _pairs(members: DataFrame, turn: int) -> DataFrame:
-    """Each text beside one leader of its bucket, where their sizes allow the similarity.
-
-    Turn 0 takes the least document of each bucket, every other turn another; texts already known to be connected are not paired.
-    """
-    rank = F.struct("_doc", "_unit") if not turn else F.struct(F.xxhash64("_unit", "_bucket", F.lit(turn)), "_unit")
-    leaders = (members.groupBy("_bucket")
-               .agg(F.min_by(F.struct("_unit", "_doc", "_size", "_root"), rank).alias("_lead"), F.count("*").alias("_n"))
-               .where("_n > 1"))
-    return (members.join(leaders, "_bucket").where("_root != _lead._root")
-            .where(F.least("_size", "_lead._size") >= SIMILAR * F.greatest("_size", "_lead._size"))
+def _close(beside: DataFrame) -> DataFrame:
+    """Pairs of a text and the leader beside it, where their sizes allow the similarity."""
+    return (beside.where(F.least("_size", "_lead._size") >= SIMILAR * F.greatest("_size", "_lead._size"))
             .select(F.col("_unit").alias("a"), F.col("_doc").alias("doc_a"),
                     F.col("_lead._unit").alias("b"), F.col("_lead._doc").alias("doc_b")).distinct())
 
 
+def _moved(table: DataFrame, roots: DataFrame) -> DataFrame:
+    """``table`` with the roots that its roots are now linked to."""
+    return (table.join(roots.withColumnRenamed("node", "_root"), "_root", "left")
+            .withColumn("_root", F.coalesce("root", "_root")).drop("root"))
+
+
+def _open(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Members with their new roots, of buckets that still hold several."""
+    moved = _moved(members, roots)
+    several = (moved.groupBy("_bucket").agg(F.min("_root").alias("_least"), F.max("_root").alias("_most"))
+               .where("_least != _most").select("_bucket"))
+    return written(moved.join(several, "_bucket"))
+
+
 def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The class of near duplicates that each document belongs to.
 
@@ -149,8 +175,10 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     texts form one unit, so copies are never compared.
 
     Texts that share a sketch form a bucket. Each is compared with the bucket's
-    leader, not with all others; buckets that still hold texts of different
-    classes then get other leaders, until a turn links no more classes.
+    leader, not with all others. The leader then leaves, and buckets that still
+    hold texts of different classes get sixteen others, until there are none or a
+    turn links no more classes. Texts whose signatures tell that they differ too
+    much are not read for it.
 
     Returns one row for each row of ``docs``: doc_id, class_id (the least
     number in the class), class_size, and text_hash. Null texts are empty, and all empty texts form
@@ -161,34 +189,41 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
                        F.xxhash64(body).alias("_unit"), body.alias("_text"))
     numbers = written(rows.groupBy("_unit", "_doc").agg(F.count("*").alias("_times")))
     units = numbers.groupBy("_unit").agg(F.min("_doc").alias("_doc"))
-    sketched = rows.mapInArrow(_sketched, "_doc long, _unit long, _size int, _sketches array<long>")
-    members = written(sketched.join(units, ["_unit", "_doc"]).dropDuplicates(["_unit"])
-                          .select("_unit", "_doc", "_size", F.explode("_sketches").alias("_bucket")))
-    shared = members.groupBy("_bucket").agg(F.count("*").alias("_n")).where("_n > 1").select("_bucket")
-    members = materialize(members.join(shared, "_bucket").withColumn("_root", F.col("_unit")))
-
-    links, turn = None, 0
-    while True:
+    sketched = rows.mapInArrow(_sketched, "_doc long, _unit long, _size int, _sketches array<long>, _signature binary")
+    texts = written(sketched.join(units, ["_unit", "_doc"]).dropDuplicates(["_unit"]))
+    members = texts.select("_unit", "_doc", "_size", F.explode("_sketches").alias("_bucket"))
+    leaders = (members.groupBy("_bucket")
+               .agg(F.min_by(F.struct("_unit", "_doc", "_size"), F.struct("_doc", "_unit")).alias("_lead"),
+                    F.count("*").alias("_n")).where("_n > 1").drop("_n"))
+    members = written(members.join(leaders, "_bucket").where("_unit != _lead._unit"))
+
+    def linked(pairs: DataFrame) -> DataFrame:
         side = lambda s: rows.select(F.col("_unit").alias(s), F.col("_doc").alias(f"doc_{s}"),
                                      F.col("_text").alias(f"_text_{s}"))
-        pairs = _pairs(members, turn * LEADERS)
-        for other in range(1, LEADERS if turn else 1):
-            pairs = pairs.union(_pairs(members, turn * LEADERS + other))
-        pairs = written(pairs.distinct())  # later turns have few, which Spark then sends to the texts
-        if turn and pairs.isEmpty():
+        brief = lambda s: texts.select(F.col("_unit").alias(s), F.col("_signature").alias(f"_signature_{s}"))
+        pairs = written(pairs.join(brief("a"), "a").join(brief("b"), "b")
+                        .mapInArrow(_plausible, "a long, doc_a long, b long, doc_b long"))
+        # few pairs are left, which Spark then sends to the texts
+        return written(pairs.join(side("a"), ["a", "doc_a"]).join(side("b"), ["b", "doc_b"])
+                       .select("a", "b", "_text_a", "_text_b").mapInArrow(_compared, "a long, b long"))
+
+    roots = components(linked(_close(members)))
+    classed = _moved(numbers.withColumn("_root", F.col("_unit")), roots)
+    members = _open(members.drop("_lead").withColumn("_root", F.col("_unit")), roots)
+    # in the order of their hashes, the same texts lead all their buckets in one turn, and each pair is compared once
+    by_hash = Window.partitionBy("_bucket").orderBy("_unit")
+    while not members.isEmpty():
+        leaders = written(members.withColumn("_turn", F.row_number().over(by_hash)).where(F.col("_turn") <= LEADERS)
+                          .select("_bucket", F.struct("_unit", "_doc", "_size", "_root").alias("_lead")))
+        found = linked(_close(members.join(leaders, "_bucket").where("_root != _lead._root")))
+        if found.isEmpty():
             break
-        found = written(pairs.join(side("a"), ["a", "doc_a"]).join(side("b"), ["b", "doc_b"])
-                        .select("a", "b", "_text_a", "_text_b").mapInArrow(_compared, "a long, b long"))
-        if turn and found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        roots = components(links)
-        members = materialize(members.drop("_root").join(roots.withColumnRenamed("node", "_unit"), "_unit", "left")
-                              .withColumn("_root", F.coalesce("root", "_unit")).drop("root"))
-        turn += 1
-
-    classed = (numbers.join(roots.withColumnRenamed("node", "_unit"), "_unit", "left")
-               .withColumn("_root", F.coalesce("root", "_unit")))
+        root = lambda s: members.select(F.col("_unit").alias(s), F.col("_root").alias(f"root_{s}")).distinct()
+        roots = components(found.join(root("a"), "a").join(root("b"), "b")
+                           .select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
+        classed = _moved(classed, roots)
+        members = _open(members.join(leaders.select("_bucket", "_lead._unit"), ["_bucket", "_unit"], "left_anti"), roots)
+
     sizes = classed.groupBy("_root").agg(F.min("_doc").alias("class_id"), F.sum("_times").alias("class_size"))
     number = lambda c: F.when(F.col(c) != -(1 << 63), F.col(c))
     return (classed.join(sizes, "_root")
