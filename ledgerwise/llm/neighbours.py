@@ -21,8 +21,8 @@ from ledgerwise.llm.storage import written
 SAMPLE, LINKS = 8_192, 20
 #: Share of the true neighbours that routing must reach on held-out vectors of the sample.
 WANTED_RECALL = 0.96
-#: Rows and queries that are compared in one group, about.
-BLOCK_ROWS, BLOCK_QUERIES = 20_000, 4_000
+#: Groups of partitions that are searched together, and rows and queries that meet in one task, about.
+REGIONS, BLOCK_ROWS, BLOCK_QUERIES = 8, 50_000, 4_000
 
 
 @dataclass(frozen=True)
@@ -113,8 +113,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, vec_id
     Partitions are learned on at most 8,192 vectors, chosen by a hash of their
     numbers; every row is then indexed. Queries visit as many partitions as
     reach 0.96 of the true neighbours of held-out sample vectors: few where
-    vectors form clusters, most where they have no structure. Large partitions
-    are searched in blocks, so many equal vectors don't meet in one task.
+    vectors form clusters, most where they have no structure. Partitions that lie
+    near each other form a region, whose task merges what a query finds in them.
+    Large regions are searched in blocks, so many equal vectors don't meet in one
+    task.
     Candidates are ranked by inner products of the original vectors in double
     precision, ties by the smaller number.
 
@@ -152,24 +154,36 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, vec_id
                 ["vec_id", "v", "part", "visits"])
 
     routed = written(rows.mapInArrow(route, "vec_id long, v array<double>, part int, visits array<int>"))
-    held = {r["part"]: r["n"] for r in routed.groupBy("part").agg(F.count("*").alias("n")).collect()}
-    blocks = F.array(*[F.lit(held.get(p, 0) // BLOCK_ROWS + 1) for p in range(parts)])
+    region = lambda part: part % F.lit(min(REGIONS, parts))  # the first cuts set the lowest bits
+    held = {r["region"]: r["n"] for r in routed.groupBy(region(F.col("part")).alias("region")).agg(F.count("*").alias("n")).collect()}
+    most = min(BLOCK_ROWS, 2 * sum(held.values()) // len(held))
+    blocks = F.array(*[F.lit(held.get(r, 0) // most + 1) for r in range(min(REGIONS, parts))])
     turns = routed.where("visits is not null").count() // BLOCK_QUERIES + 1
     mark = F.xxhash64("vec_id")
-    stored = routed.select("vec_id", "v", "part", F.pmod(mark, F.get(blocks, F.col("part"))).cast("int").alias("block"),
-                           F.explode(F.sequence(F.lit(0), F.lit(turns - 1))).alias("turn"))
+    stored = (routed.select("vec_id", "v", "part", region(F.col("part")).alias("region"))
+              .select("*", F.pmod(mark, F.get(blocks, F.col("region"))).cast("int").alias("block"),
+                      F.explode(F.sequence(F.lit(0), F.lit(turns - 1))).alias("turn")))
     asked = (routed.where("visits is not null")
-             .select(F.col("vec_id").alias("query_id"), "v", F.pmod(mark, F.lit(turns)).cast("int").alias("turn"),
-                     F.explode("visits").alias("part"))
-             .select("*", F.explode(F.sequence(F.lit(0), F.get(blocks, F.col("part")) - 1)).alias("block")))
+             .select(F.col("vec_id").alias("query_id"), "v", "visits", F.pmod(mark, F.lit(turns)).cast("int").alias("turn"),
+                     F.explode(F.array_distinct(F.transform("visits", region))).alias("region"))
+             .select("*", F.explode(F.sequence(F.lit(0), F.get(blocks, F.col("region")) - 1)).alias("block")))
 
     def rank(key, found: pa.Table, asked: pa.Table) -> pa.Table:
         out = []
         if found.num_rows and asked.num_rows:
-            ids, v = found.column("vec_id").to_numpy(), _matrix(found.column("v"), dim)
+            found = found.sort_by("part")
+            ids, v, part = found.column("vec_id").to_numpy(), _matrix(found.column("v"), dim), found.column("part").to_numpy()
             queries, q = asked.column("query_id").to_numpy(), _matrix(asked.column("v"), dim)
+            visited = np.zeros((len(q), parts), bool)
+            visits = asked.column("visits").combine_chunks()
+            visited[np.repeat(np.arange(len(q)), visits.value_lengths().to_numpy()), visits.flatten().to_numpy()] = True
+            here = np.unique(part)
+            begin, end = np.searchsorted(part, here), np.searchsorted(part, here, "right")
             for i in range(0, len(q), 256):
-                rough = q[i:i + 256] @ v.T
+                rough = np.full((len(q[i:i + 256]), len(v)), -np.inf)
+                for p, a, b in zip(here, begin, end, strict=True):
+                    come = np.flatnonzero(visited[i:i + 256, p])
+                    rough[come, a:b] = q[i + come] @ v[a:b].T
                 rough[queries[i:i + 256, None] == ids] = -np.inf
                 for row, own, scores in zip(q[i:i + 256], queries[i:i + 256], rough, strict=True):
                     least = np.partition(scores, -k)[-k] if len(scores) > k else -np.inf
@@ -181,7 +195,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, vec_id
         columns = [np.concatenate(c) for c in zip(*out, strict=True)] if out else [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]
         return pa.table(columns, ["query_id", "vec_id", "score"])
 
-    cell = ["part", "block", "turn"]
+    cell = ["region", "block", "turn"]
     found = stored.groupBy(*cell).cogroup(asked.groupBy(*cell)).applyInArrow(rank, result)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
