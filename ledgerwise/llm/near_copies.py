@@ -26,11 +26,14 @@ TAKEN, SKETCHES = 6, 40
 #: The same for short texts; those between the two limits have both kinds, so similar texts always have one in common.
 TAKEN_SHORT, SKETCHES_SHORT, SHORT, LONG = 2, 20, 40, 32
 
-#: Leaders of a bucket in each turn after the first.
-LEADERS = 16
+#: Leaders and other texts of a bucket that are compared in one group, and leaders at a time in it.
+LEADERS, MEMBERS, TOGETHER = 128, 500, 16
 #: Slots of a signature, and the least share of equal ones that two texts need to be compared; texts with similarity 0.8
 #: fall below it by four standard deviations.
 SLOTS, PLAUSIBLE = 256, 0.7
+#: The same for texts whose buckets stay open. Those of fewer than a quarter as many shingles have hashes of all of them
+#: as their signature, in as many bytes.
+FINE_SLOTS, FINE_PLAUSIBLE = 4096, 0.775
 
 _FACTORS = mix(np.arange(1, 101, dtype=np.uint64)) | np.uint64(1)
 
@@ -69,11 +72,53 @@ def sketches(marks: np.ndarray) -> np.ndarray:
     return np.concatenate(parts)
 
 
-def signature(marks: np.ndarray) -> np.ndarray:
-    """One byte for each slot, of the least shingle that falls there; 0 for an empty slot."""
-    out = np.zeros(SLOTS, np.uint8)
-    ranked = np.sort(marks * _FACTORS[-1])[::-1]
-    out[(ranked >> np.uint64(56)).astype(np.int64)] = ranked % np.uint64(255) + np.uint64(1)  # the least is written last
+def signature(hashes: np.ndarray, slots: int = SLOTS) -> np.ndarray:
+    """One byte for each slot, of the least of the ascending hashes that falls there; 0 for an empty slot."""
+    out = np.zeros(slots, np.uint8)
+    out[hashes[::-1] // np.uint32((1 << 32) // slots)] = hashes[::-1] % 255 + 1  # the least is written last
+    return out
+
+
+def _hashes(marks: np.ndarray) -> np.ndarray:
+    return np.unique((marks * _FACTORS[-1]) >> np.uint64(32)).astype(np.uint32)
+
+
+def _likely(a: np.ndarray, b: np.ndarray, least: float) -> np.ndarray:
+    """Whether signatures, row by row, leave room for the similarity."""
+    return ((a == b) & (a > 0)).sum(1) >= least * ((a > 0) | (b > 0)).sum(1)
+
+
+def _shared(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """How many hashes each set of ``a`` has in common with each of ``b``."""
+    known, place = np.unique(np.concatenate(b), return_inverse=True)
+    held = np.zeros((len(b), len(known) + 1), np.float32)
+    held[np.repeat(np.arange(len(b)), [len(x) for x in b]), place] = 1
+    flat = np.concatenate(a)
+    place = np.searchsorted(known, flat)
+    place[np.append(known, 0)[place] != flat] = len(known)  # a column that no set of b has
+    has = np.zeros((len(a), len(known) + 1), np.float32)
+    has[np.repeat(np.arange(len(a)), [len(x) for x in a]), place] = 1
+    return has @ held.T
+
+
+def likely_pairs(a: list[bytes], b: list[bytes]) -> np.ndarray:
+    """Whether each text of ``a`` can be similar to each of ``b`` by fine signatures; sets that both have whole decide exactly."""
+    out = np.zeros((len(a), len(b)), bool)
+    whole_a, whole_b = (np.array([len(x) < FINE_SLOTS for x in side], bool) for side in (a, b))
+    sets = [np.frombuffer(x, np.uint32) for x in a if len(x) < FINE_SLOTS]
+    sizes = np.array([len(x) for x in sets])
+    for i in range(0, np.count_nonzero(whole_b) if len(sets) else 0, TOGETHER):
+        at = np.flatnonzero(whole_b)[i:i + TOGETHER]
+        own = [np.frombuffer(b[j], np.uint32) for j in at]
+        shared = _shared(sets, own)
+        union = sizes[:, None] + np.array([len(x) for x in own]) - shared
+        out[np.ix_(whole_a, at)] = shared >= (SIMILAR - 1e-6) * union
+    if not (whole_a.all() and whole_b.all()):
+        slots = lambda x: np.frombuffer(x, np.uint8) if len(x) == FINE_SLOTS else signature(np.frombuffer(x, np.uint32), FINE_SLOTS)
+        rows = np.array([slots(x) for x in a])
+        for j, x in enumerate(b):
+            rest = np.flatnonzero(~whole_a) if whole_b[j] else np.arange(len(a))
+            out[rest, j] = _likely(rows[rest], slots(x)[None, :], FINE_PLAUSIBLE)
     return out
 
 
@@ -114,7 +159,7 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 values.append(sketches(marks))
                 counts.append(len(values[-1]))
                 sizes.append(len(marks))
-                signatures.append(signature(marks).tobytes())
+                signatures.append(signature(_hashes(marks)).tobytes())
         offsets = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
         lists = pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.uint64), *values]).view(np.int64))
         yield pa.RecordBatch.from_arrays([batch.column("_doc"), batch.column("_unit"), pa.array(sizes, pa.int32()), lists,
@@ -122,12 +167,35 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["_doc", "_unit", "_size", "_sketches", "_signature"])
 
 
+def _fine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        out = []
+        for _, part in chunks(batch.column("_text").to_pylist()):
+            tokens, bounds = word_tokens(part)
+            for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+                hashes = _hashes(shingles(tokens[a:b]))
+                out.append((hashes if len(hashes) < FINE_SLOTS // 4 else signature(hashes, FINE_SLOTS)).tobytes())
+        yield pa.RecordBatch.from_arrays([batch.column("_unit"), pa.array(out, pa.binary())], ["_unit", "_signature"])
+
+
 def _plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, SLOTS)
                 for c in ("_signature_a", "_signature_b"))
-        alike = ((a == b) & (a > 0)).sum(1) >= PLAUSIBLE * ((a > 0) | (b > 0)).sum(1)
-        yield batch.select(["a", "doc_a", "b", "doc_b"]).filter(pa.array(alike))
+        yield batch.select(["a", "doc_a", "b", "doc_b"]).filter(pa.array(_likely(a, b, PLAUSIBLE)))
+
+
+def _met(members: pa.Table, leaders: pa.Table) -> pa.Table:
+    """Pairs of a text and a leader of another class that can be similar."""
+    i = j = np.zeros(0, np.int64)
+    if members.num_rows and leaders.num_rows:
+        size, own = members.column("_size").to_numpy()[:, None], leaders.column("_size").to_numpy()
+        i, j = np.nonzero(
+            likely_pairs(members.column("_signature").to_pylist(), leaders.column("_signature").to_pylist())
+            & (np.minimum(size, own) >= SIMILAR * np.maximum(size, own))
+            & (members.column("_root").to_numpy()[:, None] != leaders.column("_root").to_numpy()))
+    sides = [table.column(c).take(pa.array(at)) for table, at in ((members, i), (leaders, j)) for c in ("_unit", "_doc")]
+    return pa.table(sides, ["a", "doc_a", "b", "doc_b"])
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,10 +227,11 @@ def _moved(table: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _open(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Members with their new roots, of buckets that still hold several."""
+    """Members with their new roots, of buckets that still hold several, and the number of their bucket's members."""
     moved = _moved(members, roots)
-    several = (moved.groupBy("_bucket").agg(F.min("_root").alias("_least"), F.max("_root").alias("_most"))
-               .where("_least != _most").select("_bucket"))
+    several = (moved.groupBy("_bucket").agg(F.min("_root").alias("_least"), F.max("_root").alias("_most"),
+                                            F.count("*").alias("_n"))
+               .where("_least != _most").select("_bucket", "_n"))
     return written(moved.join(several, "_bucket"))
 
 
@@ -176,9 +245,10 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
     Texts that share a sketch form a bucket. Each is compared with the bucket's
     leader, not with all others. The leader then leaves, and buckets that still
-    hold texts of different classes get sixteen others, until there are none or a
-    turn links no more classes. Texts whose signatures tell that they differ too
-    much are not read for it.
+    hold texts of different classes get others, twice as many each turn, until
+    there are no such buckets. Signatures of leaders and blocks of a bucket's texts
+    meet in groups of bounded size, which return only pairs that can be similar;
+    only these texts are read.
 
     Returns one row for each row of ``docs``: doc_id, class_id (the least
     number in the class), class_size, and text_hash. Null texts are empty, and all empty texts form
@@ -200,29 +270,37 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     def linked(pairs: DataFrame) -> DataFrame:
         side = lambda s: rows.select(F.col("_unit").alias(s), F.col("_doc").alias(f"doc_{s}"),
                                      F.col("_text").alias(f"_text_{s}"))
-        brief = lambda s: texts.select(F.col("_unit").alias(s), F.col("_signature").alias(f"_signature_{s}"))
-        pairs = written(pairs.join(brief("a"), "a").join(brief("b"), "b")
-                        .mapInArrow(_plausible, "a long, doc_a long, b long, doc_b long"))
         # few pairs are left, which Spark then sends to the texts
         return written(pairs.join(side("a"), ["a", "doc_a"]).join(side("b"), ["b", "doc_b"])
                        .select("a", "b", "_text_a", "_text_b").mapInArrow(_compared, "a long, b long"))
 
-    roots = components(linked(_close(members)))
+    signed = lambda s: texts.select(F.col("_unit").alias(s), F.col("_signature").alias(f"_signature_{s}"))
+    pair = "a long, doc_a long, b long, doc_b long"
+    roots = components(linked(written(_close(members).join(signed("a"), "a").join(signed("b"), "b")
+                                      .mapInArrow(_plausible, pair))))
     classed = _moved(numbers.withColumn("_root", F.col("_unit")), roots)
     members = _open(members.drop("_lead").withColumn("_root", F.col("_unit")), roots)
-    # in the order of their hashes, the same texts lead all their buckets in one turn, and each pair is compared once
     by_hash = Window.partitionBy("_bucket").orderBy("_unit")
+    fine = written(rows.join(members.select("_unit", "_doc").distinct(), ["_unit", "_doc"]).mapInArrow(
+        _fine, "_unit long, _signature binary").dropDuplicates(["_unit"]))
+    cell, blocks = ["_bucket", "_block", "_leaders"], 1
     while not members.isEmpty():
-        leaders = written(members.withColumn("_turn", F.row_number().over(by_hash)).where(F.col("_turn") <= LEADERS)
-                          .select("_bucket", F.struct("_unit", "_doc", "_size", "_root").alias("_lead")))
-        found = linked(_close(members.join(leaders, "_bucket").where("_root != _lead._root")))
-        if found.isEmpty():
-            break
+        leaders = written(members.withColumn("_turn", F.row_number().over(by_hash)).where(F.col("_turn") <= LEADERS * blocks))
+        count = lambda size: F.floor((F.col("_n") - 1) / size).cast("int")
+        dealt = (members.join(fine, "_unit")
+                 .withColumn("_block", F.pmod(F.xxhash64("_unit"), count(MEMBERS) + 1).cast("int"))
+                 .withColumn("_leaders", F.explode(F.sequence(F.lit(0), F.least(count(LEADERS), F.lit(blocks - 1))))))
+        leading = (leaders.join(fine, "_unit")
+                   .withColumn("_leaders", F.floor((F.col("_turn") - 1) / LEADERS).cast("int"))
+                   .withColumn("_block", F.explode(F.sequence(F.lit(0), count(MEMBERS)))))
+        leading = leading.toDF(*leading.columns)  # told apart from the members' columns
+        found = linked(written(dealt.groupBy(*cell).cogroup(leading.groupBy(*cell)).applyInArrow(_met, pair).distinct()))
         root = lambda s: members.select(F.col("_unit").alias(s), F.col("_root").alias(f"root_{s}")).distinct()
         roots = components(found.join(root("a"), "a").join(root("b"), "b")
                            .select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
         classed = _moved(classed, roots)
-        members = _open(members.join(leaders.select("_bucket", "_lead._unit"), ["_bucket", "_unit"], "left_anti"), roots)
+        members = _open(members.join(leaders.select("_bucket", "_unit"), ["_bucket", "_unit"], "left_anti").drop("_n"), roots)
+        blocks *= 2
 
     sizes = classed.groupBy("_root").agg(F.min("_doc").alias("class_id"), F.sum("_times").alias("class_size"))
     number = lambda c: F.when(F.col(c) != -(1 << 63), F.col(c))

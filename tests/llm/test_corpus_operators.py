@@ -173,6 +173,37 @@ def test_near_copies_match_shingle_similarity(spark, docs, rows, empty):
     assert near.drop_near_copies(docs).columns == docs.columns
 
 
+def test_near_copies_among_texts_with_a_common_passage(spark):
+    rng = random.Random(6)  # made-up texts: a passage that all share, and ends that a few pairs share nearly whole
+    passage = [f"p{i}" for i in range(120)]
+    table = []
+    for _ in range(140):
+        end = [f"e{rng.randint(0, 10 ** 9)}" for _ in range(22)]
+        table.append((len(table), " ".join(passage + end)))
+        if rng.random() < 0.2:
+            table.append((len(table), " ".join(passage + end[:-1] + ["changed"])))
+    rng.shuffle(table)
+    marks = {i: near.shingles(word_tokens([t.encode()])[0]) for i, t in table}
+    want = {i: i for i in marks}
+    for a in sorted(marks):
+        for b in range(a):
+            if near.similarity(marks[a], marks[b]) >= near.SIMILAR:
+                want = {i: min(want[a], want[b]) if c in (want[a], want[b]) else c for i, c in want.items()}
+    assert 100 < len(set(want.values())) < len(table)
+    found = near.near_copies(spark.createDataFrame(table, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == want
+
+
+def test_signatures_keep_all_similar_pairs():
+    rng = np.random.default_rng(7)
+    sizes = [1, 5, 60, 900, 1020, 1030, 3000]
+    sets = [np.unique(rng.integers(0, 1 << 32, n, dtype=np.uint32)) for n in sizes]
+    near_sets = [np.unique(np.concatenate((x[len(x) // 20:], rng.integers(0, 1 << 32, len(x) // 20, dtype=np.uint32)))) for x in sets]
+    brief = lambda x: (x if len(x) < near.FINE_SLOTS // 4 else near.signature(x, near.FINE_SLOTS)).tobytes()
+    found = near.likely_pairs([brief(x) for x in sets], [brief(x) for x in near_sets])
+    assert (found == np.eye(len(sets), dtype=bool)).all()
+
+
 def test_quality_on_held_out_texts(spark, docs, empty):
     rng = random.Random(1)  # made up: good texts are prose, bad ones shout
     texts = [" ".join("".join(rng.choices("abcde", k=4)) + "!!!" * (i % 4 == 0) for _ in range(30)) for i in range(400)]
