@@ -38,11 +38,10 @@ def impute_income(customers: DataFrame, txns: DataFrame, key: str = "ID") -> Dat
     """Fill a NULL ``INCOME`` with the customer's most frequent credit amount.
 
     A customer without credits keeps NULL; a declared income, 0 included,
-    never changes.  Amounts are compared exactly.
+    never changes.  Amounts are compared exactly.  Credits are counted by
+    customer and amount before any join, so a busy customer's rows never meet.
     """
-    missing = customers.where(F.col("INCOME").isNull()).select(key)
-    credits = txns.select(key, "AMOUNT").join(missing, on=key, how="left_semi")
-    modes = credit_modes(credits, key).select(key, "MODE_CREDIT")
+    modes = credit_modes(txns, key).select(key, "MODE_CREDIT")
     return (customers.join(modes, on=key, how="left")
             .withColumn("INCOME", F.coalesce(F.col("INCOME"), F.col("MODE_CREDIT")))
             .select(*customers.columns))
