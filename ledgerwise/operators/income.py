@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwise.functions.exprs import from_units, to_units
 from ledgerwise.operators.skew import DEFAULT_HOT_ROWS, split_left_join
 from ledgerwise.operators.stats import order_statistics
 
@@ -55,7 +56,7 @@ def credit_statistics(customers: DataFrame, txns: DataFrame, key: str = "ID",
     stats = counts.groupBy(key).agg(
         F.sum(c).alias("total_credits"), F.count(F.lit(1)).alias("distinct_count"),
         F.max(amount).alias("max_credit"),
-        (F.sum(amount * c) / F.sum(c)).alias("mean_credit"),
+        (from_units(F.sum(to_units(amount) * c)) / F.sum(c)).alias("mean_credit"),
         small_tie.alias("_ms"), large_tie.alias("_ml"))
     # The exact median comes from the counted amounts sorted across partitions,
     # so a customer with very many distinct credits is not gathered in one task.
