@@ -9,8 +9,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A candidate: at least 16 characters of common encodings, a digit among them.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=\-])(?=[A-Za-z+/_=\-]{0,40}[0-9])[A-Za-z0-9+/_=\-]{16,}"
+#: A candidate: at least 16 characters of common encodings, a digit among them unless it is an access key's number.
+CANDIDATE = (r"(?<![A-Za-z0-9+/_=\-])(?=[A-Za-z+/_=\-]{0,40}[0-9]|A[KS]IA[A-Z]{16}(?![A-Za-z0-9+/_=\-]))"
+             r"[A-Za-z0-9+/_=\-]{16,}")
 #: Characters of context on either side.
 CONTEXT = 40
 #: Common parts of identifiers and prose; a candidate made of them is hardly random.
