@@ -247,3 +247,21 @@ def test_secrets(spark, docs, empty):
     assert {r.candidate for r in kept.collect()} == {make(i, 1) for i in range(100, 200)}
     assert secrets(empty, model).count() == 0 and secrets(docs, None).count() == candidates(docs).count()
     assert fit_filter(found.limit(0).withColumn("label", F.lit(1))) is None
+
+
+def test_secrets_are_judged_at_every_place(spark):
+    # made-up tokens: secrets where they are assigned to a key, harmless where a text mentions them
+    make = lambda i: hashlib.sha1(f"place{i}".encode()).hexdigest()
+    schema = "doc_id long, text string, source string"
+    known = spark.createDataFrame([(i, f'the token = "{make(i)}" end' if i % 2 else f"we saw {make(i)} there", "src")
+                                   for i in range(200)], schema)
+    model = fit_filter(candidates(known).withColumn("label", F.col("doc_id") % 2))
+    a, b, c = make(1000), make(1001), make(1002)
+    texts = [f'we saw {a} there, {"and so on " * 9} the token = "{a}" end', f"we saw {c} there, and {c} there",
+             f'we saw x{b} there, {"and so on " * 9} the token = "{b}" end, we saw {b} there']
+    table = spark.createDataFrame([(i, t, "src") for i, t in enumerate(texts)], schema)
+    assert {(r.doc_id, r.candidate, r.times, r.before[-9:]) for r in secrets(table, model).collect()} == \
+        {(0, a, 2, 'token = "'), (2, b, 2, 'token = "')}
+    found = {(r.doc_id, r.candidate): (r.before, r.after) for r in candidates(table).collect()}
+    assert len(found) == 4 and found[0, a] == ("we saw ", texts[0][47:87])
+    assert found[2, b] == (texts[2].split(f'"{b}')[0][-39:] + '"', texts[2].split(f'"{b}')[1][:40])
