@@ -235,25 +235,8 @@ def _open(members: DataFrame, roots: DataFrame) -> DataFrame:
     return written(moved.join(several, "_bucket"))
 
 
-def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The class of near duplicates that each document belongs to.
-
-    Texts are near duplicates if an alignment matches at least 0.8 of all their
-    five-word shingles; words are separated by ASCII white space. Links are
-    transitive. Texts of fewer than five words count as one shingle. Identical
-    texts form one unit, so copies are never compared.
-
-    Texts that share a sketch form a bucket. Each is compared with the bucket's
-    leader, not with all others. The leader then leaves, and buckets that still
-    hold texts of different classes get others, twice as many each turn, until
-    there are no such buckets. Signatures of leaders and blocks of a bucket's texts
-    meet in groups of bounded size, which return only pairs that can be similar;
-    only these texts are read.
-
-    Returns one row for each row of ``docs``: doc_id, class_id (the least
-    number in the class), class_size, and text_hash. Null texts are empty, and all empty texts form
-    a class. A null number counts as the least.
-    """
+def _classed(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """_unit (a text's hash), _doc (the least long for null), _times and _root, which is the same in a class only."""
     body = F.coalesce(text, F.lit("")).cast("binary")
     rows = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(-(1 << 63))).alias("_doc"),
                        F.xxhash64(body).alias("_unit"), body.alias("_text"))
@@ -301,7 +284,29 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         classed = _moved(classed, roots)
         members = _open(members.join(leaders.select("_bucket", "_unit"), ["_bucket", "_unit"], "left_anti").drop("_n"), roots)
         blocks *= 2
+    return classed
+
 
+def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The class of near duplicates that each document belongs to.
+
+    Texts are near duplicates if an alignment matches at least 0.8 of all their
+    five-word shingles; words are separated by ASCII white space. Links are
+    transitive. Texts of fewer than five words count as one shingle. Identical
+    texts form one unit, so copies are never compared.
+
+    Texts that share a sketch form a bucket. Each is compared with the bucket's
+    leader, not with all others. The leader then leaves, and buckets that still
+    hold texts of different classes get others, twice as many each turn, until
+    there are no such buckets. Signatures of leaders and blocks of a bucket's texts
+    meet in groups of bounded size, which return only pairs that can be similar;
+    only these texts are read.
+
+    Returns one row for each row of ``docs``: doc_id, class_id (the least
+    number in the class), class_size, and text_hash. Null texts are empty, and all empty texts form
+    a class. A null number counts as the least.
+    """
+    classed = _classed(docs, doc_id, text)
     sizes = classed.groupBy("_root").agg(F.min("_doc").alias("class_id"), F.sum("_times").alias("class_size"))
     number = lambda c: F.when(F.col(c) != -(1 << 63), F.col(c))
     return (classed.join(sizes, "_root")
@@ -311,12 +316,14 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
 
 def drop_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` with the least number of their class, with all columns; one where a row repeats."""
-    found = near_copies(docs, doc_id, text)
-    gone = (found.groupBy("doc_id", "text_hash", "class_id").agg(F.count("*").alias("_times")).withColumn(
-        "_kept", F.col("doc_id").eqNullSafe(F.col("class_id"))).where("not _kept or _times > 1")
-        .select(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"), "_kept"))
+    """One row of ``docs`` for each class, with all columns: that of the least number, and of the least text hash for it."""
+    classed = _classed(docs, doc_id, text)
+    several = (classed.groupBy("_root").agg(F.min(F.struct("_doc", "_unit")).alias("_first"), F.sum("_times").alias("_n"))
+               .where("_n > 1").drop("_n"))
+    gone = (classed.join(several, "_root").withColumn("_kept", F.struct("_doc", "_unit") == F.col("_first"))
+            .where("not _kept or _times > 1").select("_doc", F.col("_unit").alias("_hash"), "_kept"))
     marked = docs.withColumn("_own", F.xxhash64(F.coalesce(text, F.lit("")).cast("binary"))).join(
-        gone, F.col(doc_id).eqNullSafe(F.col("_doc")) & (F.col("_own") == F.col("_hash")), "left")
+        gone, (F.coalesce(F.col(doc_id).cast("long"), F.lit(-(1 << 63))) == F.col("_doc")) & (F.col("_own") == F.col("_hash")),
+        "left")
     return (marked.where("_kept is null").unionByName(marked.where("_kept").dropDuplicates(["_own"]))
             .select(*docs.columns))

@@ -173,6 +173,17 @@ def test_near_copies_match_shingle_similarity(spark, docs, rows, empty):
     assert near.drop_near_copies(docs).columns == docs.columns
 
 
+def test_one_near_copy_stays_where_numbers_repeat_or_are_missing(spark):
+    rng = random.Random(8)  # made-up texts: five classes of four texts that differ in one word, and one text by itself
+    table = []
+    for group, number in enumerate((None, None, 7, 7, 8)):
+        words = [f"g{group}"] * 2 + [f"w{rng.randint(0, 10 ** 9)}" for _ in range(100)]
+        table += [(number, " ".join([*words, f"end{i}"])) for i in range(4)]
+    table += [(None, "g5 by itself")] * 2
+    left = near.drop_near_copies(spark.createDataFrame(table, "doc_id long, text string")).collect()
+    assert sorted(r.text[:2] for r in left) == ["g0", "g1", "g2", "g3", "g4", "g5"]
+
+
 def test_near_copies_among_texts_with_a_common_passage(spark):
     rng = random.Random(6)  # made-up texts: a passage that all share, and ends that a few pairs share nearly whole
     passage = [f"p{i}" for i in range(120)]
