@@ -113,7 +113,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, vec_id
     Partitions are learned on at most 8,192 vectors, chosen by a hash of their
     numbers; every row is then indexed. Queries visit as many partitions as
     reach 0.96 of the true neighbours of held-out sample vectors: few where
-    vectors form clusters, most where they have no structure. Partitions that lie
+    vectors form clusters, most where they have no structure. Where these hold too
+    few rows, a query visits further ones until it has met ``k`` others. Partitions that lie
     near each other form a region, whose task merges what a query finds in them.
     Large regions are searched in blocks, so many equal vectors don't meet in one
     task.
@@ -148,22 +149,30 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, vec_id
             v = _matrix(pa.chunked_array([batch.column("v")]), dim)
             order = router.order(v).astype(np.int32)
             asks = batch.column("is_query").to_numpy(zero_copy_only=False).astype(bool)
-            visits = [order[i, :router.visits] if asks[i] else None for i in range(len(v))]
+            orders = [order[i] if asks[i] else None for i in range(len(v))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("vec_id"), batch.column("v"), pa.array(order[:, 0]), pa.array(visits, pa.list_(pa.int32()))],
-                ["vec_id", "v", "part", "visits"])
+                [batch.column("vec_id"), batch.column("v"), pa.array(order[:, 0]), pa.array(orders, pa.list_(pa.int32()))],
+                ["vec_id", "v", "part", "order"])
 
-    routed = written(rows.mapInArrow(route, "vec_id long, v array<double>, part int, visits array<int>"))
+    routed = written(rows.mapInArrow(route, "vec_id long, v array<double>, part int, order array<int>"))
     region = lambda part: part % F.lit(min(REGIONS, parts))  # the first cuts set the lowest bits
-    held = {r["region"]: r["n"] for r in routed.groupBy(region(F.col("part")).alias("region")).agg(F.count("*").alias("n")).collect()}
+    in_part = {r["part"]: r["n"] for r in routed.groupBy("part").agg(F.count("*").alias("n")).collect()}
+    held = {}
+    for part, n in in_part.items():
+        held[part % min(REGIONS, parts)] = held.get(part % min(REGIONS, parts), 0) + n
+    sizes = F.array(*[F.lit(in_part.get(p, 0)).cast("long") for p in range(parts)])
+    # rows met and partitions visited; a query meets itself, too
+    met = F.aggregate("order", F.struct(F.lit(0).cast("long").alias("rows"), F.lit(0).alias("visits")), lambda so_far, part: F.when(
+        (so_far["visits"] < router.visits) | (so_far["rows"] <= k),
+        F.struct((so_far["rows"] + F.get(sizes, part)).alias("rows"), (so_far["visits"] + 1).alias("visits"))).otherwise(so_far))
     most = min(BLOCK_ROWS, 2 * sum(held.values()) // len(held))
     blocks = F.array(*[F.lit(held.get(r, 0) // most + 1) for r in range(min(REGIONS, parts))])
-    turns = routed.where("visits is not null").count() // BLOCK_QUERIES + 1
+    turns = routed.where(F.col("order").isNotNull()).count() // BLOCK_QUERIES + 1
     mark = F.xxhash64("vec_id")
     stored = (routed.select("vec_id", "v", "part", region(F.col("part")).alias("region"))
               .select("*", F.pmod(mark, F.get(blocks, F.col("region"))).cast("int").alias("block"),
                       F.explode(F.sequence(F.lit(0), F.lit(turns - 1))).alias("turn")))
-    asked = (routed.where("visits is not null")
+    asked = (routed.where(F.col("order").isNotNull()).withColumn("visits", F.slice("order", F.lit(1), met["visits"]))
              .select(F.col("vec_id").alias("query_id"), "v", "visits", F.pmod(mark, F.lit(turns)).cast("int").alias("turn"),
                      F.explode(F.array_distinct(F.transform("visits", region))).alias("region"))
              .select("*", F.explode(F.sequence(F.lit(0), F.get(blocks, F.col("region")) - 1)).alias("block")))

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerwise.llm import near_copies as near
+from ledgerwise.llm import neighbours
 from ledgerwise.llm.exact_copies import drop_exact_copies, exact_copies
 from ledgerwise.llm.mixture import mixed, mixture
 from ledgerwise.llm.neighbours import nearest_neighbours
@@ -245,6 +246,18 @@ def test_neighbours_recall(spark):
     assert nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_neighbours_are_complete_where_a_partition_is_nearly_empty(spark, monkeypatch):
+    # one partition for each axis, of which a query would visit only its own; the last holds five rows
+    monkeypatch.setattr(neighbours, "learn", lambda sample, parts: neighbours.Router(np.eye(parts + 1, parts), 1))
+    rng = np.random.default_rng(2)
+    axis = np.where(np.arange(2100) < 5, 3, np.arange(2100) % 3)
+    v = np.eye(4)[axis] + rng.uniform(0, 0.1, (2100, 4))
+    table = spark.createDataFrame(list(enumerate(v.tolist())), "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, F.col("vec_id") < 10).toPandas()
+    assert found.groupby("query_id").size().to_dict() == dict.fromkeys(range(10), 20)
+    assert all(set(range(5)) - {i} <= set(found[found.query_id == i].vec_id) for i in range(5))
+
+
 def test_secrets(spark, docs, empty):
     # made-up tokens and, as false positives, account numbers
     make = lambda i, key: hashlib.sha1(f"{key}{i}".encode()).hexdigest()
