@@ -11,6 +11,7 @@ from ledgerwise.llm.mixture import mixture
 from ledgerwise.llm.near_copies import near_copies
 from ledgerwise.llm.neighbours import nearest_neighbours
 from ledgerwise.llm.packing import packed
+from ledgerwise.llm.pieces import piece_ids, piece_texts
 from ledgerwise.llm.quality import fit, scored
 from ledgerwise.llm.repeated_bytes import remove_repeated_bytes
 from ledgerwise.llm.repeated_words import remove_repeated_words
@@ -84,3 +85,11 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored(docs, quality_model(spark, folder)).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= KEPT_QUALITY).cast("int").alias("predicted"))
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's SentencePiece ids and of the text that they decode to."""
+    rows = piece_texts(piece_ids(_documents(spark, folder).select("doc_id", "text")).drop("text"))
+    return rows.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                       F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
+                       F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
