@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from ledgerwise.llm.tokens import Runs, mix
 
@@ -282,7 +283,7 @@ def piece_ids(docs: DataFrame, model: str | None = None, text: str = "text", ids
             yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in keep), column], [*(batch.schema.names[i] for i in keep), ids])
 
     return rows.withColumn("_body", F.coalesce(text, F.lit("")).cast("binary")).mapInArrow(
-        encode, rows.schema.add(ids, "array<int>"))
+        encode, rows.schema.add(ids, ArrayType(IntegerType())))
 
 
 def piece_texts(rows: DataFrame, model: str | None = None, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
