@@ -22,7 +22,9 @@ from pyspark.sql.types import ArrayType, IntegerType
 from ledgerwise.llm.tokens import Runs, mix
 
 #: Characters encoded at once; the working arrays take about a hundred bytes for each.
-TOGETHER = 1 << 20
+TOGETHER = 1 << 19
+#: Rows whose ids or texts a worker holds at once.
+ROWS = 256
 BLANK = "▁"  # stands for a space in pieces
 _NONE = np.iinfo(np.int32).max  # the rank of two symbols that don't join
 _CHARACTERS = 0x110000
@@ -257,6 +259,10 @@ def piece_model(path: str) -> PieceModel:
     return PieceModel(path)
 
 
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, ROWS) for batch in batches for at in range(0, batch.num_rows, ROWS))
+
+
 def _path(model: str | None) -> str:
     return model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -273,9 +279,7 @@ def piece_ids(docs: DataFrame, model: str | None = None, text: str = "text", ids
     rows = docs.drop(ids)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from ledgerwise.llm.pieces import piece_model
-
-        for batch in batches:
+        for batch in _small(batches):
             found = piece_model(path).encode([b.decode("utf-8", "replace") for b in batch.column("_body").to_pylist()])
             bounds = np.concatenate(([0], np.cumsum([len(x) for x in found])))
             column = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate([*found, np.zeros(0, np.int32)]), pa.int32()))
@@ -292,9 +296,7 @@ def piece_texts(rows: DataFrame, model: str | None = None, ids: str = "ids", dec
     rows = rows.drop(decoded)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from ledgerwise.llm.pieces import piece_model
-
-        for batch in batches:
+        for batch in _small(batches):
             lists = batch.column("_own_ids")
             flat, ends = lists.flatten().to_numpy(zero_copy_only=False), np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))
             texts = [piece_model(path).decode(own) for own in np.split(flat, ends[:-1])]
