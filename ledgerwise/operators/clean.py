@@ -5,13 +5,17 @@ Every repair keeps valid values unchanged and returns one row per input row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwise.functions.exprs import from_units, to_units
-from ledgerwise.operators.skew import (
-    DEFAULT_HOT_ROWS, chunk_offsets, ledger_chunks, small_side,
-)
+from ledgerwise.functions.exprs import MONEY_SCALE, to_units
+from ledgerwise.operators.ledger import Runs, scan_ranges, sorted_ranges
+from ledgerwise.operators.skew import small_side
 from ledgerwise.sources.schemas import LEDGER_ORDER
 
 AGE_THRESHOLD = 100
@@ -84,9 +88,36 @@ def impute_age(customers: DataFrame, threshold: int = AGE_THRESHOLD,
     return joined.withColumn("AGE", age).select(*cols)
 
 
+@dataclass
+class _Known:
+    """A known balance, and the movements from a customer's first row through it: their sum and number, and its own."""
+
+    balance: float
+    total: int
+    count: int
+    own: int
+    has_own: int
+
+
+@dataclass
+class _Part:
+    """Consecutive rows of a customer: sum and number of their amounts, first and last known balance."""
+
+    total: int
+    count: int
+    first: _Known | None
+    last: _Known | None
+
+
+def _joined(a: _Part, b: _Part) -> _Part:
+    def later(k: _Known | None) -> _Known | None:
+        return k and replace(k, total=k.total + a.total, count=k.count + a.count)
+
+    return _Part(a.total + b.total, a.count + b.count, a.first or later(b.first), later(b.last) or a.last)
+
+
 def impute_balance(txns: DataFrame, leading: str = "pre_movement", key: str = "ID",
-                   order: str = LEDGER_ORDER,
-                   target_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+                   order: str = LEDGER_ORDER) -> DataFrame:
     """Rebuild NULL running balances per customer from known balances and amounts.
 
     Rows are in ledger order (``order``).  After a known balance ``k``, a NULL
@@ -100,90 +131,69 @@ def impute_balance(txns: DataFrame, leading: str = "pre_movement", key: str = "I
     * ``leading="ledger"`` subtracts the amounts after the row through ``k``,
       so every filled balance agrees with the ledger; NULL amounts count as 0.
 
-    A customer without any known balance keeps NULLs.  Running sums are exact
-    integer sums, computed as a parallel prefix scan over ledger chunks so a
-    customer holding a large share of the rows is spread over many tasks.
+    A customer without any known balance keeps NULLs.  Sums are exact integers.
+    The ledger is cut into ranges of equal row count, whatever customers they
+    belong to; sums and the nearest known balances are carried across the cuts.
     """
     if leading not in ("pre_movement", "ledger"):
         raise ValueError("leading must be 'pre_movement' or 'ledger'")
-    cols = txns.columns
-    base, hot = ledger_chunks(txns, key, minor=order, target_rows=target_rows)
-    units = to_units("AMOUNT")
-    base = base.withColumns({
-        "_au": F.coalesce(units, F.lit(0).cast("long")),
-        "_an": F.col("AMOUNT").isNotNull().cast("long"),
-    })
-    w = (Window.partitionBy(key, "_chunk").orderBy(order)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    whole_chunk = Window.partitionBy(key, "_chunk")
-    known = F.col("BALANCE").isNotNull()
-
-    def scan(rows: DataFrame) -> DataFrame:
-        rows = rows.withColumns({"_pl": F.sum("_au").over(w), "_cl": F.sum("_an").over(w),
-                                 "_rn": F.row_number().over(w)})
-        # Ledger position first, then the row's place in the scan: exact repeats
-        # share a position, and the later repeat is the later row.
-        mark = F.when(known, F.struct(
-            F.col(order).alias("o"), F.col("_rn").alias("r"), F.col("BALANCE").alias("b"),
-            F.col("_pl").alias("p"), F.col("_cl").alias("c"), F.col("_an").alias("an"),
-            F.col("_au").alias("au")))
-        return rows.withColumns({"_kl": F.max(mark).over(w),
-                                 "_fkl": F.min(mark).over(whole_chunk)})
-
-    df = scan(base)
-    if hot is None:
-        df = df.withColumns({"_t_off": F.lit(0).cast("long"), "_ct_off": F.lit(0).cast("long"),
-                             "_prev": F.when(F.lit(False), F.col("_kl")), "_fk": F.col("_fkl")})
-    else:
-        # Only hot customers span several chunks.  Their chunk summaries are
-        # computed from their rows alone and reach all rows by a broadcast join.
-        hot_rows = scan(base.join(hot, on=key, how="left_semi"))
-        totals = hot_rows.groupBy(key, "_chunk").agg(
-            F.sum("_au").alias("_t"), F.sum("_an").alias("_ct"),
-            F.max("_kl").alias("_last"), F.min("_fkl").alias("_first"))
-        totals = chunk_offsets(totals, key, ["_t", "_ct"])
-
-        def shifted(s: str):
-            return F.when(F.col(s).isNotNull(), F.struct(
-                F.col(f"{s}.o").alias("o"), F.col(f"{s}.r").alias("r"),
-                F.col(f"{s}.b").alias("b"),
-                (F.col(f"{s}.p") + F.col("_t_off")).alias("p"),
-                (F.col(f"{s}.c") + F.col("_ct_off")).alias("c"),
-                F.col(f"{s}.an").alias("an"), F.col(f"{s}.au").alias("au")))
-
-        earlier = (Window.partitionBy(key).orderBy("_chunk")
-                   .rowsBetween(Window.unboundedPreceding, -1))
-        whole = Window.partitionBy(key)
-        totals = small_side(totals.select(
-            key, "_chunk", "_t_off", "_ct_off",
-            F.max(shifted("_last")).over(earlier).alias("_prev"),
-            F.min(shifted("_first")).over(whole).alias("_fk")))
-        df = (df.join(totals, on=[key, "_chunk"], how="left")
-              .withColumns({"_t_off": F.coalesce("_t_off", F.lit(0).cast("long")),
-                            "_ct_off": F.coalesce("_ct_off", F.lit(0).cast("long")),
-                            "_fk": F.coalesce("_fk", "_fkl")}))
-    pg = F.col("_pl") + F.col("_t_off")
-    cg = F.col("_cl") + F.col("_ct_off")
-    local_k = F.when(F.col("_kl").isNotNull(), F.struct(
-        F.col("_kl.b").alias("b"), (F.col("_kl.p") + F.col("_t_off")).alias("p"),
-        F.col("_kl.an").alias("an")))
-    prev_k = F.struct(F.col("_prev.b").alias("b"), F.col("_prev.p").alias("p"),
-                      F.col("_prev.an").alias("an"))
-    df = df.withColumn("_lk", F.coalesce(local_k, F.when(F.col("_prev").isNotNull(), prev_k)))
-    lk, fk = "_lk", "_fk"
-    if leading == "pre_movement":
-        forward = F.when(F.col(f"{lk}.an") == 0, F.lit(None).cast("double")).otherwise(
-            F.col(f"{lk}.b") + from_units(pg - F.col(f"{lk}.p")))
-        before_k = F.col(f"{fk}.p") - F.col(f"{fk}.au")
-        before_i = pg - F.col("_au")
-        counted = (F.col(f"{fk}.c") - F.col(f"{fk}.an")) - (cg - F.col("_an"))
-        backward = F.when(counted > 0, F.col(f"{fk}.b") - from_units(before_k - before_i))
-    else:
-        forward = F.col(f"{lk}.b") + from_units(pg - F.col(f"{lk}.p"))
-        backward = F.col(f"{fk}.b") - from_units(F.col(f"{fk}.p") - pg)
-    filled = (F.when(F.col(lk).isNotNull(), forward)
-              .when(F.col(fk).isNotNull(), backward))
-    return df.withColumn("BALANCE", F.coalesce(F.col("BALANCE"), filled)).select(*cols)
+    ranges = sorted_ranges(txns.withColumn("_units", to_units("AMOUNT")), key, [order])
+
+    def numbers(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        units = table.column("_units")
+        return (pc.fill_null(units, 0).to_numpy(), units.is_valid().to_numpy().astype(np.int64),
+                table.column("BALANCE").cast(pa.float64()).to_numpy())
+
+    def summary(table: pa.Table, start: int, end: int) -> _Part:
+        part = table.slice(start, end - start)
+        units, has, balance = numbers(part)
+        total, count = np.cumsum(units), np.cumsum(has)
+        known = np.flatnonzero(part.column("BALANCE").is_valid().to_numpy())
+        marks = [_Known(float(balance[i]), int(total[i]), int(count[i]), int(units[i]), int(has[i])) for i in known[[0, -1]]
+                 ] if len(known) else [None, None]
+        return _Part(int(total[-1]), int(count[-1]), *marks)
+
+    def fill(table: pa.Table, runs: Runs, before: _Part | None, after: _Part | None) -> pa.Table:
+        units, has, balance = numbers(table)
+        known = table.column("BALANCE").is_valid().to_numpy()
+        row = np.arange(len(units))
+        base = lambda x: np.repeat(np.concatenate(([0], x))[runs.starts], runs.ends - runs.starts)
+        total, count = np.cumsum(units), np.cumsum(has)
+        total, count = total - base(total), count - base(count)
+        if before:
+            total[:runs.ends[0]] += before.total
+            count[:runs.ends[0]] += before.count
+        # the last known balance up to each row, and the first one of each customer
+        last = np.maximum.accumulate(np.where(known, row, -1))
+        has_last = last >= runs.starts[runs.owner]
+        at = np.maximum(last, 0)
+        l_balance, l_total, l_has = balance[at], total[at], has[at]
+        if before and before.last:
+            open_ = ~has_last & (runs.owner == 0)
+            l_balance[open_], l_total[open_], l_has[open_] = before.last.balance, before.last.total, before.last.has_own
+            has_last |= open_
+        following = np.minimum.accumulate(np.where(known, row, len(row))[::-1])[::-1][runs.starts]
+        has_first, at = following < runs.ends, np.minimum(following, len(row) - 1)
+        first = [x[at] for x in (balance, total, count, units, has)]
+        if after and after.first and not has_first[-1]:
+            f = after.first
+            for x, value in zip(first, (f.balance, f.total + total[-1], f.count + count[-1], f.own, f.has_own), strict=True):
+                x[-1] = value
+            has_first[-1] = True
+        f_balance, f_total, f_count, f_units, f_has = (x[runs.owner] for x in first)
+        forward = l_balance + (total - l_total) / MONEY_SCALE
+        if leading == "pre_movement":
+            fits = np.where(has_last, l_has == 1, (f_count - f_has) - (count - has) > 0)
+            backward = f_balance - ((f_total - f_units) - (total - units)) / MONEY_SCALE
+        else:
+            fits, backward = np.ones(len(row), bool), f_balance - (f_total - total) / MONEY_SCALE
+        fits &= has_last | has_first[runs.owner]
+        filled = np.where(known, balance, np.where(has_last, forward, backward))
+        filled = pa.array(filled, mask=~(known | fits)).cast(table.schema.field("BALANCE").type)
+        return table.set_column(table.schema.get_field_index("BALANCE"), "BALANCE", filled).select(txns_columns)
+
+    txns_columns = txns.columns
+    return scan_ranges(ranges, key, ["_units", "BALANCE"], summary, _joined, fill, txns.schema)
 
 
 def impute_age_by_histogram(customers: DataFrame, threshold: int = AGE_THRESHOLD,

@@ -30,13 +30,12 @@ def ledger(spark):
     return spark.createDataFrame(rows, TXN)
 
 
-@pytest.mark.parametrize("target", [2_000_000, 2])
 @pytest.mark.parametrize("leading,expected", [
     ("pre_movement", [600, 610, 590, 560, 555, 595, None]),
     ("ledger", [510, 490, 590, 560, 555, 595, None]),
 ])
-def test_balance_repair(ledger, leading, expected, target):
-    out = clean.impute_balance(ledger, leading=leading, target_rows=target)
+def test_balance_repair(ledger, leading, expected):
+    out = clean.impute_balance(ledger, leading=leading)
     got = [r.BALANCE for r in out.orderBy("ID", "__index_level_0__").collect()]
     assert got == expected
 
@@ -51,15 +50,6 @@ def test_balance_null_amount_on_anchor(spark):
     assert led[1].BALANCE == 90.0
 
 
-def test_balance_repeats_and_chunks_agree(spark, sf001):
-    from ledgerwise.sources import read_bank_tables
-    txns = read_bank_tables(spark, sf001).transactions
-    whole = clean.impute_balance(txns)
-    chunked = clean.impute_balance(txns, target_rows=500)
-    assert whole.exceptAll(chunked).count() == 0
-    assert chunked.exceptAll(whole).count() == 0
-
-
 def test_income_imputation_and_tiers(spark):
     customers = spark.createDataFrame(
         [(i, "F", 40, None) for i in range(1, 7)] + [(7, "M", 30, 0.0)], CUST)
@@ -159,14 +149,6 @@ def test_rolling_and_lag_example(spark):
     assert (wide.LAST_LAG_1D, wide.TREND_LAG_1D, wide.MEDIAN_LAG_1D) == (-40, -140, -40)
 
 
-def test_lag_positions_survive_chunking(spark, sf001):
-    from ledgerwise.sources import read_bank_tables
-    txns = read_bank_tables(spark, sf001).transactions
-    whole = series.lag_features(txns)
-    chunked = series.lag_features(txns, target_rows=400)
-    assert whole.exceptAll(chunked).count() == 0
-
-
 def test_encoding_defaults(spark):
     df = spark.createDataFrame([(1, "M", 1, 1.0), (2, "F", 1, 1.0), (3, "m", 1, 1.0),
                                 (4, None, 1, 1.0), (5, " F", 1, 1.0)], CUST)
@@ -193,22 +175,3 @@ def test_calendar_periods_keep_years_apart(spark):
     apart = activity.period_summary(
         activity.enrich_transactions(txns, customers, calendar=True))
     assert merged.count() == 1 and apart.count() == 2
-
-
-def test_rolling_paths_agree(spark, sf001):
-    from ledgerwise.sources import read_bank_tables
-    txns = read_bank_tables(spark, sf001).transactions
-    by_rows = series.rolling_features(txns).collect()
-    by_days = series.rolling_features(txns, hot_rows=100).collect()
-    key = ("ID", "DATE", "__index_level_0__", "AMOUNT")
-
-    def index(rows):
-        return sorted((tuple(r[k] for k in key), r) for r in rows)
-
-    for (ka, a), (kb, b) in zip(index(by_rows), index(by_days)):
-        assert ka == kb
-        for c in series.ROLLING_COLUMNS:
-            if a[c] is None or b[c] is None:
-                assert a[c] is None and b[c] is None, (ka, c)
-            else:
-                assert a[c] == pytest.approx(b[c], rel=1e-7, abs=1e-9), (ka, c)

@@ -1,5 +1,5 @@
 """Plan checks: filters and column pruning reach the Parquet scan, and ledger
-scans shuffle the transactions once."""
+scans sort the transactions once."""
 
 from __future__ import annotations
 
@@ -21,12 +21,8 @@ def test_income_imputation_reads_only_needed_columns(spark, sf001):
     assert "GreaterThan(AMOUNT,0.0)" in plan
 
 
-def test_balance_repair_shuffles_transactions_once(spark, sf001):
+def test_balance_repair_sorts_the_ledger_once(spark, sf001):
     plan = _plan(reports.impute_balance_ledger(spark, sf001))
-    scans = plan.count("bank_transactions.parquet")
-    exchanges = plan.count("Exchange hashpartitioning(ID#")
-    # The rows are partitioned once by (customer, chunk); the chunk totals and
-    # their window are small per-chunk tables.
-    assert scans >= 1
-    assert "Window" in plan
-    assert exchanges <= 3
+    # Sorting happened before the plan: what is left reads the stored ranges.
+    assert "MapInArrow" in plan
+    assert "Exchange" not in plan and "Sort" not in plan

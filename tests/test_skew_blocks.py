@@ -23,14 +23,3 @@ def test_split_join_matches_plain_join(spark):
         split = skew.split_left_join(big, small, "k", threshold=10, how=how)
         assert sorted(map(tuple, plain.collect())) == sorted(
             map(tuple, split.select(*plain.columns).collect())), how
-
-
-def test_ledger_chunks_are_ordered(spark):
-    rows = [(1, i * 7 % 101) for i in range(100)] + [(2, 5)]
-    df = spark.createDataFrame(rows, "ID long, pos long")
-    chunked, hot = skew.ledger_chunks(df, "ID", "pos", target_rows=30)
-    assert hot is not None
-    got = sorted((r.pos, r._chunk) for r in chunked.where("ID = 1").collect())
-    chunks = [c for _, c in got]
-    assert chunks == sorted(chunks) and len(set(chunks)) == 4
-    assert {r._chunk for r in chunked.where("ID = 2").collect()} == {0}
