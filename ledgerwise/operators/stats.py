@@ -22,7 +22,7 @@ from ledgerwise.functions.exprs import null_if_nan, student_t_two_sided_p
 from ledgerwise.operators.skew import small_side, split_left_join
 from ledgerwise.session import materialize
 
-PAIR_MOMENTS_SCHEMA = ("pair long, n long, sx double, sy double, sxx double, syy double, "
+PAIR_MOMENTS_SCHEMA = ("pair long, n long, mx double, my double, sxx double, syy double, "
                        "sxy double, minx double, maxx double, miny double, maxy double")
 
 
@@ -56,8 +56,15 @@ def _pair_moments_fn(cols: list[str], pairs: list[tuple[int, int]]):
                 if not both.any():
                     continue
                 xs, ys = x[both], y[both]
-                acc[p] += (xs.size, xs.sum(), ys.sum(), (xs * xs).sum(), (ys * ys).sum(),
-                           (xs * ys).sum())
+                mx, my = xs.mean(), ys.mean()
+                dx, dy = xs - mx, ys - my
+                # deviations from the pair's own means; those of two batches are joined
+                n, mean_x, mean_y = acc[p, :3]
+                total, ax, ay = n + xs.size, mx - mean_x, my - mean_y
+                weight = n * xs.size / total
+                acc[p, 3:] += ((dx * dx).sum() + weight * ax * ax, (dy * dy).sum() + weight * ay * ay,
+                               (dx * dy).sum() + weight * ax * ay)
+                acc[p, :3] = total, mean_x + ax * xs.size / total, mean_y + ay * xs.size / total
                 lo[p] = np.minimum(lo[p], (xs.min(), ys.min()))
                 hi[p] = np.maximum(hi[p], (xs.max(), ys.max()))
         used = acc[:, 0] > 0
@@ -68,34 +75,36 @@ def _pair_moments_fn(cols: list[str], pairs: list[tuple[int, int]]):
                 *[pa.array(acc[idx, j]) for j in range(1, 6)],
                 pa.array(lo[idx, 0]), pa.array(hi[idx, 0]), pa.array(lo[idx, 1]),
                 pa.array(hi[idx, 1])],
-                names=["pair", "n", "sx", "sy", "sxx", "syy", "sxy", "minx", "maxx", "miny",
+                names=["pair", "n", "mx", "my", "sxx", "syy", "sxy", "minx", "maxx", "miny",
                        "maxy"])
     return run
 
 
 def pair_moments(df: DataFrame, cols: list[str], pairs: list[tuple[int, int]]) -> DataFrame:
-    """Per pair of columns: n, sums, sums of squares and products, and extremes,
-    over rows where both are non-NULL.
+    """Per pair of columns, over rows where both are non-NULL: n, the sums of
+    squared deviations and their products, and extremes.
 
-    Each task emits one row per pair it saw; the rows are summed by pair.  The
-    intermediate result is bounded by ``partitions x pairs``, not by rows.
+    Each task emits one row per pair it saw, with deviations from the means of
+    that pair's own rows; these are shifted to the common means and summed.
+    The intermediate result is bounded by ``partitions x pairs``, not by rows.
     """
     data = df.select(*[null_if_nan(F.col(c).cast("double")).alias(c) for c in cols])
     partial = data.mapInArrow(_pair_moments_fn(cols, pairs), PAIR_MOMENTS_SCHEMA)
-    return partial.groupBy("pair").agg(
-        F.sum("n").alias("n"), *[F.sum(c).alias(c) for c in ("sx", "sy", "sxx", "syy", "sxy")],
+    whole = Window.partitionBy("pair")
+    mean = lambda m: F.sum(F.col("n") * F.col(m)).over(whole) / F.sum("n").over(whole)
+    apart = partial.withColumns({"dx": F.col("mx") - mean("mx"), "dy": F.col("my") - mean("my")})
+    shifted = lambda s, a, b: F.sum(F.col(s) + F.col("n") * F.col(a) * F.col(b)).alias(s)
+    return apart.groupBy("pair").agg(
+        F.sum("n").alias("n"), shifted("sxx", "dx", "dx"), shifted("syy", "dy", "dy"), shifted("sxy", "dx", "dy"),
         F.min("minx").alias("minx"), F.max("maxx").alias("maxx"),
         F.min("miny").alias("miny"), F.max("maxy").alias("maxy"))
 
 
-def _correlation(n: Column, sx: Column, sy: Column, sxx: Column, syy: Column,
-                 sxy: Column, const_x: Column, const_y: Column) -> Column:
-    nd = n.cast("double")
-    cov = sxy - sx * sy / nd
-    vx = sxx - sx * sx / nd
-    vy = syy - sy * sy / nd
-    r = cov / F.sqrt(vx * vy)
-    return (F.when((n < 2) | const_x | const_y, F.lit(None).cast("double"))
+def _correlation() -> Column:
+    """r from a pair's moments; NULL with fewer than two rows or a constant feature."""
+    r = F.col("sxy") / (F.sqrt("sxx") * F.sqrt("syy"))
+    constant = (F.col("minx") == F.col("maxx")) | (F.col("miny") == F.col("maxy"))
+    return (F.when((F.col("n") < 2) | constant | (F.col("sxx") <= 0) | (F.col("syy") <= 0), F.lit(None).cast("double"))
             .otherwise(F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0))))
 
 
@@ -115,19 +124,14 @@ def pearson_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Signed Pearson r for every pair (earlier column first), with its row count.
 
     Over rows where both are present; NULL when fewer than two such rows or a
-    feature is constant over them.  Columns are centred by their means first,
-    which keeps the moment sums well conditioned.
+    feature is constant over them.
     """
-    means = column_means(df, cols)
-    centred = df.select(*[(F.col(c).cast("double") - F.lit(means[c])).alias(c) for c in cols])
     pairs = list(itertools.combinations(range(len(cols)), 2))
-    moments = pair_moments(centred, cols, pairs)
+    moments = pair_moments(df, cols, pairs)
     names = _pair_table(df, [(cols[i], cols[j]) for i, j in pairs])
-    r = _correlation(F.col("n"), F.col("sx"), F.col("sy"), F.col("sxx"), F.col("syy"),
-                     F.col("sxy"), F.col("minx") == F.col("maxx"), F.col("miny") == F.col("maxy"))
     return (names.join(moments, on="pair", how="left")
             .select("pair", "feature_1", "feature_2",
-                    F.coalesce("n", F.lit(0).cast("long")).alias("n"), r.alias("r"))
+                    F.coalesce("n", F.lit(0).cast("long")).alias("n"), _correlation().alias("r"))
             .orderBy("pair").drop("pair"))
 
 
@@ -260,12 +264,9 @@ def spearman_pairs(df: DataFrame, cols: list[str], key: str = "ID") -> DataFrame
     pairs = [(index[(a, ctx(a, b))], index[(b, ctx(b, a))]) for a, b in pairs_by_name]
     moments = pair_moments(wide, rank_cols, pairs)
     table = _pair_table(df, pairs_by_name)
-    rho = _correlation(F.col("n"), F.col("sx"), F.col("sy"), F.col("sxx"), F.col("syy"),
-                       F.col("sxy"), F.col("minx") == F.col("maxx"),
-                       F.col("miny") == F.col("maxy"))
     out = (table.join(moments, on="pair", how="left")
            .select("feature_1", "feature_2", F.coalesce("n", F.lit(0).cast("long")).alias("n"),
-                   F.when(F.col("n") >= 3, rho).alias("rho")))
+                   F.when(F.col("n") >= 3, _correlation()).alias("rho")))
     dof = F.col("n") - 2
     t = F.col("rho") * F.sqrt(dof.cast("double") / (1 - F.col("rho") * F.col("rho")))
     p = (F.when(F.col("rho").isNull(), F.lit(None).cast("double"))

@@ -7,6 +7,7 @@ count is taken while the data is written instead of by running the plan twice.
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -93,24 +94,24 @@ def write_table(df: DataFrame, table: str, fmt: str = "parquet") -> int:
     return rows
 
 
-def _reads_table(df: DataFrame, table: str) -> bool:
-    spark = df.sparkSession
-    if not spark.catalog.tableExists(table):
-        return False
-    files = set(spark.table(table).inputFiles())
-    return bool(files & set(df.inputFiles()))
-
-
 def replace_table(df: DataFrame, table: str, fmt: str = "parquet") -> int:
     """Replace a table with ``df``, whose schema may differ from the old one.
 
-    An overwriting ``saveAsTable`` recreates the table definition, so no
-    separate drop is needed.  Refuses when ``df`` reads the table it would
-    replace, since that would destroy its own input.
+    The new version is written to a folder of its own, and the name is switched
+    to it only when it is complete. A write that fails leaves the old table as
+    it was, and ``df`` may read the table that it replaces. The files of the
+    old version stay, for readers that still use them. Returns the rows written.
     """
-    if _reads_table(df, table):
-        raise ValueError(f"cannot replace {table}: the new content reads from it")
-    return write_table(df, table, fmt)
+    spark = df.sparkSession
+    counted, obs = _counted(df, f"replace_{table}")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    path = f"{warehouse}/{table.replace('.', '/')}-{uuid.uuid4()}"
+    counted.write.format(fmt).save(path)
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.catalog.createTable(table, path, fmt, df.schema)
+    rows = int(obs.get["rows"])
+    log.info("replaced table %s by %s rows", table, rows)
+    return rows
 
 
 def write_path(df: DataFrame, path: str, fmt: str = "parquet") -> int:

@@ -171,3 +171,15 @@ def test_order_statistics_match_numpy(spark):
     for g, vals in (("a", a), ("b", b), ("c", np.array([2.5]))):
         for p in probs:
             assert got[(g, p)] == pytest.approx(float(np.percentile(vals, p * 100)), abs=1e-12)
+
+
+def test_pearson_where_huge_values_have_no_partner(spark):
+    # placeholder ages beside missing incomes must not blur the correlation of the other rows
+    rng = np.random.default_rng(8)
+    age = rng.integers(18, 90, 4000).astype(float)
+    income = 1e6 + 40 * age + rng.normal(size=4000) * 900
+    age[:15], income[:15] = 2147483647, np.nan
+    frame = spark.createDataFrame(pd.DataFrame({"AGE": age, "INCOME": income})).repartition(7)
+    found = stats.pearson_matrix(frame, ["AGE", "INCOME"]).first()
+    assert found.n == 3985
+    assert found.r == pytest.approx(np.corrcoef(age[15:], income[15:])[0, 1], abs=1e-12)
