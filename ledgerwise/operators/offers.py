@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwise.functions.exprs import exact_equals
+from ledgerwise.functions.exprs import exact_equals, from_units, to_units
 from ledgerwise.operators.skew import expand_counts
+from ledgerwise.sources.schemas import LEDGER_ORDER
 
 DECLINED = "Declined"
 ACCEPTED = "TakeUp"
@@ -70,3 +71,42 @@ def offer_history(offers: DataFrame, key: str = "ID") -> DataFrame:
         *cols, "DECLINED_OUTCOME", "SUCCESS_OUTCOME",
         F.when(is_first & (F.col("_copy") == 0), F.col("_gap"))
         .otherwise(F.lit(0)).alias("INTER_OFFER_TIME_DAYS"))
+
+
+def offers_as_known(offers: DataFrame, customers: DataFrame, txns: DataFrame, key: str = "ID",
+                    order: str = LEDGER_ORDER) -> DataFrame:
+    """Each offer with what was known of its customer before the day of the offer, and its outcome as ``LABEL``.
+
+    Only rows dated before the offer count, so neither later nor same-day rows
+    change a feature: earlier offers and acceptances, days since the latest
+    offer, spending of 7 days, income of 30 and mean amount of 90 days, and the
+    last known balance.  ``LABEL`` is 1 for an acceptance, 0 for a refusal and
+    NULL for any other outcome.
+
+    Rows are first summed by customer and day, so what is looked back over is
+    bounded by the calendar, however many rows a customer has.
+    """
+    units, amount = to_units("AMOUNT"), F.col("AMOUNT")
+    balance = F.when(F.col("BALANCE").isNotNull(), F.col(order))
+    moved = txns.groupBy(key, "DATE").agg(
+        F.sum(F.when(amount < 0, units)).alias("_spend"), F.sum(F.when(amount > 0, units)).alias("_income"),
+        F.sum(units).alias("_sum"), F.count(amount).alias("_n"), F.max_by("BALANCE", balance).alias("_balance"))
+    offered = offers.groupBy(key, "DATE").agg(
+        F.count(F.lit(1)).alias("_offers"), F.count_if(exact_equals("OUTCOME", ACCEPTED)).alias("_takeups"))
+    days = moved.join(offered, [key, "DATE"], "full")
+    by_day = Window.partitionBy(key).orderBy(F.unix_date("DATE"))
+    before = by_day.rangeBetween(Window.unboundedPreceding, -1)
+    back = lambda n: by_day.rangeBetween(-n, -1)
+    money = lambda c, n: F.coalesce(from_units(F.sum(c).over(back(n))), F.lit(0.0))
+    count = lambda c: F.coalesce(F.sum(c).over(before), F.lit(0)).cast("long")
+    n90 = F.sum("_n").over(back(90))
+    known = days.select(
+        key, "DATE", "_offers", count("_offers").alias("PRIOR_OFFERS"), count("_takeups").alias("PRIOR_TAKEUPS"),
+        F.datediff("DATE", F.max(F.when(F.col("_offers") > 0, F.col("DATE"))).over(before)).alias("DAYS_SINCE_PRIOR_OFFER"),
+        money("_spend", 7).alias("SPEND_7D"), money("_income", 30).alias("INCOME_30D"),
+        F.when(n90 > 0, from_units(F.sum("_sum").over(back(90))) / n90).alias("AVG_AMOUNT_90D"),
+        F.last("_balance", ignorenulls=True).over(before).alias("LAST_BALANCE")).where("_offers > 0").drop("_offers")
+    label = F.when(exact_equals("OUTCOME", ACCEPTED), 1).when(exact_equals("OUTCOME", DECLINED), 0)
+    return (offers.join(known.join(customers.select(key, "GENDER", "AGE", "INCOME"), key, "left"), [key, "DATE"], "left")
+            .select(key, "DATE", "OUTCOME", "AMOUNT", "GENDER", "AGE", "INCOME", "PRIOR_OFFERS", "PRIOR_TAKEUPS",
+                    "DAYS_SINCE_PRIOR_OFFER", "SPEND_7D", "INCOME_30D", "AVG_AMOUNT_90D", "LAST_BALANCE", label.alias("LABEL")))

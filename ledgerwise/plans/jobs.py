@@ -9,6 +9,7 @@ recomputing the joins.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,13 +23,13 @@ from ledgerwise.operators.profile import (
     column_profile, female_incomes, histogram, locate_bracket, outlier_rows, table_counts,
 )
 from ledgerwise.operators.select import (
-    prune_distance, prune_pearson, prune_spearman, transform_skew,
+    Selection, prune_distance, prune_pearson, prune_spearman, transform_skew,
 )
 from ledgerwise.operators.series import series_features
 from ledgerwise.operators.stats import zero_variance
 from ledgerwise.sources.schemas import RAW_SCHEMAS
 from ledgerwise.sources.tables import (
-    BankTables, read_declared, replace_table, write_path, write_table,
+    BankTables, Dataset, read_dataset, read_declared, replace_table, write_path, write_table,
 )
 
 NEVER_CANDIDATES = ("ID", "LABEL")
@@ -128,15 +129,41 @@ def feature_job(spark: SparkSession, customers: DataFrame, txns: DataFrame,
     return spark.table(layers.features)
 
 
+def run_all_layers(spark: SparkSession, folder: str, layers: Layers = Layers()) -> DataFrame:
+    """Raw layer, cleaning and feature job in order, each reading the tables that the one before it wrote.
+
+    Returns one row for each of the seven tables: layer, table_name, row_count and distinct_ids.
+    """
+    def stored(table: str) -> DataFrame:
+        return read_dataset(spark, Dataset(table=table, fmt=layers.fmt))
+
+    load_raw_layer(spark, folder, layers)
+    raw = {name: stored(table) for name, table in layers.raw.items()}
+    clean_job(spark, raw["bank_customers"], raw["bank_transactions"], layers)
+    prepared = {"prep_customer": stored(layers.prep_customer), "prep_transactions": stored(layers.prep_transactions)}
+    feature_job(spark, *prepared.values(), raw["loan_offers"], layers=layers)
+    by_layer = {"raw": raw, "intermediate": prepared, "primary": {"consolidated": stored(layers.consolidated)},
+                "feature": {"features": stored(layers.features)}}
+    parts = [table_counts(tables).select(F.lit(layer).alias("layer"), "*") for layer, tables in by_layer.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 @dataclass
 class SelectionLog:
     """Which step removed each feature (``kept`` for survivors), and which were constant."""
 
     steps: list[tuple[str, str]] = field(default_factory=list)
     constant: list[str] = field(default_factory=list)
+    #: Findings: step, feature, other feature, value, transform.
+    evidence: list[tuple[str, str, str | None, float | None, str | None]] = field(default_factory=list)
 
-    def record(self, step: str, dropped: list[str]) -> None:
-        self.steps += [(c, step) for c in dropped]
+    def record(self, step: str, selection: Selection) -> None:
+        """Note what a pruning step dropped, and the pairs it found."""
+        self.steps += [(c, step) for c in selection.dropped]
+        pairs = selection.report
+        columns = ("later_feature", "earlier_feature") if "later_feature" in pairs.columns else ("feature_2", "feature_1")
+        value = next(c for c in ("abs_r", "rho", "dcor") if c in pairs.columns)
+        self.evidence += [(step, *r, None) for r in pairs.select(*columns, value).collect()]  # few: pairs of columns
 
 
 def selection_rounds(df: DataFrame, cols: list[str], key: str = "ID",
@@ -148,18 +175,20 @@ def selection_rounds(df: DataFrame, cols: list[str], key: str = "ID",
     """
     log = log if log is not None else SelectionLog()
     first = prune_pearson(df, cols, 0.80)
-    log.record("pearson_0.80", first.dropped)
-    table, _ = transform_skew(df.select(key, *first.kept, *[c for c in df.columns
+    log.record("pearson_080", first)
+    table, skews = transform_skew(df.select(key, *first.kept, *[c for c in df.columns
                                                             if c in NEVER_CANDIDATES and c != key]),
                               first.kept)
-    log.constant = [r[0] for r in zero_variance(table, first.kept).collect()]  # one row at most per feature
+    log.constant = [r["feature"] for r in zero_variance(table, first.kept).where("is_constant").collect()]  # at most all features
+    log.evidence += [("skew", r["feature"], None, r["skewness"], r["transform"]) for r in skews.collect()]
+    log.evidence += [("variance", c, None, 0.0, None) for c in log.constant]
     second = prune_pearson(table, first.kept, 0.85)
-    log.record("pearson_0.85", second.dropped)
+    log.record("pearson_085", second)
     third = prune_spearman(table, second.kept, 0.80, key)
-    log.record("spearman_0.80", third.dropped)
+    log.record("spearman_080", third)
     fourth = prune_distance(table, third.kept, 0.85, key)
-    log.record("distance_0.85", fourth.dropped)
-    log.record("kept", fourth.kept)
+    log.record("distance_085", fourth)
+    log.steps += [(c, "kept") for c in fourth.kept]
     extra = [c for c in table.columns if c in NEVER_CANDIDATES and c != key]
     return table.select(key, *fourth.kept, *extra), fourth.kept
 

@@ -209,23 +209,44 @@ def extended_feature_job(spark: SparkSession, folder: str) -> DataFrame:
                                      layers=_layers("extended_feature_job", folder))
 
 
-def selection_rounds(spark: SparkSession, folder: str) -> DataFrame:
-    """The chained selection over the consolidated table: the step that removed
-    each feature, or ``kept``."""
+def _selection_log(spark: SparkSession, folder: str, name: str) -> tuple[jobs.SelectionLog, list[str]]:
     t = _tables(spark, folder)
     prep_customers, prep_txns = jobs.prepare(t.customers, t.transactions)
-    layers = _layers("selection_rounds", folder)
+    layers = _layers(name, folder)
     write_table(jobs.consolidated_table(prep_customers, prep_txns, t.offers),
                 layers.consolidated, layers.fmt)
     encoded = assemble.encode_category(spark.table(layers.consolidated), "GENDER", default=1)
     cols = [c for c in encoded.columns if c not in jobs.NEVER_CANDIDATES]
     log = jobs.SelectionLog()
     jobs.selection_rounds(encoded, cols, log=log)
-    order = {c: i + 1 for i, c in enumerate(cols)}
-    return spark.createDataFrame([(c, order[c], step) for c, step in log.steps],
+    return log, cols
+
+
+def selection_rounds(spark: SparkSession, folder: str) -> DataFrame:
+    """The chained selection over the consolidated table: the step that removed
+    each feature, or ``kept``."""
+    log, cols = _selection_log(spark, folder, "selection_rounds")
+    return spark.createDataFrame([(c, cols.index(c) + 1, step) for c, step in log.steps],
                                  "feature string, position int, step string")
 
 
+def selection_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The evidence behind the chained selection: the pairs that each round found, transforms and constant features."""
+    log, _ = _selection_log(spark, folder, "selection_report")
+    return spark.createDataFrame(log.evidence, "step string, feature string, other_feature string, value double, transform string")
+
+
+def run_all_layers(spark: SparkSession, folder: str) -> DataFrame:
+    """All layers from raw tables to features, and what their tables hold."""
+    return jobs.run_all_layers(spark, folder, _layers("run_all_layers", folder))
+
+
+def offers_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    """Each offer with what was known of its customer before that day."""
+    t = _tables(spark, folder)
+    return offers.offers_as_known(t.offers, t.customers, t.transactions)
+
+
 def class_balance(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return bias.class_balance(t.customers, t.transactions, t.offers)

@@ -63,14 +63,22 @@ def read_bank_tables(spark: SparkSession, folder: str, fmt: str = "parquet") ->
     return BankTables(one("bank_customers"), one("bank_transactions"), one("loan_offers"))
 
 
-def read_table(spark: SparkSession, table: str) -> DataFrame:
-    """Scan a catalog table."""
-    return spark.table(table)
+@dataclass(frozen=True)
+class Dataset:
+    """Where a named dataset lies: a catalog table, or a folder or file in some format."""
+
+    table: str | None = None
+    path: str | None = None
+    fmt: str = "parquet"
 
 
-def read_path(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Scan a folder of files in the given format."""
-    return spark.read.format(fmt).load(path)
+def read_dataset(spark: SparkSession, dataset: Dataset) -> DataFrame:
+    """Scan a dataset; the table wins where both a table and a path are given."""
+    if dataset.table:
+        return spark.table(dataset.table)
+    if not dataset.path:
+        raise ValueError("a dataset needs a table or a path")
+    return spark.read.format(dataset.fmt).load(dataset.path)
 
 
 def _counted(df: DataFrame, label: str) -> tuple[DataFrame, Observation]:
