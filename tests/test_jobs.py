@@ -4,27 +4,30 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from ledgerwise.operators.offers import offers_as_known
-from ledgerwise.plans import reports
 from ledgerwise.plans.jobs import SelectionLog, selection_rounds
 from ledgerwise.sources import Dataset, read_dataset
 
 
-def test_selection_report_explains_the_rounds(spark, sf001):
-    found = reports.selection_report(spark, sf001).collect()
-    rounds = reports.selection_rounds(spark, sf001).collect()
+def test_evidence_explains_every_dropped_feature(spark):
+    rng = np.random.default_rng(3)
+    a, b, c = rng.normal(size=(3, 300))
+    b = np.abs(b)
+    table = {"ID": range(300), "A": a, "A2": 2 * a + 0.1 * b, "B": b, "RANK": np.exp(3 * b), "C": c, "BOWL": np.exp(np.abs(c)), "D": 1.0}
+    names, log = [*table][1:], SelectionLog()
+    _, kept = selection_rounds(spark.createDataFrame(pd.DataFrame(table)), names, log=log)
+    steps = dict(log.steps)
+    assert set(steps) == set(names) and [c for c, step in log.steps if step == "kept"] == kept
     for step in ("pearson_080", "pearson_085", "spearman_080", "distance_085"):
-        own = [r for r in found if r.step == step]
-        assert {r.feature for r in own} == {r.feature for r in rounds if r.step == step}
-        assert all(abs(r.value) > int(step[-3:]) / 100 and r.other_feature and r.transform is None for r in own)
-    gone = {r.feature for r in rounds if r.step == "pearson_080"}
-    skews = {r.feature: r for r in found if r.step == "skew"}
-    assert set(skews) == {r.feature for r in rounds} - gone - {"GENDER", "AGE", "INCOME_SPENT_%"}
-    assert all(r.value == 0 for r in found if r.step == "variance")
-    assert len([r for r in found if r.step == "variance"]) < len(skews)
-    assert all((r.transform == "log1p") == (r.value is not None and r.value > 1) for r in skews.values())
+        own = [e for e in log.evidence if e[0] == step]
+        assert {e[1] for e in own} == {c for c in names if steps[c] == step}
+        assert all(abs(e[3]) > int(step[-3:]) / 100 and e[2] and e[4] is None for e in own)
+    assert steps["A2"] == "pearson_080" and "kept" not in (steps["RANK"], steps["A2"])
+    assert {e[1] for e in log.evidence if e[0] == "skew"} == {c for c in names if steps[c] != "pearson_080"}
 
 
 def test_only_constant_features_are_noted(spark):
