@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerwise.llm.graph import components
 from ledgerwise.llm.tokens import Runs, chunks, mix, word_tokens
-from ledgerwise.llm.storage import written
+from ledgerwise.llm.storage import among, discard, written
 
 #: Words in a shingle, and the least similarity of near duplicates.
 SHINGLE, SIMILAR = 5, 0.8
@@ -251,21 +251,25 @@ def _classed(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     members = written(members.join(leaders, "_bucket").where("_unit != _lead._unit"))
 
     def linked(pairs: DataFrame) -> DataFrame:
-        side = lambda s: rows.select(F.col("_unit").alias(s), F.col("_doc").alias(f"doc_{s}"),
+        near = among(rows, pairs.select(F.explode(F.array("a", "b")).alias("_unit")), "_unit")
+        side = lambda s: near.select(F.col("_unit").alias(s), F.col("_doc").alias(f"doc_{s}"),
                                      F.col("_text").alias(f"_text_{s}"))
-        # few pairs are left, which Spark then sends to the texts
-        return written(pairs.join(side("a"), ["a", "doc_a"]).join(side("b"), ["b", "doc_b"])
-                       .select("a", "b", "_text_a", "_text_b").mapInArrow(_compared, "a long, b long"))
+        found = written(pairs.join(side("a"), ["a", "doc_a"]).join(side("b"), ["b", "doc_b"])
+                        .select("a", "b", "_text_a", "_text_b").mapInArrow(_compared, "a long, b long"))
+        discard(pairs)
+        return found
 
     signed = lambda s: texts.select(F.col("_unit").alias(s), F.col("_signature").alias(f"_signature_{s}"))
     pair = "a long, doc_a long, b long, doc_b long"
     roots = components(linked(written(_close(members).join(signed("a"), "a").join(signed("b"), "b")
                                       .mapInArrow(_plausible, pair))))
+    discard(texts)
     classed = _moved(numbers.withColumn("_root", F.col("_unit")), roots)
-    members = _open(members.drop("_lead").withColumn("_root", F.col("_unit")), roots)
+    met, members = members, _open(members.drop("_lead").withColumn("_root", F.col("_unit")), roots)
+    discard(met)
     by_hash = Window.partitionBy("_bucket").orderBy("_unit")
-    fine = written(rows.join(members.select("_unit", "_doc").distinct(), ["_unit", "_doc"]).mapInArrow(
-        _fine, "_unit long, _signature binary").dropDuplicates(["_unit"]))
+    fine = written(among(rows, members, "_unit").join(members.select("_unit", "_doc").distinct(), ["_unit", "_doc"])
+                   .mapInArrow(_fine, "_unit long, _signature binary").dropDuplicates(["_unit"]))
     cell, blocks = ["_bucket", "_block", "_leaders"], 1
     while not members.isEmpty():
         leaders = written(members.withColumn("_turn", F.row_number().over(by_hash)).where(F.col("_turn") <= LEADERS * blocks))
@@ -282,8 +286,11 @@ def _classed(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
         roots = components(found.join(root("a"), "a").join(root("b"), "b")
                            .select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
         classed = _moved(classed, roots)
-        members = _open(members.join(leaders.select("_bucket", "_unit"), ["_bucket", "_unit"], "left_anti").drop("_n"), roots)
+        met, members = members, _open(
+            members.join(leaders.select("_bucket", "_unit"), ["_bucket", "_unit"], "left_anti").drop("_n"), roots)
+        discard(met, leaders)
         blocks *= 2
+    discard(members, fine)
     return classed
 
 

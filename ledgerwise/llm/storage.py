@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerwise.session import ensure_checkpoint_dir
 
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+#: Bits of the map that ``among`` sends to every task (8 MB), and of one row of it.
+MAP_BITS, ROW_BITS = 1 << 26, 1 << 15
 
 
 def written(df: DataFrame) -> DataFrame:
@@ -26,4 +32,30 @@ def written(df: DataFrame) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
+    out = spark.read.schema(df.schema).parquet(path)
+    _FOLDERS[out] = path
+    return out
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove the files of tables that ``written`` returned, once nothing reads them any more."""
+    for table in tables:
+        path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(_FOLDERS.pop(table))
+        path.getFileSystem(table.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
+def among(df: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` whose ``key``, a 64-bit hash, is in ``wanted``, and a few others.
+
+    Put before a join of wide rows with few keys, so that only rows that can
+    match are sent. Every task gets a map of fixed size with one bit for each
+    remainder of a wanted hash. The more hashes are wanted, the more other rows
+    stay (5% at three million); none that is wanted is ever lost.
+    """
+    place = F.pmod(key, F.lit(MAP_BITS))
+    row, bit = F.floor(place / ROW_BITS).cast("int"), F.pmod(key, F.lit(ROW_BITS))
+    bits = (wanted.select(row.alias("_row"), bit.alias("_bit")).groupBy("_row")
+            .agg(F.bitmap_construct_agg("_bit").alias("_map")))
+    byte = F.conv(F.hex(F.substring("_map", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (df.join(F.broadcast(bits), row == F.col("_row"))
+            .where(F.getbit(byte, F.pmod(bit, F.lit(8)).cast("int")) == 1).select(*df.columns))
