@@ -15,10 +15,10 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwise.operators import activity, assemble, bias, clean, income, offers, profile, series
+from ledgerwise.operators import activity, assemble, bias, clean, income, offers, profile, series, targeting
 from ledgerwise.plans import jobs
 from ledgerwise.session import ensure_checkpoint_dir
-from ledgerwise.sources.tables import BankTables, read_bank_tables, write_table
+from ledgerwise.sources.tables import BankTables, read_bank_tables, replace_table, write_table
 from ledgerwise.streaming import features as streams
 
 
@@ -209,14 +209,19 @@ def extended_feature_job(spark: SparkSession, folder: str) -> DataFrame:
                                      layers=_layers("extended_feature_job", folder))
 
 
-def _selection_log(spark: SparkSession, folder: str, name: str) -> tuple[jobs.SelectionLog, list[str]]:
+def _candidates(spark: SparkSession, folder: str, name: str) -> tuple[DataFrame, list[str]]:
+    """The stored consolidated table with gender as a number, and its features."""
     t = _tables(spark, folder)
     prep_customers, prep_txns = jobs.prepare(t.customers, t.transactions)
     layers = _layers(name, folder)
     write_table(jobs.consolidated_table(prep_customers, prep_txns, t.offers),
                 layers.consolidated, layers.fmt)
     encoded = assemble.encode_category(spark.table(layers.consolidated), "GENDER", default=1)
-    cols = [c for c in encoded.columns if c not in jobs.NEVER_CANDIDATES]
+    return encoded, [c for c in encoded.columns if c not in jobs.NEVER_CANDIDATES]
+
+
+def _selection_log(spark: SparkSession, folder: str, name: str) -> tuple[jobs.SelectionLog, list[str]]:
+    encoded, cols = _candidates(spark, folder, name)
     log = jobs.SelectionLog()
     jobs.selection_rounds(encoded, cols, log=log)
     return log, cols
@@ -247,6 +252,34 @@ def offers_as_known(spark: SparkSession, folder: str) -> DataFrame:
     return offers.offers_as_known(t.offers, t.customers, t.transactions)
 
 
+def modelling_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Past offers as a stored table to learn from: filled gaps, balanced weights, later offers held out."""
+    name = _layers("modelling_table", folder).features
+    replace_table(targeting.modelling_table(offers_as_known(spark, folder)), name)
+    return spark.table(name)
+
+
+def customers_to_approach(spark: SparkSession, folder: str) -> DataFrame:
+    """All customers by how likely they are to take an offer now; a second table, ``..._report``, tells how well that works."""
+    t = _tables(spark, folder)
+    name = _layers("customers_to_approach", folder).features
+    replace_table(targeting.customers_to_approach(t.customers, t.transactions, t.offers), name)
+    replace_table(targeting.targeting_report(spark.table(name), t.offers), f"{name}_report")
+    return spark.table(name)
+
+
+def uptake_fairness(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the ranking of customers treats genders alike."""
+    t = _tables(spark, folder)
+    scores = targeting.customers_to_approach(t.customers, t.transactions, t.offers)
+    return targeting.uptake_fairness(scores, t.customers, t.offers)
+
+
+def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each consolidated feature alone tells customers who accepted an offer from the others."""
+    return targeting.feature_importance(*_candidates(spark, folder, "feature_importance"))
+
+
 def class_balance(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return bias.class_balance(t.customers, t.transactions, t.offers)
@@ -380,4 +413,4 @@ def monthly_activity_stream(spark: SparkSession, folder: str) -> DataFrame:
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "annotations", "hashlib", "DataFrame", "SparkSession", "F", "activity", "assemble", "bias",
     "clean", "income", "offers", "profile", "series", "jobs", "ensure_checkpoint_dir",
-    "BankTables", "read_bank_tables", "write_table", "streams"}]
+    "BankTables", "read_bank_tables", "replace_table", "write_table", "streams", "targeting"}]
