@@ -5,6 +5,7 @@ Every repair keeps valid values unchanged and returns one row per input row.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -196,6 +197,54 @@ def impute_balance(txns: DataFrame, leading: str = "pre_movement", key: str = "I
     return scan_ranges(ranges, key, ["_units", "BALANCE"], summary, _joined, fill, txns.schema)
 
 
+#: Incomes that one task holds at once; for each bound it notes a count for every age.
+INCOME_RANGE = 50_000
+
+
+def median_age_within(donors: DataFrame, brackets: DataFrame) -> DataFrame:
+    """Median age of the donors of each bracket ``lower <= INCOME < upper``; brackets without donors are left out.
+
+    Donors and bounds are sorted together by income, and the number of donors
+    of each age is counted along the way.  What a bracket holds is then the
+    count at its upper bound less the one at its lower bound, so brackets may
+    overlap and no donor meets a bracket.  Returns ``lower, upper, median``.
+    """
+    bounds = brackets.select("lower", "upper").distinct()
+    bound = lambda column, sign: bounds.select(
+        F.col(column).alias("x"), F.lit(0).alias("donors"), F.lit(None).cast("int").alias("AGE"), "lower", "upper", F.lit(sign).alias("sign"))
+    none = F.lit(None).cast("double")
+    people = donors.groupBy(F.col("INCOME").alias("x"), F.col("AGE").cast("int").alias("AGE")).agg(F.count("*").alias("donors")).select(
+        "x", "donors", "AGE", none.alias("lower"), none.alias("upper"), F.lit(0).alias("sign"))
+    # All rows are one run; at equal income a bound comes before the donors, whom it doesn't count.
+    rows = bound("lower", -1).unionByName(bound("upper", 1)).unionByName(people).withColumn("run", F.lit(0)).withColumn(
+        "later", F.col("sign") == 0)
+
+    def summary(table: pa.Table, start: int, end: int) -> Counter:
+        part = table.slice(start, end - start)
+        part = part.filter(part.column("AGE").is_valid()).group_by("AGE").aggregate([("donors", "sum")])
+        return Counter(dict(zip(part.column("AGE").to_pylist(), part.column("donors_sum").to_pylist(), strict=True)))
+
+    def count(table: pa.Table, runs: Runs, before: Counter | None, after: Counter | None) -> pa.Table:
+        is_bound = table.column("AGE").is_null().to_numpy()
+        people, bounds = table.filter(pa.array(~is_bound)), table.filter(pa.array(is_bound))
+        before = before or Counter()
+        ages, column = np.unique(np.concatenate((people.column("AGE").to_numpy(), list(before))).astype(np.int32), return_inverse=True)
+        counts = np.zeros((bounds.num_rows + 1, len(ages)), np.int64)
+        np.add.at(counts, (np.cumsum(is_bound)[~is_bound], column[:people.num_rows]), people.column("donors").to_numpy())
+        counts[0, column[people.num_rows:]] += np.array(list(before.values()), np.int64)
+        # Row i holds the donors between bounds i - 1 and i.
+        counts = np.cumsum(counts, axis=0)[:-1]
+        at, age = np.nonzero(counts)
+        sign = bounds.column("sign").to_numpy()
+        return bounds.select(["lower", "upper"]).take(pa.array(at)).append_column("AGE", pa.array(ages[age])).append_column(
+            "n", pa.array(counts[at, age] * sign[at]))
+
+    ranges = sorted_ranges(rows, "run", ["x", "later"], INCOME_RANGE)
+    counted = scan_ranges(ranges, "run", ["AGE", "donors"], summary, Counter.__add__, count, "lower double, upper double, AGE int, n long")
+    return (counted.groupBy("lower", "upper", "AGE").agg(F.sum("n").alias("n")).where("n > 0")
+            .groupBy("lower", "upper").agg(F.percentile("AGE", 0.5, F.col("n")).alias("median")))
+
+
 def impute_age_by_histogram(customers: DataFrame, threshold: int = AGE_THRESHOLD,
                             margin: float = 5000.0) -> DataFrame:
     """Variant of the age repair that uses the female-income histogram.
@@ -212,46 +261,10 @@ def impute_age_by_histogram(customers: DataFrame, threshold: int = AGE_THRESHOLD
     """
     from ledgerwise.operators.profile import female_incomes, histogram, locate_bracket
 
-    cols = customers.columns
-    hist = histogram(female_incomes(customers))
-    brackets = locate_bracket(customers, hist, "INCOME", threshold).select(
-        "ID", "bin", "lower", "upper")
-    donors = (customers.where(F.col("AGE").isNotNull() & (F.col("AGE") != AGE_PLACEHOLDER)
-                              & F.col("INCOME").isNotNull())
-              .groupBy("INCOME", "AGE").agg(F.count(F.lit(1)).alias("_c")))
-    bounds = hist.agg(F.min("lower").alias("lo"), F.max("upper").alias("hi"),
-                      F.count(F.lit(1)).alias("bins")).first()
-    parts = []
-    if bounds["bins"]:
-        lo, hi, bins = F.lit(bounds["lo"]), F.lit(bounds["hi"]), F.lit(bounds["bins"])
-        from ledgerwise.operators.profile import bin_index
-        x = F.col("INCOME")
-        donor_bin = F.when((x >= lo) & (x < hi),
-                           bin_index(x, lo, (hi - lo) / bins, bins).cast("int"))
-        # The half-open rule: a donor on a bin's upper edge belongs to the next bin.
-        by_bin = (donors.withColumn("bin", donor_bin).where(F.col("bin").isNotNull())
-                  .join(F.broadcast(hist.select("bin", "lower", "upper")), on="bin")
-                  .where((x >= F.col("lower")) & (x < F.col("upper")))
-                  .groupBy("bin").agg(F.percentile("AGE", 0.5, F.col("_c")).alias("_median")))
-        parts.append(brackets.where(F.col("bin").isNotNull())
-                     .join(by_bin, on="bin", how="inner").select("ID", "_median"))
-    width = 2.0 * margin
-    outside = brackets.where(F.col("bin").isNull() & F.col("lower").isNotNull()).withColumn(
-        "_bucket", F.explode(F.sequence(F.floor(F.col("lower") / width),
-                                        F.floor(F.col("upper") / width))))
-    keyed = donors.withColumn("_bucket", F.floor(F.col("INCOME") / width))
-    ranged = (outside.join(keyed, on="_bucket")
-              .where((F.col("INCOME") >= F.col("lower")) & (F.col("INCOME") < F.col("upper")))
-              .groupBy("ID").agg(F.percentile("AGE", 0.5, F.col("_c")).alias("_median")))
-    parts.append(ranged)
-    medians = parts[0]
-    for p in parts[1:]:
-        medians = medians.unionByName(p)
-    joined = customers.join(medians, on="ID", how="left")
-    age = (F.when((F.col("AGE") >= threshold) & F.col("_median").isNotNull(),
-                  F.col("_median").cast("double"))
-           .otherwise(F.col("AGE").cast("double")))
-    return joined.withColumn("AGE", age).select(*cols)
+    brackets = locate_bracket(customers, histogram(female_incomes(customers)), "INCOME", threshold, margin).where("lower is not null")
+    donors = customers.where(F.col("AGE").isNotNull() & (F.col("AGE") != AGE_PLACEHOLDER) & F.col("INCOME").isNotNull())
+    medians = brackets.join(small_side(median_age_within(donors, brackets)), ["lower", "upper"]).select("ID", "median")
+    return customers.join(medians, "ID", "left").withColumn("AGE", F.coalesce("median", F.col("AGE").cast("double"))).select(*customers.columns)
 
 
 def age_imputation_compare(customers: DataFrame, threshold: int = AGE_THRESHOLD) -> DataFrame:

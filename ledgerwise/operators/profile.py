@@ -390,32 +390,25 @@ def numeric_histograms(tables: dict[str, DataFrame], exclude: tuple[str, ...] =
 
 
 def locate_bracket(customers: DataFrame, hist: DataFrame, col: str = "INCOME",
-                   threshold: int = 100) -> DataFrame:
+                   threshold: int = 100, margin: float = OUT_OF_RANGE_MARGIN) -> DataFrame:
     """For each ``AGE >= threshold`` row, the histogram bin holding its income.
 
-    Outside the histogram's range the bracket is ``income +/- 5000`` with a
-    NULL bin; a NULL income gives NULLs.  ``hist`` has one row per bin.
+    Outside the histogram's range the bracket is ``income +/- margin`` with a
+    NULL bin; a NULL income gives NULLs.  ``hist`` has one row per bin of equal
+    width, so a bin's edges follow from its number and no bins are joined.
     """
     edges = hist.agg(F.min("lower").alias("lo"), F.max("upper").alias("hi"),
                      F.count(F.lit(1)).alias("bins")).first()
-    outliers = outlier_rows(customers, "AGE", threshold).select("ID", "AGE", col)
-    x = F.col(col)
-    if not edges["bins"]:
-        located = outliers.withColumn("bin", F.lit(None).cast("int"))
-    else:
-        lo, hi, bins = F.lit(edges["lo"]), F.lit(edges["hi"]), F.lit(edges["bins"])
-        width = (hi - lo) / bins
-        inside = (x >= lo) & (x <= hi)
-        located = outliers.withColumn(
-            "bin", F.when(inside, bin_index(x, lo, width, bins).cast("int")))
-    with_bins = located.join(F.broadcast(hist.select(
-        "bin", F.col("lower").alias("_bl"), F.col("upper").alias("_bu"))), on="bin", how="left")
-    return with_bins.select(
-        "ID", "AGE", col, "bin",
-        F.when(F.col("bin").isNotNull(), F.col("_bl"))
-        .when(x.isNotNull(), x - OUT_OF_RANGE_MARGIN).alias("lower"),
-        F.when(F.col("bin").isNotNull(), F.col("_bu"))
-        .when(x.isNotNull(), x + OUT_OF_RANGE_MARGIN).alias("upper"))
+    x, bin_, bins = F.col(col), F.lit(None).cast("int"), F.lit(max(edges["bins"], 1))
+    lo, hi = (F.lit(edges[c]).cast("double") for c in ("lo", "hi"))
+    width = (hi - lo) / bins
+    if edges["bins"]:
+        bin_ = F.when((x >= lo) & (x <= hi), bin_index(x, lo, width, bins).cast("int"))
+    b = F.col("bin")
+    upper = F.when(b == bins - 1, hi).otherwise(lo + (b + 1) * width)
+    return outlier_rows(customers, "AGE", threshold).select("ID", "AGE", col, bin_.alias("bin")).select(
+        "*", F.when(b.isNotNull(), lo + b * width).otherwise(x - margin).alias("lower"),
+        F.when(b.isNotNull(), upper).otherwise(x + margin).alias("upper"))
 
 
 def kernel_density(values: DataFrame, col: str = "value", points: int = 200) -> DataFrame:

@@ -6,6 +6,7 @@ Every customer, offer and transaction row below is made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -175,3 +176,23 @@ def test_calendar_periods_keep_years_apart(spark):
     apart = activity.period_summary(
         activity.enrich_transactions(txns, customers, calendar=True))
     assert merged.count() == 1 and apart.count() == 2
+
+
+def test_ages_from_overlapping_brackets(spark, monkeypatch):
+    """Medians over sorted incomes equal those of each bracket's own donors, also when ranges are tiny."""
+    monkeypatch.setattr(clean, "INCOME_RANGE", 7)
+    people = [(i, (i * 37) % 50 * 100.0, 20 + (i * 13) % 60) for i in range(200)]
+    wanted = [(0.0, 500.0), (400.0, 2600.0), (500.0, 600.0), (550.0, 580.0), (-900.0, 9000.0), (4900.0, 4900.0)]
+    found = clean.median_age_within(spark.createDataFrame(people, "ID long, INCOME double, AGE int"),
+                                    spark.createDataFrame([*wanted, wanted[0]], "lower double, upper double")).collect()
+    ages = {b: [a for _, x, a in people if b[0] <= x < b[1]] for b in wanted}
+    assert {(r["lower"], r["upper"]): r["median"] for r in found} == {b: statistics.median(a) for b, a in ages.items() if a}
+
+
+def test_implausible_ages_by_histogram_bin(spark):
+    """Women earn 0 to 400, in two bins; incomes beyond take donors within the margin."""
+    rows = [(1, "F", 20, 0.0), (2, "F", 30, 100.0), (3, "F", 40, 400.0), (4, "M", 50, 120.0), (5, "M", 2147483647, 110.0),
+            (6, "M", 150, 9000.0), (7, "F", 2147483647, None), (8, None, None, 50.0), (9, "M", 200, 90000.0), (10, "M", 60, 8000.0)]
+    customers = spark.createDataFrame(rows, "ID long, GENDER string, AGE int, INCOME double")
+    found = {r["ID"]: r["AGE"] for r in clean.impute_age_by_histogram(customers).collect()}
+    assert found == {1: 20, 2: 30, 3: 40, 4: 50, 5: 30, 6: 105, 7: 2147483647, 8: None, 9: 200, 10: 60}
