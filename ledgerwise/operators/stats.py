@@ -4,8 +4,8 @@ correlation, distance correlation, skewness and variance.
 Pairwise statistics use the rows where both features are present.  They are
 computed for all pairs in one job: each task reduces its rows to per-pair
 moment sums (numpy inside the task), and Spark adds the sums up by pair.
-Ranks come from a distributed sort, and distance correlation from an
-``n log n`` dyadic decomposition, so no step gathers a column in one task.
+Ranks come from a distributed sort, and distance correlation from blocks of
+bounded size that are merged, so no step gathers a column in one task.
 """
 
 from __future__ import annotations
@@ -14,11 +14,14 @@ import itertools
 import math
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from ledgerwise.functions.exprs import null_if_nan, student_t_two_sided_p
+from ledgerwise.operators.ledger import Runs, scan_ranges, sorted_ranges
 from ledgerwise.operators.skew import small_side, split_left_join
 from ledgerwise.session import materialize
 
@@ -224,6 +227,26 @@ def _nullable(df: DataFrame, cols: list[str]) -> set[str]:
     return {c for i, c in enumerate(cols) if row[f"n{i}"]}
 
 
+def _by_partner(base: DataFrame, cols: list[str], key: str) -> tuple[DataFrame, list[tuple[str, str]], list[tuple[int, int]]]:
+    """Values of each feature over the rows that it shares with its partners.
+
+    A feature is listed once over all its rows (``_g``, ``key``, ``_v``) and
+    once more for every partner with gaps.  Also returns all pairs of names in
+    alphabetical order, and the two numbers ``_g`` that hold each pair's values.
+    """
+    nullable = _nullable(base, cols)
+    names = list(itertools.combinations(sorted(cols), 2))
+    sides = [((a, b if b in nullable else ""), (b, a if a in nullable else "")) for a, b in names]
+    number = {side: i for i, side in enumerate(sorted({side for pair in sides for side in pair}))}
+    entries = []
+    for (feature, partner), i in number.items():
+        shared = F.when(F.col(partner).isNotNull(), F.col(feature)) if partner else F.col(feature)
+        entries.append(F.struct(F.lit(i).alias("_g"), shared.alias("_v")))
+    # One scan: every row gives its value once to each list that it belongs to.
+    long = explode_entries(base, [key], entries).select(key, "_e._g", "_e._v").where(F.col("_v").isNotNull())
+    return long, names, [(number[a], number[b]) for a, b in sides]
+
+
 def spearman_pairs(df: DataFrame, cols: list[str], key: str = "ID") -> DataFrame:
     """Spearman rho and two-sided p-value for each pair with ``feature_1 < feature_2`` by name.
 
@@ -234,34 +257,16 @@ def spearman_pairs(df: DataFrame, cols: list[str], key: str = "ID") -> DataFrame
     uses Student's t with ``n - 2`` degrees of freedom and is 0 at ``|rho| = 1``.
     Ordered by rho, highest first.
     """
-    nullable = _nullable(df, cols)
-    names = sorted(cols)
-    pairs_by_name = [(a, b) for a, b in itertools.combinations(names, 2)]
-
-    def ctx(feature: str, partner: str) -> str:
-        return partner if partner in nullable else ""
-
-    needed = sorted({(a, ctx(a, b)) for a, b in pairs_by_name}
-                    | {(b, ctx(b, a)) for a, b in pairs_by_name})
     base = df.select(key, *[null_if_nan(F.col(c).cast("double")).alias(c) for c in cols])
-    entries = []
-    for i, (feat, partner) in enumerate(needed):
-        cond = F.col(feat).isNotNull()
-        if partner:
-            cond = cond & F.col(partner).isNotNull()
-        entries.append(F.struct(F.lit(i).alias("_g"), F.when(cond, F.col(feat)).alias("_v")))
-    # One scan: every row emits its value once per ranking it takes part in.
-    long = (explode_entries(base, [key], entries)
-            .select(key, "_e._g", "_e._v").where(F.col("_v").isNotNull()))
+    long, pairs_by_name, pairs = _by_partner(base, cols, key)
     ranked = average_ranks(long, "_g", "_v")
     sizes = ranked.groupBy("_g").agg(F.count(F.lit(1)).alias("_n"))
     centred = (ranked.join(F.broadcast(sizes), on="_g")
                .select(key, "_g", (F.col("_rank") - (F.col("_n") + 1) / 2.0).alias("_r")))
-    wide = centred.groupBy(key).pivot("_g", list(range(len(needed)))).agg(F.first("_r"))
-    rank_cols = [f"_r{i}" for i in range(len(needed))]
-    wide = wide.select(key, *[F.col(str(i)).alias(rank_cols[i]) for i in range(len(needed))])
-    index = {k: i for i, k in enumerate(needed)}
-    pairs = [(index[(a, ctx(a, b))], index[(b, ctx(b, a))]) for a, b in pairs_by_name]
+    rankings = range(1 + max((g for pair in pairs for g in pair), default=0))
+    rank_cols = [f"_r{i}" for i in rankings]
+    wide = centred.groupBy(key).pivot("_g", list(rankings)).agg(F.first("_r"))
+    wide = wide.select(key, *[F.col(str(i)).alias(rank_cols[i]) for i in rankings])
     moments = pair_moments(wide, rank_cols, pairs)
     table = _pair_table(df, pairs_by_name)
     out = (table.join(moments, on="pair", how="left")
@@ -304,244 +309,141 @@ def zero_variance(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.agg(F.array(*row).alias("_a")).select(F.explode("_a").alias("_s")).select("_s.*")
 
 
-def _dyadic_cross(pts: DataFrame, levels: int, bucket_bits: int) -> DataFrame:
-    """Sum over pairs with ``x_i < x_j`` and ``y_i > y_j`` of ``(x_j - x_i)(y_i - y_j)``, per pair.
+def _crossings_between_blocks(pts: DataFrame, levels: int, bits: int) -> DataFrame:
+    """The part of :func:`_crossings` whose two rows lie in different blocks of ``2^bits`` x-ranks, per pair.
 
     ``pts`` has ``pair, r, s, x, y`` with distinct 0-based x-ranks ``r`` and
-    y-ranks ``s``.  At level ``l`` rows are grouped by ``r >> (l + 1)``; the
-    lower half (side 0) and upper half (side 1) of each group are compared,
-    so every pair of rows meets at exactly one level.  For a side-1 row the
-    side-0 rows with larger ``y`` come from running sums in descending ``y``
-    order.  Groups of at most ``2^bucket_bits`` rows are one window
-    partition; larger groups (the top levels) are cut into ``y``-rank
-    buckets, with running sums inside a bucket plus the totals of the
-    buckets above, so no level puts a whole column in one task.
+    y-ranks ``s``.  At each level neighbouring stretches of x-ranks are merged
+    two by two, so every two rows meet at exactly one of the ``levels``.  A row of the
+    upper stretch needs sums over the lower stretch's rows with larger ``y``:
+    running sums inside its bucket of ``2^bits`` y-ranks plus the totals of
+    the buckets above, so no task holds more than a bucket.
     """
-    small_levels = [lv for lv in range(levels) if lv + 1 <= bucket_bits]
-    large_levels = [lv for lv in range(levels) if lv + 1 > bucket_bits]
     x, y = F.col("x"), F.col("y")
-
-    def exploded(lv_list: list[int]) -> DataFrame:
-        rows = pts.select("pair", "s", "x", "y", "r",
-                          F.explode(F.array(*[F.lit(v) for v in lv_list])).alias("_l"))
-        zero = F.call_function("shiftright", F.col("r"), F.col("_l")).bitwiseAND(F.lit(1)) == 0
-        return rows.select(
-            "pair", "s", "x", "y", "_l",
-            F.call_function("shiftright", F.col("r"), F.col("_l") + 1).alias("_blk"),
-            zero.alias("_zero"),
-            F.when(zero, F.lit(1.0)).otherwise(F.lit(0.0)).alias("_c"),
-            F.when(zero, x).otherwise(F.lit(0.0)).alias("_sx"),
-            F.when(zero, y).otherwise(F.lit(0.0)).alias("_sy"),
-            F.when(zero, x * y).otherwise(F.lit(0.0)).alias("_sxy"))
-
-    meas = ["_c", "_sx", "_sy", "_sxy"]
-
-    def term(tot: dict) -> Column:
-        return x * tot["_sy"] - x * y * tot["_c"] - tot["_sxy"] + y * tot["_sx"]
-
-    parts = []
-    grp = ["pair", "_l", "_blk"]
-    if small_levels:
-        rows = exploded(small_levels)
-        w = Window.partitionBy(*grp).orderBy(F.desc("s")).rowsBetween(
-            Window.unboundedPreceding, -1)
-        summed = rows.select("pair", "x", "y", "_zero",
-                             *[F.coalesce(F.sum(m).over(w), F.lit(0.0)).alias(m) for m in meas])
-        tot = {m: F.col(m) for m in meas}
-        parts.append(summed.where(~F.col("_zero")).groupBy("pair")
-                     .agg(F.sum(term(tot)).alias("_disc")))
-    if large_levels:
-        rows = exploded(large_levels).withColumn("_yb", F.shiftright(F.col("s"), bucket_bits))
-        inner = (Window.partitionBy(*grp, "_yb").orderBy(F.desc("s"))
-                 .rowsBetween(Window.unboundedPreceding, -1))
-        rows = rows.select("*", *[F.coalesce(F.sum(m).over(inner), F.lit(0.0)).alias(m + "_in")
-                                  for m in meas])
-        buckets = rows.groupBy(*grp, "_yb").agg(*[F.sum(m).alias(m + "_b") for m in meas])
-        above = (Window.partitionBy(*grp).orderBy(F.desc("_yb"))
-                 .rowsBetween(Window.unboundedPreceding, -1))
-        buckets = buckets.select(*grp, "_yb", *[
-            F.coalesce(F.sum(m + "_b").over(above), F.lit(0.0)).alias(m + "_up") for m in meas])
-        ones = rows.where(~F.col("_zero")).join(buckets, on=[*grp, "_yb"])
-        tot = {m: F.col(m + "_in") + F.col(m + "_up") for m in meas}
-        parts.append(ones.groupBy("pair").agg(F.sum(term(tot)).alias("_disc")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.groupBy("pair").agg(F.sum("_disc").alias("_disc"))
-
-
-# Pairs with at most this many rows are computed inside one task each (the
-# rows of a pair then take at most a few tens of megabytes); larger pairs use
-# the distributed dyadic decomposition.
-LOCAL_PAIR_ROWS = 1_000_000
-DCOR_SCHEMA = "pair long, n long, vxy double, vxx double, vyy double, const boolean"
-
-
-def _pair_dcov_fn():
-    """The per-pair computation, built as a closure so that tasks receive its
-    code by value and need nothing but NumPy and pandas."""
-    import numpy as np
-    import pandas as pd
-
-    def cumsum_before(values, groups):
-        # Running sums before each element, restarting in every group.
-        return pd.Series(values).groupby(groups, sort=False).cumsum().to_numpy() - values
-
-    def pair_dcov(pdf):
-        # Biased distance covariances of one pair's rows, in n log n: row sums
-        # from sorted prefix sums, and the discordant part of the cross term
-        # from dyadic levels over x-ranks with running sums in descending y order.
-        x = pdf["x"].to_numpy(dtype=float)
-        y = pdf["y"].to_numpy(dtype=float)
-        n = x.size
-        const = bool(x.min() == x.max() or y.min() == y.max())
-        x = x - x.mean()
-        y = y - y.mean()
-        ranks = np.arange(1, n + 1, dtype=float)
-
-        def rowsums(v):
-            order = np.argsort(v, kind="mergesort")
-            sv = v[order]
-            out = np.empty(n)
-            out[order] = (2 * ranks - n) * sv + sv.sum() - 2 * np.cumsum(sv)
-            return out
-
-        a, b = rowsums(x), rowsums(y)
-        r = np.empty(n, dtype=np.int64)
-        r[np.lexsort((y, x))] = np.arange(n)
-        s = np.empty(n, dtype=np.int64)
-        s[np.lexsort((x, y))] = np.arange(n)
-        disc = 0.0
-        for level in range(max(1, int(np.ceil(np.log2(max(n, 2)))))):
-            blk = r >> (level + 1)
-            order = np.lexsort((-s, blk))
-            ob, zero = blk[order], ((r[order] >> level) & 1) == 0
-            xs, ys = x[order], y[order]
-            c = cumsum_before(zero.astype(float), ob)
-            sx = cumsum_before(np.where(zero, xs, 0.0), ob)
-            sy = cumsum_before(np.where(zero, ys, 0.0), ob)
-            sxy = cumsum_before(np.where(zero, xs * ys, 0.0), ob)
-            term = xs * sy - xs * ys * c - sxy + ys * sx
-            disc += float(term[~zero].sum())
-        cross = 2.0 * ((n * float((x * y).sum()) - x.sum() * y.sum()) + 2.0 * disc)
-        sxx = 2.0 * n * float((x * x).sum()) - 2.0 * x.sum() ** 2
-        syy = 2.0 * n * float((y * y).sum()) - 2.0 * y.sum() ** 2
-
-        def dcov(total, ab, sa, sb):
-            return total / n ** 2 - 2.0 * ab / n ** 3 + sa * sb / n ** 4
-
-        return pd.DataFrame({
-            "pair": [int(pdf["pair"].iloc[0])], "n": [n],
-            "vxy": [dcov(cross, float((a * b).sum()), a.sum(), b.sum())],
-            "vxx": [dcov(sxx, float((a * a).sum()), a.sum(), a.sum())],
-            "vyy": [dcov(syy, float((b * b).sum()), b.sum(), b.sum())],
-            "const": [const]})
-
-    return pair_dcov
-
-
-def distance_correlation(df: DataFrame, cols: list[str], key: str = "ID",
-                         bucket_bits: int = 16,
-                         local_pair_rows: int = LOCAL_PAIR_ROWS) -> DataFrame:
+    rows = pts.select("pair", "s", "x", "y", "r", F.explode(F.array(*[F.lit(bits + i) for i in range(levels)])).alias("_l"))
+    stretch = F.call_function("shiftright", F.col("r"), F.col("_l"))
+    sums = {"_c": F.lit(1.0), "_sx": x, "_sy": y, "_sxy": x * y}
+    rows = rows.select(
+        "pair", "s", "x", "y", "_l", F.shiftright(stretch, 1).alias("_blk"), F.shiftright("s", bits).alias("_yb"),
+        (stretch.bitwiseAND(F.lit(1)) == 0).alias("_low")).withColumns(
+        {m: F.when(F.col("_low"), v).otherwise(F.lit(0.0)) for m, v in sums.items()})
+    merged = ["pair", "_l", "_blk"]
+    earlier = lambda keys, order: Window.partitionBy(*keys).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
+    before = lambda m, w: F.coalesce(F.sum(m).over(w), F.lit(0.0))
+    buckets = rows.groupBy(*merged, "_yb").agg(*[F.sum(m).alias(m) for m in sums])
+    buckets = buckets.select(*merged, "_yb", *[before(m, earlier(merged, "_yb")).alias(m + "_up") for m in sums])
+    inside = earlier([*merged, "_yb"], "s")
+    upper = (rows.select(*merged, "_yb", "_low", "x", "y", *[before(m, inside).alias(m) for m in sums])
+             .where(~F.col("_low")).join(buckets, on=[*merged, "_yb"]))
+    c, sx, sy, sxy = (F.col(m) + F.col(m + "_up") for m in sums)
+    return upper.groupBy("pair").agg(F.sum(x * sy - x * y * c - sxy + y * sx).alias("crossed"))
+
+
+def _crossings(x: np.ndarray, y: np.ndarray) -> float:
+    """Sum of ``(x_j - x_i)(y_i - y_j)`` over rows with ``x_i < x_j`` and ``y_i > y_j``; rows come sorted by ``x``."""
+    falling, place, total = np.argsort(-y, kind="stable"), np.arange(len(x)), 0.0
+    for level in range((len(x) - 1).bit_length()):
+        order = falling[np.argsort(falling >> (level + 1), kind="stable")]
+        low = (order >> level) & 1 == 0
+        start = (place >> (level + 1) << (level + 1))[~low]
+        xs, ys = x[order], y[order]
+
+        def above(values: np.ndarray) -> np.ndarray:
+            sums = np.concatenate(([0.0], np.cumsum(np.where(low, values, 0.0))))
+            return sums[:-1][~low] - sums[start]
+
+        xh, yh = xs[~low], ys[~low]
+        total += float((xh * above(ys) - xh * yh * above(np.ones(len(x))) - above(xs * ys) + yh * above(xs)).sum())
+    return total
+
+
+def _block_sums(block: pd.DataFrame) -> pd.DataFrame:
+    """What one block of consecutive x-ranks of a pair adds to the pair's sums."""
+    block = block.sort_values("r")
+    x, y = block["x"].to_numpy(), block["y"].to_numpy()
+    return pd.DataFrame({"pair": block["pair"].iloc[:1], "crossed": _crossings(x, y), "xy": x @ y,
+                         "ab": block["a"].to_numpy() @ block["b"].to_numpy()})
+
+
+def _distance_sums(long: DataFrame, group: str, value: str) -> DataFrame:
+    """Add each row's 0-based rank ``r`` in its group and ``a``, the sum of its distances to all rows of the group."""
+    kept = long.columns
+
+    def summary(table: pa.Table, start: int, end: int) -> tuple[int, float]:
+        return end - start, float(table.column(value).to_numpy()[start:end].sum())
+
+    def place(table: pa.Table, runs: Runs, before: tuple[int, float] | None, after: tuple[int, float] | None) -> pa.Table:
+        x = table.column(value).to_numpy()
+        r = np.arange(len(x)) - runs.starts[runs.owner]
+        through = np.concatenate([np.cumsum(x[s:e]) for s, e in zip(runs.starts, runs.ends, strict=True)])
+        n, total = runs.ends - runs.starts, through[runs.ends - 1]
+        if before:
+            r[:runs.ends[0]] += before[0]
+            through[:runs.ends[0]] += before[1]
+            n[0], total[0] = n[0] + before[0], total[0] + before[1]
+        if after:
+            n[-1], total[-1] = n[-1] + after[0], total[-1] + after[1]
+        a = (2 * (r + 1) - n[runs.owner]) * x + total[runs.owner] - 2 * through
+        return table.select(kept).append_column("r", pa.array(r)).append_column("a", pa.array(a))
+
+    schema = StructType([*long.schema.fields, StructField("r", LongType()), StructField("a", DoubleType())])
+    return scan_ranges(sorted_ranges(long, group, [value]), group, [value], summary,
+                       lambda a, b: (a[0] + b[0], a[1] + b[1]), place, schema)
+
+
+#: Rows of a pair that one task compares are at most two to this power.
+BLOCK_BITS = 17
+
+
+def distance_correlation(df: DataFrame, cols: list[str], key: str = "ID", block_bits: int = BLOCK_BITS) -> DataFrame:
     """Distance correlation (biased estimator) for each pair with ``feature_1 < feature_2``.
 
-    Over the rows where both are present.  With ``a_i = sum_j |x_i - x_j|``
-    from prefix sums in ``x`` order, ``sum_ij |x_i - x_j||y_i - y_j|`` is the
-    product sum minus twice the discordant part, which the dyadic
-    decomposition computes in ``n log n``.  0 when either feature is
-    constant, NULL without rows; ``above_half`` flags ``dcor > 0.5``.
-    Ordered by dcor, highest first.  When every pair has at most
-    ``local_pair_rows`` rows (checked first) each pair is computed in one
-    task; otherwise the decomposition runs as distributed windows.
+    Over the rows where both are present.  0 when either feature is constant,
+    NULL without rows; ``above_half`` flags ``dcor > 0.5``.  Ordered by dcor,
+    highest first.
+
+    Each feature is sorted once, and once more for every partner with gaps,
+    which gives the sums of distances ``a_i = sum_j |x_i - x_j|``.  The sum of
+    ``|x_i - x_j||y_i - y_j|`` is the plain product sum plus twice the part of
+    rows whose order differs between the features.  That part is computed in
+    blocks of ``2^block_bits`` rows, which are then merged two by two, in
+    ``n log n`` altogether; no task ever holds more than a block.
     """
-    names = sorted(cols)
-    pairs_by_name = list(itertools.combinations(names, 2))
     means = column_means(df, cols)
-    base = df.select(key, *[(null_if_nan(F.col(c).cast("double")) - F.lit(means[c])).alias(c)
-                            for c in cols])
-    entries = [F.struct(F.lit(i).cast("long").alias("pair"), F.col(a).alias("x"),
-                        F.col(b).alias("y")) for i, (a, b) in enumerate(pairs_by_name)]
-    pts = (explode_entries(base, [key], entries)
-           .select("_e.pair", key, "_e.x", "_e.y")
-           .where(F.col("x").isNotNull() & F.col("y").isNotNull()))
-    pts = materialize(pts)
-    largest = pts.groupBy("pair").count().agg(F.max("count")).first()[0] or 0
-    if largest <= local_pair_rows:
-        # Every pair is small enough for one task: shuffle the rows by pair and
-        # run the same decomposition vectorised per pair.
-        moments = pts.select("pair", "x", "y").groupBy("pair").applyInPandas(
-            _pair_dcov_fn(), DCOR_SCHEMA)
-        vxy, vxx, vyy = F.col("vxy"), F.col("vxx"), F.col("vyy")
-        dcor = (F.when(F.col("const") | (vxx <= 0) | (vyy <= 0), F.lit(0.0))
-                .otherwise(F.sqrt(F.greatest(vxy, F.lit(0.0)) / F.sqrt(vxx * vyy))))
-        table = _pair_table(df, pairs_by_name)
-        return (table.join(moments.select("pair", "n", dcor.alias("dcor")), on="pair",
-                           how="left")
-                .select("feature_1", "feature_2",
-                        F.coalesce("n", F.lit(0).cast("long")).alias("n"),
-                        "dcor", (F.col("dcor") > 0.5).alias("above_half"))
-                .orderBy(F.desc_nulls_last("dcor"), "feature_1", "feature_2"))
-
-    def positions(value: str, other: str, rank_name: str, prefix_name: str) -> DataFrame:
-        """0-based rank and running sum of ``value`` within each pair, in a
-        range-partitioned sort; running sums restart at every pair so that no
-        sum mixes values of different pairs."""
-        ordered = materialize(pts.select("pair", key, value, other)
-                              .orderBy("pair", value, other, key)
-                              .withColumn("_part", F.spark_partition_id()))
-        totals = ordered.groupBy("pair", "_part").agg(F.count(F.lit(1)).alias("_t"),
-                                                      F.sum(value).alias("_v"))
-        before = (Window.partitionBy("pair").orderBy("_part")
-                  .rowsBetween(Window.unboundedPreceding, -1))
-        offsets = totals.select(
-            "pair", "_part", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_ot"),
-            F.coalesce(F.sum("_v").over(before), F.lit(0.0)).alias("_ov"))
-        within = (Window.partitionBy("_part", "pair").orderBy(value, other, key)
-                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        return (ordered.select("*", F.count(F.lit(1)).over(within).alias("_k"),
-                               F.sum(value).over(within).alias("_p"))
-                .join(F.broadcast(offsets), on=["pair", "_part"])
-                .select("pair", key, (F.col("_ot") + F.col("_k") - 1).alias(rank_name),
-                        (F.col("_ov") + F.col("_p")).alias(prefix_name)))
-
-    rx = positions("x", "y", "r", "_px")
-    ry = positions("y", "x", "s", "_py")
-    joined = pts.join(rx, on=["pair", key]).join(ry, on=["pair", key])
-    sums = pts.groupBy("pair").agg(F.count(F.lit(1)).alias("n"), F.sum("x").alias("_sx"),
-                                   F.sum("y").alias("_sy"), F.sum(F.col("x") * F.col("x")).alias("_sxx"),
-                                   F.sum(F.col("y") * F.col("y")).alias("_syy"),
-                                   F.sum(F.col("x") * F.col("y")).alias("_sxy"),
-                                   (F.min("x") == F.max("x")).alias("_cx"),
-                                   (F.min("y") == F.max("y")).alias("_cy"))
-    # Row sums of |x_i - x_j| from the 1-based rank k and the prefix sum through it.
-    with_sums = joined.join(F.broadcast(sums), on="pair")
-    k1, k2 = F.col("r") + 1, F.col("s") + 1
-    nn = F.col("n").cast("double")
-    a = (2 * k1 - nn) * F.col("x") + F.col("_sx") - 2 * F.col("_px")
-    b = (2 * k2 - nn) * F.col("y") + F.col("_sy") - 2 * F.col("_py")
-    rowsums = with_sums.groupBy("pair").agg(
-        F.sum(a * b).alias("_ab"), F.sum(a * a).alias("_aa"), F.sum(b * b).alias("_bb"),
-        F.sum(a).alias("_a"), F.sum(b).alias("_b"))
-    max_n = sums.agg(F.max("n")).first()[0] or 0
-    levels = max(1, int(math.ceil(math.log2(max(max_n, 2)))))
-    disc = _dyadic_cross(joined.select("pair", "r", "s", "x", "y"), levels, bucket_bits)
-    stats = sums.join(rowsums, on="pair").join(disc, on="pair", how="left")
-    n = F.col("n").cast("double")
-    cross = F.lit(2.0) * ((n * F.col("_sxy") - F.col("_sx") * F.col("_sy"))
-                          + 2 * F.coalesce(F.col("_disc"), F.lit(0.0)))
-    sxx_all = 2 * n * F.col("_sxx") - 2 * F.col("_sx") * F.col("_sx")
-    syy_all = 2 * n * F.col("_syy") - 2 * F.col("_sy") * F.col("_sy")
-
-    def dcov(s_all: Column, ab: Column, sa: Column, sb: Column) -> Column:
-        return s_all / (n * n) - 2 * ab / (n * n * n) + sa * sb / (n * n * n * n)
-
-    vxy = dcov(cross, F.col("_ab"), F.col("_a"), F.col("_b"))
-    vxx = dcov(sxx_all, F.col("_aa"), F.col("_a"), F.col("_a"))
-    vyy = dcov(syy_all, F.col("_bb"), F.col("_b"), F.col("_b"))
-    dcor = (F.when(F.col("_cx") | F.col("_cy") | (vxx <= 0) | (vyy <= 0), F.lit(0.0))
-            .otherwise(F.sqrt(F.greatest(vxy, F.lit(0.0)) / F.sqrt(vxx * vyy))))
-    table = _pair_table(df, pairs_by_name)
-    return (table.join(stats.select("pair", "n", dcor.alias("dcor")), on="pair", how="left")
-            .select("feature_1", "feature_2", F.coalesce("n", F.lit(0).cast("long")).alias("n"),
-                    "dcor", (F.col("dcor") > 0.5).alias("above_half"))
-            .orderBy(F.desc_nulls_last("dcor"), "feature_1", "feature_2"))
+    base = df.select(key, *[(null_if_nan(F.col(c).cast("double")) - F.lit(means[c])).alias(c) for c in cols])
+    long, names, sides = _by_partner(base, cols, key)
+    placed = materialize(_distance_sums(long, "_g", "_v"))
+    groups = placed.groupBy("_g").agg(  # one row per feature and partner with gaps
+        F.count("*").alias("n"), F.sum("_v").alias("x"), F.sum(F.col("_v") * F.col("_v")).alias("xx"), F.sum("a").alias("a"),
+        F.sum(F.col("a") * F.col("a")).alias("aa"), (F.min("_v") == F.max("_v")).alias("constant")).collect()
+    groups = {g["_g"]: g for g in groups}
+    wide = materialize(placed.groupBy(key).pivot("_g", list(range(1 + max(g for s in sides for g in s)))).agg(
+        F.first(F.struct("_v", "r", "a"))))
+    entries = [F.struct(F.lit(i).cast("long").alias("pair"), F.col(f"{g}._v").alias("x"), F.col(f"{h}._v").alias("y"),
+                        F.col(f"{g}.r").alias("r"), F.col(f"{h}.r").alias("s"), F.col(f"{g}.a").alias("a"), F.col(f"{h}.a").alias("b"))
+               for i, (g, h) in enumerate(sides)]
+    pts = explode_entries(wide, [key], entries).select("_e.*").where("x is not null and y is not null")
+    found = pts.groupBy("pair", F.shiftright("r", block_bits).alias("_block")).applyInPandas(
+        _block_sums, "pair long, crossed double, xy double, ab double")
+    blocks = (max((g["n"] for g in groups.values()), default=1) - 1) >> block_bits
+    if blocks:
+        between = _crossings_between_blocks(pts, blocks.bit_length(), block_bits)
+        found = found.unionByName(between.withColumns({"xy": F.lit(0.0), "ab": F.lit(0.0)}))
+    sums = {r["pair"]: r for r in found.groupBy("pair").agg(*[F.sum(c).alias(c) for c in ("crossed", "xy", "ab")]).collect()}  # one row per pair
+
+    def covariance(n: int, products: float, ab: float, a: float, b: float) -> float:
+        return products / n ** 2 - 2 * ab / n ** 3 + a * b / n ** 4
+
+    rows = []
+    for i, ((first, second), (g, h)) in enumerate(zip(names, sides, strict=True)):
+        if i not in sums:
+            rows.append((first, second, 0, None))
+            continue
+        s, x, y = sums[i], groups[g], groups[h]
+        n = x["n"]
+        xy = covariance(n, 2 * (n * s["xy"] - x["x"] * y["x"] + 2 * s["crossed"]), s["ab"], x["a"], y["a"])
+        own = [covariance(n, 2 * (n * v["xx"] - v["x"] ** 2), v["aa"], v["a"], v["a"]) for v in (x, y)]
+        flat = x["constant"] or y["constant"] or min(own) <= 0
+        rows.append((first, second, n, 0.0 if flat else math.sqrt(max(xy, 0.0) / math.sqrt(own[0] * own[1]))))
+    return (df.sparkSession.createDataFrame(rows, "feature_1 string, feature_2 string, n long, dcor double")
+            .withColumn("above_half", F.col("dcor") > 0.5).orderBy(F.desc_nulls_last("dcor"), "feature_1", "feature_2"))

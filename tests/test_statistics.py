@@ -71,11 +71,10 @@ def test_spearman_matches_pandas(table):
             assert 0 <= r.p_value <= 1
 
 
-@pytest.mark.parametrize("local_rows", [0, 1_000_000])
-def test_distance_correlation_matches_definition(table, local_rows):
+@pytest.mark.parametrize("block_bits", [3, 17])
+def test_distance_correlation_matches_definition(table, block_bits):
     frame, sdf = table
-    for r in stats.distance_correlation(sdf, COLS, bucket_bits=3,
-                                        local_pair_rows=local_rows).collect():
+    for r in stats.distance_correlation(sdf, COLS, block_bits=block_bits).collect():
         sub = frame[[r.feature_1, r.feature_2]].dropna()
         want = _brute_dcor(sub.iloc[:, 0].to_numpy(), sub.iloc[:, 1].to_numpy())
         assert r.dcor == pytest.approx(want, abs=1e-9)
