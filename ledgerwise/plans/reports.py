@@ -4,8 +4,8 @@ Every function takes ``(spark, folder)``, reads ``bank_customers``,
 ``bank_transactions`` and ``loan_offers`` from the folder (checking their
 declared schemas) and returns the report as a DataFrame.  Jobs that write
 tables write them to the session's current catalog database; folders and
-streaming results go under the session's warehouse directory, and
-streaming checkpoints under its checkpoint directory.
+streaming results go under the session's warehouse directory, with the
+progress of each stream beside its result.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from ledgerwise.operators import activity, assemble, bias, clean, income, offers, profile, series, targeting
 from ledgerwise.plans import jobs
-from ledgerwise.session import ensure_checkpoint_dir
 from ledgerwise.sources.tables import BankTables, read_bank_tables, replace_table, write_table
 from ledgerwise.streaming import features as streams
 
@@ -34,10 +33,7 @@ def _named(t: BankTables) -> dict[str, DataFrame]:
 def _scratch(spark: SparkSession, kind: str, name: str, folder: str) -> str:
     """A location for ``name`` that is distinct per source folder."""
     tag = hashlib.sha1(folder.encode()).hexdigest()[:12]
-    if kind == "checkpoint":
-        root = ensure_checkpoint_dir(spark)
-    else:
-        root = spark.conf.get("spark.sql.warehouse.dir")
+    root = spark.conf.get("spark.sql.warehouse.dir")
     return f"{root.rstrip('/')}/ledgerwise_{kind}/{name}-{tag}"
 
 
@@ -397,20 +393,25 @@ def income_imputation_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 # Streaming ---------------------------------------------------------------------
 
+def _stream(spark: SparkSession, name: str, folder: str, table: str) -> tuple[str, str, str]:
+    """Where a stream reads a table, stored as a file or a folder of files, and keeps its progress and its result.
+
+    Progress lies beside the result, where a later session finds both.
+    """
+    root = _scratch(spark, "streams", name, folder)
+    return f"{folder.rstrip('/')}/{{{table}.parquet}}", f"{root}/progress", f"{root}/result"
+
+
 def offer_features_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return streams.offer_features_stream(
-        spark, folder, _scratch(spark, "checkpoint", "offer_features", folder),
-        _scratch(spark, "streams", "offer_features", folder), glob="loan_offers.parquet")
+    return streams.offer_features_stream(spark, *_stream(spark, "offer_features", folder, "loan_offers"))
 
 
 def monthly_activity_stream(spark: SparkSession, folder: str) -> DataFrame:
-    t = _tables(spark, folder)
-    return streams.monthly_activity_stream(
-        spark, folder, t.customers, _scratch(spark, "checkpoint", "monthly_activity", folder),
-        _scratch(spark, "streams", "monthly_activity", folder), glob="bank_transactions.parquet")
+    source, progress, result = _stream(spark, "monthly_activity", folder, "bank_transactions")
+    return streams.monthly_activity_stream(spark, source, _tables(spark, folder).customers, progress, result)
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "annotations", "hashlib", "DataFrame", "SparkSession", "F", "activity", "assemble", "bias",
-    "clean", "income", "offers", "profile", "series", "jobs", "ensure_checkpoint_dir",
+    "clean", "income", "offers", "profile", "series", "jobs",
     "BankTables", "read_bank_tables", "replace_table", "write_table", "streams", "targeting"}]

@@ -2,8 +2,9 @@
 
 Rows arrive as a stream of appended files.  A streaming aggregation keeps
 per-key running totals in checkpointed state, so a restart after a stop
-neither loses nor double-counts rows; every micro-batch upserts the keys it
-changed into a Parquet result table (see :mod:`ledgerwise.streaming.upsert`).
+neither loses nor double-counts rows; every micro-batch stores the keys it
+changed in a Parquet result table (see :mod:`ledgerwise.streaming.upsert`).
+A checkpoint and its result table belong together: keep or remove both.
 Once all rows are processed the result equals the batch features.
 """
 
@@ -16,14 +17,11 @@ from ledgerwise.functions.exprs import exact_equals, money_sum
 from ledgerwise.operators.activity import CUSTOMER_COLS
 from ledgerwise.operators.offers import ACCEPTED, DECLINED, REFERENCE_DATE
 from ledgerwise.sources.schemas import LEDGER_ORDER, OFFERS_SCHEMA, TRANSACTIONS_SCHEMA
-from ledgerwise.streaming.upsert import bucketed_upsert, read_result
+from ledgerwise.streaming.upsert import read_result, upsert_batches
 
 
-def _source(spark: SparkSession, path: str, schema, fmt: str, glob: str | None,
-            files_per_batch: int | None) -> DataFrame:
+def _source(spark: SparkSession, path: str, schema, fmt: str, files_per_batch: int | None) -> DataFrame:
     reader = spark.readStream.format(fmt).schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(path)
@@ -38,13 +36,12 @@ def _run(agg: DataFrame, checkpoint: str, upsert) -> None:
 
 def offer_features_stream(spark: SparkSession, source: str, checkpoint: str, result: str,
                           reference_date: str = REFERENCE_DATE, fmt: str = "parquet",
-                          glob: str | None = None, files_per_batch: int | None = None
-                          ) -> DataFrame:
+                          files_per_batch: int | None = None) -> DataFrame:
     """Keep per-customer offer features current while offers arrive.
 
     Processes all files available now and returns the result table.
     """
-    offers = _source(spark, source, OFFERS_SCHEMA, fmt, glob, files_per_batch)
+    offers = _source(spark, source, OFFERS_SCHEMA, fmt, files_per_batch)
     running = offers.groupBy("ID").agg(
         F.count(F.lit(1)).alias("TOTAL_OFFERS"),
         F.min("DATE").alias("_first"), F.max("DATE").alias("_last"),
@@ -65,27 +62,27 @@ def offer_features_stream(spark: SparkSession, source: str, checkpoint: str, res
             .alias("DAYS_SINCE_LAST_OFFER"),
             (F.col("SUCCESS_OUTCOME") > 0).cast("int").alias("LABEL"))
 
-    _run(running, checkpoint, bucketed_upsert(result, ["ID"], finish=finish))
-    return read_result(spark, result)
+    _run(running, checkpoint, upsert_batches(result, finish))
+    return read_result(spark, result, ["ID"])
 
 
 def monthly_activity_stream(spark: SparkSession, source: str, customers: DataFrame,
                             checkpoint: str, result: str, fmt: str = "parquet",
-                            glob: str | None = None, files_per_batch: int | None = None
-                            ) -> DataFrame:
+                            files_per_batch: int | None = None) -> DataFrame:
     """Keep monthly per-customer activity measures current while transactions arrive.
 
-    Each transaction is matched to the customer table (a stream-static join);
-    IDs missing from it keep NULL attributes.  Returns the result table.
+    IDs missing from the customer table have NULL attributes.  A customer
+    month shows the attributes known when it last changed, and a payday is a
+    transaction of the income known when it arrived.  Returns the result table.
     """
-    txns = _source(spark, source, TRANSACTIONS_SCHEMA, fmt, glob, files_per_batch)
+    txns = _source(spark, source, TRANSACTIONS_SCHEMA, fmt, files_per_batch)
     attrs = customers.select("ID", *CUSTOMER_COLS)
-    joined = txns.join(attrs, on="ID", how="left").withColumn(
+    joined = txns.join(attrs.select("ID", "INCOME"), on="ID", how="left").withColumn(
         "MONTH", F.date_format("DATE", "MM"))
     amount, balance = F.col("AMOUNT"), F.col("BALANCE")
     debit, credit = amount < 0, amount > 0
     overdraft = debit & (balance < 0)
-    running = joined.groupBy("ID", "MONTH", *CUSTOMER_COLS).agg(
+    running = joined.groupBy("ID", "MONTH").agg(
         F.max_by("BALANCE", LEDGER_ORDER).alias("END_BALANCE"),
         F.count_if(debit).alias("TRANS_COUNT"), F.count_if(credit).alias("INCOME_COUNT"),
         money_sum(F.when(debit, amount)).alias("TOTAL_EXPENSES"),
@@ -97,7 +94,7 @@ def monthly_activity_stream(spark: SparkSession, source: str, customers: DataFra
         money_sum(F.when(overdraft, amount)).alias("OVERDRAFT_AMOUNT"))
 
     def finish(batch: DataFrame) -> DataFrame:
-        return batch.select(
+        return batch.join(attrs, on="ID", how="left").select(
             "ID", "MONTH", *CUSTOMER_COLS, "END_BALANCE", "TRANS_COUNT", "INCOME_COUNT",
             F.try_divide(F.col("TOTAL_EXPENSES"), F.col("_debits").cast("double"))
             .alias("AVG_TRANS_AMOUNT"),
@@ -106,5 +103,5 @@ def monthly_activity_stream(spark: SparkSession, source: str, customers: DataFra
             .alias("INCOME_DAY"),
             "OVERDRAFT_SPENT", "OVERDRAFT_AMOUNT")
 
-    _run(running, checkpoint, bucketed_upsert(result, ["ID", "MONTH"], finish=finish))
-    return read_result(spark, result)
+    _run(running, checkpoint, upsert_batches(result, finish))
+    return read_result(spark, result, ["ID", "MONTH"])

@@ -1,60 +1,36 @@
-"""Upserting micro-batch results into a keyed Parquet table.
-
-The result table is partitioned by a hash bucket of its key.  Each
-micro-batch carries the full current values of the keys it changed (the
-streaming aggregation keeps running totals in its checkpointed state), so a
-batch rewrites only the buckets it touches: existing rows of those buckets,
-minus the changed keys, plus the changed rows.  Rewriting a bucket with the
-same values is harmless, which makes a replayed batch idempotent.
+"""Keeping the latest values of each key while micro-batches change them.
+
+Each micro-batch carries the full current values of the keys it changed (the
+streaming aggregation keeps running totals in its checkpointed state) and is
+written to a folder of its own.  No earlier row is rewritten, so a crash in
+the middle of a batch loses nothing: the batch is run again and replaces its
+own folder.  Readers take the latest row of each key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwise.session import materialize
-
-BUCKET = "_bucket"
-
-
-def _path_exists(spark, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+BATCH = "_batch"
 
 
-def bucketed_upsert(result_path: str, keys: list[str], buckets: int = 16,
-                    finish: Callable[[DataFrame], DataFrame] | None = None
-                    ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that upserts each batch into ``result_path``.
+def upsert_batches(result: str, finish: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that stores what each batch changed under the folder ``result``.
 
     ``finish`` turns the batch's running aggregates into result columns.
     """
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = finish(batch) if finish else batch
-        rows = rows.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
-        changed = materialize(rows)
-        touched = [r[BUCKET] for r in changed.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        if _path_exists(spark, result_path):
-            current = spark.read.parquet(result_path).where(F.col(BUCKET).isin(touched))
-            kept = current.join(changed.select(*keys), on=keys, how="left_anti")
-            merged = materialize(kept.unionByName(changed))
-        else:
-            merged = changed
-        (merged.repartition(BUCKET).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET)
-         .parquet(result_path))
+        finish(batch).write.mode("overwrite").parquet(f"{result}/{BATCH}={batch_id}")
 
     return upsert
 
 
-def read_result(spark, result_path: str) -> DataFrame:
-    """The current content of an upserted result table, without the bucket column."""
-    return spark.read.parquet(result_path).drop(BUCKET)
+def read_result(spark: SparkSession, result: str, keys: list[str]) -> DataFrame:
+    """The latest row of each key."""
+    rows = spark.read.parquet(result)
+    values = [c for c in rows.columns if c != BATCH]
+    latest = F.max_by(F.struct(*values), BATCH).alias("_latest")
+    return rows.groupBy(*keys).agg(latest).select("_latest.*")

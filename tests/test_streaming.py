@@ -3,11 +3,14 @@ double-count rows, and the final result equals the batch features."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 from ledgerwise.operators import activity, offers
+from ledgerwise.plans import reports
 from ledgerwise.sources import read_bank_tables
+from ledgerwise.sources.schemas import TRANSACTIONS_SCHEMA
 from ledgerwise.streaming import features as streams
 from tests.compare import normalise
 
@@ -52,3 +55,29 @@ def test_monthly_stream_equals_batch(spark, sf001):
                 assert abs(a - b) <= 1e-9 * max(1.0, abs(b))
             else:
                 assert a == b
+
+
+def test_later_session_goes_on_with_new_files(spark, sf001):
+    """A table stored as a folder of files gets more files between two sessions."""
+    t = read_bank_tables(spark, sf001)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first, second = _halves(t.offers)
+    first.repartition(3).write.parquet(os.path.join(folder, "loan_offers.parquet"))
+    reports.offer_features_stream(spark, folder)
+    second.write.mode("append").parquet(os.path.join(folder, "loan_offers.parquet"))
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))  # as each session has its own
+    got, want = reports.offer_features_stream(spark.newSession(), folder), offers.offer_features(t.offers)
+    assert normalise(got.select(*want.columns).collect()) == normalise(want.collect())
+
+
+def test_changed_income_keeps_earlier_transactions(spark):
+    """Made-up customer whose income changes between two deliveries of the same month."""
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source, progress, result = (os.path.join(scratch, p) for p in ("in", "progress", "out"))
+    for i, (income, day) in enumerate([(100.0, 3), (200.0, 5)]):
+        rows = [(1, dt.date(2022, 5, day), income, None, i), (1, dt.date(2022, 5, day), -10.0, None, i + 10)]
+        spark.createDataFrame(rows, TRANSACTIONS_SCHEMA).write.mode("append").parquet(source)
+        customers = spark.createDataFrame([(1, "F", 30, income)], "ID long, GENDER string, AGE int, INCOME double")
+        row = streams.monthly_activity_stream(spark, source, customers, progress, result).collect()
+    assert len(row) == 1
+    assert (row[0]["INCOME"], row[0]["TRANS_COUNT"], row[0]["TOTAL_INCOME"], row[0]["INCOME_DAY"]) == (200.0, 2, 300.0, 4.0)
