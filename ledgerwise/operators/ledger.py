@@ -25,12 +25,12 @@ from ledgerwise.session import materialize
 RANGE_ROWS = 1_000_000
 
 
-def sorted_ranges(rows: DataFrame, key: str, order: list[str], size: int = RANGE_ROWS) -> DataFrame:
-    """``rows`` sorted by ``key`` and ``order`` and stored in ranges of near equal row count, about ``size`` at most, numbered by ``_range``.
+def sorted_ranges(rows: DataFrame, key: str, order: list[str], size: int | None = None) -> DataFrame:
+    """``rows`` sorted by ``key`` and ``order`` and stored in ranges of near equal row count, at most about ``size``, numbered by ``_range``.
 
     Repeated rows count each by itself, so even these are spread over ranges.
     """
-    ranges = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows.count() // size + 1)
+    ranges = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows.count() // (size or RANGE_ROWS) + 1)
     place = [key, *order, "_copy"]
     return materialize(rows.withColumn("_copy", F.monotonically_increasing_id()).repartitionByRange(ranges, *place)
                        .sortWithinPartitions(*place).drop("_copy").withColumn("_range", F.spark_partition_id()))
