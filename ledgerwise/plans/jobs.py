@@ -46,13 +46,14 @@ class Layers:
     prep_transactions: str = "prep_transactions"
     consolidated: str = "consolidated"
     features: str = "features"
+    row_counts: str = "row_counts"
     fmt: str = "parquet"
 
     def prefixed(self, prefix: str) -> Layers:
         """The same layers under other table names, so that jobs can run side by side."""
         return Layers({k: prefix + v for k, v in self.raw.items()}, prefix + self.prep_customer,
                       prefix + self.prep_transactions, prefix + self.consolidated,
-                      prefix + self.features, self.fmt)
+                      prefix + self.features, prefix + self.row_counts, self.fmt)
 
 
 def load_raw_layer(spark: SparkSession, folder: str, layers: Layers = Layers(),
@@ -76,15 +77,22 @@ def prepare(customers: DataFrame, txns: DataFrame, leading: str = "pre_movement"
     return impute_age(impute_income(customers, txns)), impute_balance(txns, leading)
 
 
+def write_counted(tables: dict[str, DataFrame], layers: Layers) -> None:
+    """Write tables, and to ``layers.row_counts`` how many rows each one got."""
+    rows = [(name, write_table(df, name, layers.fmt)) for name, df in tables.items()]
+    spark = next(iter(tables.values())).sparkSession
+    write_table(spark.createDataFrame(rows, "table_name string, row_count long"), layers.row_counts, layers.fmt)
+
+
 def clean_job(spark: SparkSession, customers: DataFrame, txns: DataFrame,
               layers: Layers = Layers()) -> DataFrame:
     """Impute incomes and ages, repair balances, write both prepared tables.
 
-    Returns the prepared customers as written.
+    Returns the prepared customers as written.  How many rows each table got
+    is written to the table ``layers.row_counts``.
     """
     prep_customers, prep_txns = prepare(customers, txns)
-    write_table(prep_customers, layers.prep_customer, layers.fmt)
-    write_table(prep_txns, layers.prep_transactions, layers.fmt)
+    write_counted({layers.prep_customer: prep_customers, layers.prep_transactions: prep_txns}, layers)
     return spark.table(layers.prep_customer)
 
 

@@ -15,7 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwise.operators import activity, assemble, bias, clean, income, offers, profile, series, targeting
+from ledgerwise.operators import activity, assemble, bias, clean, faults, income, offers, profile, series, targeting
 from ledgerwise.plans import jobs
 from ledgerwise.sources.tables import BankTables, read_bank_tables, replace_table, write_table
 from ledgerwise.streaming import features as streams
@@ -108,6 +108,17 @@ def attach_series(spark: SparkSession, folder: str) -> DataFrame:
 
 # Cleaning -----------------------------------------------------------------
 
+def check_raw_layer(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of faulty raw rows; the rows themselves go to tables of one fault each, ``..._<table>_<fault>``."""
+    t = _tables(spark, folder)
+    prefix = _layers("check_raw_layer", folder).features.removesuffix("features")
+    stored = {}
+    for (table, fault), rows in faults.raw_faults(t.customers, t.transactions, t.offers).items():
+        replace_table(rows, f"{prefix}{table}_{fault}")
+        stored[table, fault] = spark.table(f"{prefix}{table}_{fault}")
+    return faults.fault_counts(stored)
+
+
 def impute_income(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return clean.impute_income(t.customers, t.transactions)
@@ -131,10 +142,9 @@ def age_imputation_compare(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def impute_balance(spark: SparkSession, folder: str) -> DataFrame:
-    """Repairs balances, writes the prepared transactions table and returns it."""
+    """Repairs balances, writes the prepared transactions table and its row count, and returns it."""
     layers = _layers("impute_balance", folder)
-    write_table(clean.impute_balance(_tables(spark, folder).transactions),
-                layers.prep_transactions, layers.fmt)
+    jobs.write_counted({layers.prep_transactions: clean.impute_balance(_tables(spark, folder).transactions)}, layers)
     return spark.table(layers.prep_transactions)
 
 
@@ -276,6 +286,17 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     return targeting.feature_importance(*_candidates(spark, folder, "feature_importance"))
 
 
+def targeting_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How many more offers past months would have seen taken, had customers been chosen by the ranking."""
+    t = _tables(spark, folder)
+    return targeting.targeting_backtest(t.customers, t.transactions, t.offers)
+
+
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Which features of offers have shifted since the model learned from them."""
+    return targeting.feature_drift(offers_as_known(spark, folder))
+
+
 def class_balance(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return bias.class_balance(t.customers, t.transactions, t.offers)
@@ -413,5 +434,5 @@ def monthly_activity_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "annotations", "hashlib", "DataFrame", "SparkSession", "F", "activity", "assemble", "bias",
-    "clean", "income", "offers", "profile", "series", "jobs",
+    "clean", "faults", "income", "offers", "profile", "series", "jobs",
     "BankTables", "read_bank_tables", "replace_table", "write_table", "streams", "targeting"}]
