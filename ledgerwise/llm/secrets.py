@@ -91,11 +91,13 @@ def fit_filter(labelled: DataFrame, trees: int = 20, depth: int = 6) -> Pipeline
     if any(part.isEmpty() for part in parts):
         return None
     inputs = [f"_{name}" for name in FEATURES]
-    return Pipeline(stages=[
+    fitted = Pipeline(stages=[
         VectorAssembler(inputCols=inputs, outputCol="_vector"),
         RandomForestClassifier(featuresCol="_vector", labelCol="label", probabilityCol="_chance", rawPredictionCol="_raw",
                                predictionCol="_class", numTrees=trees, maxDepth=depth, seed=1),
     ]).fit(_with_features(parts[0].unionByName(parts[1])))
+    # A copy leaves out the training summary. That holds the session, which can't be sent to tasks once it has observed a write.
+    return fitted.copy()
 
 
 def secrets(docs: DataFrame, model: PipelineModel | None, least: float = 0.5, **columns: str) -> DataFrame:
