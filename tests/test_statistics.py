@@ -5,12 +5,15 @@ The tables are random numbers made up for the tests.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerwise.operators import bias, profile, select, stats
+from ledgerwise.session import ensure_checkpoint_dir
 
 
 @pytest.fixture(scope="module")
@@ -182,3 +185,27 @@ def test_pearson_where_huge_values_have_no_partner(spark):
     found = stats.pearson_matrix(frame, ["AGE", "INCOME"]).first()
     assert found.n == 3985
     assert found.r == pytest.approx(np.corrcoef(age[15:], income[15:])[0, 1], abs=1e-12)
+
+
+def _stored_bytes(spark) -> int:
+    root = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    return sum(f.stat().st_size for f in root.rglob("*") if f.is_file())
+
+
+@pytest.mark.parametrize("statistic", [stats.spearman_pairs, stats.distance_correlation])
+def test_values_are_stored_once_whatever_the_number_of_pairs(spark, statistic):
+    ensure_checkpoint_dir(spark)
+    rng = np.random.default_rng(2)
+    frame = spark.createDataFrame(pd.DataFrame({"ID": np.arange(5000)} | {f"x{i}": rng.normal(size=5000) for i in range(12)}))
+    before = _stored_bytes(spark)
+    assert statistic(frame, frame.columns[1:]).count() == 66
+    assert _stored_bytes(spark) - before < 1.5 * 5000 * 12 * 8
+
+
+def test_spearman_of_blocks_with_many_ties(spark, monkeypatch):
+    monkeypatch.setattr(stats, "BLOCK_BITS", 4)
+    rng = np.random.default_rng(4)
+    frame = pd.DataFrame({"ID": np.arange(900), "a": rng.normal(size=900), "b": np.maximum(rng.normal(size=900), 0.3)})
+    frame["c"] = np.where(frame.index % 9 == 0, np.nan, frame["a"].round(1) + frame["b"])
+    for r in stats.spearman_pairs(spark.createDataFrame(frame).repartition(3), ["a", "b", "c"]).collect():
+        assert r.rho == pytest.approx(frame[[r.feature_1, r.feature_2]].dropna().corr(method="spearman").iloc[0, 1], abs=1e-12)
