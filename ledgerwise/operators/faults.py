@@ -41,7 +41,7 @@ def balance_breaks(txns: DataFrame, key: str = "ID", order: str = LEDGER_ORDER)
     """
     rows = txns.distinct()
     columns = rows.columns
-    ranges = sorted_ranges(rows.withColumn("_units", F.coalesce(to_units("AMOUNT"), F.lit(0))), key, [order])
+    ranges = sorted_ranges(rows, key, [order]).withColumn("_units", F.coalesce(to_units("AMOUNT"), F.lit(0)))
 
     def summary(table: pa.Table, start: int, end: int) -> tuple[float | None, int]:
         """The last known balance, and the movements after it."""

@@ -6,6 +6,7 @@ import datetime as dt
 import math
 import random
 import statistics
+from pathlib import Path
 
 import pytest
 
@@ -112,6 +113,18 @@ def test_one_customers_rows_are_spread_evenly(spark, rows):
         assert max(sizes) < 2 * 2500 / 8
 
 
+def test_ranges_stay_small_in_memory_and_on_disk(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 1)
+    ledger = spark.range(600_000).selectExpr(
+        "id % 9000 ID", "date_add(date'2022-05-01', int(id / 9000)) DATE", "id % 9973 / 100.0D AMOUNT", "id % 997 / 10.0D BALANCE", f"id {ORDER}")
+    ranges = sorted_ranges(ledger, "ID", [ORDER])
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert max(r["count"] for r in ranges.groupBy("_range").count().collect()) < 400_000
+    files = [Path(f.removeprefix("file:")) for f in ranges.inputFiles()]
+    assert 0 < sum(f.stat().st_size for f in files) < 600_000 * 24
+
+
 def test_empty_ledger(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert clean.impute_balance(empty).count() == series.rolling_features(empty).count() == 0
