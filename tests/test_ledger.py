@@ -104,6 +104,23 @@ def test_rolling_and_lags(ledger, rows):
             assert _close(lag.ROLLING_BALANCE_CHANGE, change)
 
 
+def test_series_statistics_within_and_across_ranges(ledger):
+    found = {r.ID: r for r in series.transaction_series_statistics(ledger).collect()}
+    wanted = series.series_statistics(series.transaction_series(ledger)).collect()
+    assert len(found) == len(wanted) == 7
+    for want in wanted:
+        for name, value in want.asDict().items():
+            assert _close(found[want.ID][name], value), (want.ID, name)
+
+
+def test_statistics_of_series_send_few_rows(spark):
+    ledger = spark.range(40_000).selectExpr("id % 900 ID", "date_add(date'2022-05-01', int(id / 900)) DATE", "id % 97 / 4.0D AMOUNT", "1.0D BALANCE", f"id {ORDER}")
+    found = series.transaction_series_statistics(ledger)
+    assert found.count() == 900
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate") == 1 and "Union" in plan  # only customers cut by a range are aggregated by a shuffle
+
+
 def test_one_customers_rows_are_spread_evenly(spark, rows):
     many = spark.createDataFrame(rows, SCHEMA).where("ID = 5").repartition(4)
     copies = many.limit(1).crossJoin(spark.range(2500).toDF("n")).select(*many.columns)  # one row, repeated
