@@ -23,3 +23,11 @@ def test_split_join_matches_plain_join(spark):
         split = skew.split_left_join(big, small, "k", threshold=10, how=how)
         assert sorted(map(tuple, plain.collect())) == sorted(
             map(tuple, split.select(*plain.columns).collect())), how
+
+
+def test_large_side_is_not_sorted(spark, capsys):
+    big = spark.createDataFrame([(1, 2), (2, 0)], "k long, v long")
+    small = spark.createDataFrame([(1, "x")], "k long, s string")
+    skew.split_left_join(big, small, "k").explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
