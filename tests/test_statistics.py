@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerwise.operators import bias, profile, select, stats
+from ledgerwise.operators import bias, ordered, profile, select, stats
 from ledgerwise.session import ensure_checkpoint_dir
 
 
@@ -209,3 +209,11 @@ def test_spearman_of_blocks_with_many_ties(spark, monkeypatch):
     frame["c"] = np.where(frame.index % 9 == 0, np.nan, frame["a"].round(1) + frame["b"])
     for r in stats.spearman_pairs(spark.createDataFrame(frame).repartition(3), ["a", "b", "c"]).collect():
         assert r.rho == pytest.approx(frame[[r.feature_1, r.feature_2]].dropna().corr(method="spearman").iloc[0, 1], abs=1e-12)
+
+
+@pytest.mark.parametrize("n", [1, 2, 16, 17, 100, 1000])
+def test_crossings_of_sorted_rows_match_all_pairs(n):
+    rng = np.random.default_rng(n)
+    x, y = np.sort(rng.normal(size=n).round(1)), rng.normal(size=n).round(1)
+    pairs = (x[None] - x[:, None]) * np.maximum(y[:, None] - y[None], 0)
+    assert ordered._crossings_in_order(x, y) == pytest.approx(np.triu(pairs).sum())
