@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from ledgerwise.operators.offers import offers_as_known
-from ledgerwise.plans.jobs import SelectionLog, selection_rounds
+from ledgerwise.plans.jobs import SelectionLog, prepare, prepare_stored, selection_rounds
 from ledgerwise.sources import Dataset, read_dataset
 
 
@@ -61,3 +61,14 @@ def test_a_dataset_is_read_from_its_table_first(spark, tmp_path):
     assert read_dataset(spark, Dataset(table="named_dataset", path=f"{tmp_path}/data")).count() == 5
     with pytest.raises(ValueError, match="table or a path"):
         read_dataset(spark, Dataset())
+
+
+def test_prepared_tables_are_computed_once(spark, capsys):
+    customers = spark.createDataFrame([(1, "F", 40, None), (2, "M", 30, 5.0)], "ID long, GENDER string, AGE int, INCOME double")
+    txns = spark.createDataFrame([(1, dt.date(2022, 6, 1), 50.0, 50.0, 1), (1, dt.date(2022, 6, 2), -5.0, None, 2)],  # made up
+                                 "ID long, DATE date, AMOUNT double, BALANCE double, __index_level_0__ long")
+    for kept, fresh in zip(prepare_stored(customers, txns), prepare(customers, txns), strict=True):
+        assert sorted(kept.collect()) == sorted(fresh.collect()) and kept.schema == fresh.schema
+        kept.explain()
+        plan = capsys.readouterr().out
+        assert "MapInArrow" not in plan and "Join" not in plan
