@@ -11,6 +11,7 @@ from pathlib import Path
 import pytest
 
 from ledgerwise.operators import clean, series
+from ledgerwise.operators import ledger as ledger_module
 from ledgerwise.operators.ledger import sorted_ranges
 
 SCHEMA = "ID long, DATE date, AMOUNT double, BALANCE double, __index_level_0__ long"
@@ -145,3 +146,11 @@ def test_ranges_stay_small_in_memory_and_on_disk(spark):
 def test_empty_ledger(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert clean.impute_balance(empty).count() == series.rolling_features(empty).count() == 0
+
+
+def test_rows_are_sent_to_their_ranges_packed(ledger, monkeypatch):
+    written = []
+    monkeypatch.setattr(ledger_module, "stored", lambda df, options: written.append(df) or df)
+    sorted_ranges(ledger, "ID", ["DATE", ORDER])
+    plan = written[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("MapInArrow") < plan.index("Exchange") < plan.rindex("MapInArrow")  # no single rows cross
