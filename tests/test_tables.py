@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerwise.plans.jobs import Layers
+from ledgerwise.session import stored
 from ledgerwise.sources import write_table
 from ledgerwise.sources.tables import replace_table, write_path
 
@@ -43,3 +46,16 @@ def test_folders_are_overwritten_and_counted(spark, tmp_path):
     for rows in (7, 3):
         assert write_path(spark.range(rows), f"{tmp_path}/out") == rows
         assert spark.read.parquet(f"{tmp_path}/out").count() == rows
+
+
+def test_written_tables_leave_no_shuffle_files(spark):
+    folders = [Path(p) for p in spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()]
+    files = lambda: {f for d in folders for f in d.glob("*/shuffle_*")}
+    before, rows = files(), spark.range(1000).repartition(3, "id")
+    rows.count()
+    assert files() - before  # an ordinary query's files stay for a while
+    before = files()
+    write_table(rows, "without_shuffle_files")
+    replace_table(rows, "without_shuffle_files")
+    stored(rows)
+    assert not files() - before
