@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerwise.functions.exprs import from_units, to_units
 from ledgerwise.operators.skew import DEFAULT_HOT_ROWS, split_left_join
 from ledgerwise.operators.stats import order_statistics
+from ledgerwise.session import stored
 
 TXN_COLUMNS = ["ID", "DATE", "AMOUNT", "BALANCE", "__index_level_0__"]
 
@@ -49,7 +50,7 @@ def credit_statistics(customers: DataFrame, txns: DataFrame, key: str = "ID",
     Customers without credits have ``total_credits`` 0 and NULL statistics.
     """
     credits = credits_of(customers, txns, key, hot_rows)
-    counts = credits.groupBy(key, "AMOUNT").agg(F.count(F.lit(1)).alias("_c"))
+    counts = stored(credits.groupBy(key, "AMOUNT").agg(F.count(F.lit(1)).alias("_c")))
     amount, c = F.col("AMOUNT"), F.col("_c")
     small_tie = F.max(F.struct(c.alias("n"), (-amount).alias("neg")))
     large_tie = F.max(F.struct(c.alias("n"), amount.alias("a")))

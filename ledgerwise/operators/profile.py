@@ -8,12 +8,14 @@ one-row results (such as bin bounds) are read back to size the next step.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
 from ledgerwise.functions.exprs import exact_equals, null_if_nan
+from ledgerwise.session import stored
 
 AGE_PLACEHOLDER = 2147483647
 OUT_OF_RANGE_MARGIN = 5000.0
@@ -151,7 +153,7 @@ def column_profile(tables: dict[str, DataFrame], approximate: bool = False) -> D
 
     # Exact distinct counts and quantiles come from one table of distinct
     # values per column, instead of one distinct aggregate per column.
-    counted = distinct_values(tables)
+    counted = stored(distinct_values(tables))
     distinct = counted.groupBy("_g").agg(F.count(F.lit(1)).alias("_distinct"))
     names = ["p05", "p25", "p50", "p75", "p95"]
     numeric = counted.where(F.col("_x").isNotNull()).select("_g", "_x", "_c")
@@ -178,16 +180,14 @@ def distinct_values(tables: dict[str, DataFrame]) -> DataFrame:
         for f in df.schema.fields:
             c = F.col(f.name)
             numeric = isinstance(f.dataType, NumericType)
-            x = (null_if_nan(c.cast("double")) + F.lit(0.0)) if numeric else F.lit(None).cast(
-                "double")
-            text = F.lit(None).cast("string") if numeric else c.cast("string")
-            parts.append(df.select(
-                F.lit(f"{name}\u0001{f.name}").alias("_g"), x.alias("_x"), text.alias("_s"))
-                .where(F.col("_x").isNotNull() | F.col("_s").isNotNull()))
-    values = parts[0]
-    for p in parts[1:]:
-        values = values.unionByName(p)
-    return values.groupBy("_g", "_x", "_s").agg(F.count(F.lit(1)).alias("_c"))
+            value = (null_if_nan(c.cast("double")) + F.lit(0.0)) if numeric else c
+            # Counted column by column, so what is sent and compared is a value alone.
+            counts = df.select(value.alias("_v")).where("_v is not null").groupBy("_v").agg(F.count(F.lit(1)).alias("_c"))
+            none = lambda kind: F.lit(None).cast(kind)
+            parts.append(counts.select(
+                F.lit(f"{name}\u0001{f.name}").alias("_g"), (F.col("_v") if numeric else none("double")).alias("_x"),
+                (none("string") if numeric else F.col("_v").cast("string")).alias("_s"), "_c"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def numeric_values(tables: dict[str, DataFrame], exclude: tuple[str, ...] = (

@@ -8,6 +8,7 @@ import os
 import pandas as pd
 import pytest
 
+from ledgerwise.operators import profile
 from ledgerwise.plans import reports
 
 TABLES = ("bank_customers", "bank_transactions", "loan_offers")
@@ -59,3 +60,17 @@ def test_column_profile_matches_pandas(spark, sf001, approximate):
                 assert row[field] == pytest.approx(value, rel=1e-9, abs=1e-9), (k, field)
             else:
                 assert row[field] == value, (k, field)
+
+
+def test_values_are_counted_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def look(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(1000).selectExpr("id % 90 as x").mapInArrow(look, "x long")
+    found = profile.column_profile({"t": rows}).first()
+    assert (found.distinct_values, found.p50) == (90, 44.0)
+    assert seen.value == 2000  # once for the moments and once for the distinct values
